@@ -76,21 +76,21 @@ def cell_type_rank(text: Column) -> Column:
     )
 
 
-def numeric_cells(line: Column, sep: Column) -> Column:
-    """The bare cells of a line in which every cell is a number or missing; otherwise null.
+def cell_values(line: Column, sep: Column) -> Column:
+    """The cells as doubles, NaN for a missing one; null if any cell is something else.
 
     Such a line has no separator inside quotes, so one match and a plain split do the work of a
     quote-aware split and a match per cell.
     """
-    is_numeric = _per_separator(
-        sep, lambda known: line.rlike(rf"\A{_NUMERIC_CELL}(?:{known}{_NUMERIC_CELL})*+\r?\z")
-    )
-    bare = line
-    for wrapping in '" \r':
-        bare = F.replace(bare, F.lit(wrapping))
-    return F.when(is_numeric, F.split(bare, sep))
-
 
-def cell_number(bare_cell: Column) -> Column:
-    """The value of a cell from ``numeric_cells``; null if it is empty or NaN."""
-    return F.when(~bare_cell.isin("", "NaN"), bare_cell.cast("double"))
+    def parse(known: str) -> Column:
+        is_numeric = line.rlike(rf"\A{_NUMERIC_CELL}(?:{known}{_NUMERIC_CELL})*+\r?\z")
+        text = F.concat(F.lit(known), line, F.lit(known))
+        for wrapping in '" \r':
+            text = F.replace(text, F.lit(wrapping))
+        # Neighbouring empty cells share a separator, so one pass fills only every other one.
+        for _ in range(2):
+            text = F.replace(text, F.lit(known * 2), F.lit(f"{known}NaN{known}"))
+        return F.when(is_numeric, F.split(F.btrim(text, F.lit(known)), known))
+
+    return _per_separator(sep, parse).cast("array<double>")

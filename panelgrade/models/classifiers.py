@@ -69,7 +69,9 @@ class Classifier(ABC):
         is_wanted = is_complete(self.features)
         if where is not None:
             is_wanted &= where.eqNullSafe(True)
-        return F.when(is_wanted, self._best_index(is_wanted))
+        # Adding null, rather than branching, lets Spark compute the scores once and in a method of
+        # their own. Inlined into a branch, they make a method too long for the JVM to compile.
+        return self._best_index(is_wanted) + F.when(is_wanted, 0)
 
     def prediction(self, where: Column | None = None) -> Column:
         """The predicted grade; null for samples that are incomplete or not in ``where``."""

@@ -54,6 +54,12 @@ def predict_with_each[Name](
     )
 
 
+def routed_prediction(models: Mapping[int, Classifier], chosen: Column) -> Column:
+    """The grade predicted by the model that ``chosen`` names for the row; null if it names none."""
+    by_model = [model.prediction(where=chosen == name) for name, model in models.items()]
+    return F.array_max(F.array(*by_model).cast("array<int>"))
+
+
 def score_by_class(
     samples: DataFrame, models: Mapping[int, Classifier], value_column: str
 ) -> DataFrame:
@@ -64,16 +70,18 @@ def score_by_class(
     """
 
     def outputs(model_id: int) -> dict[str, Column]:
-        scores = F.col(f"scores_{model_id}")
+        model = models[model_id]
         return {
-            "classes": F.lit(models[model_id].classes),
-            "confidences": models[model_id].confidences(scores),
-            "best": best_index(scores),
+            "classes": F.lit(model.classes),
+            "confidences": model.confidences(F.col(f"scores_{model_id}")),
+            "best": F.col(f"best_{model_id}"),
         }
 
-    with_scores = samples.where(is_complete()).withColumns(
-        {f"scores_{model_id}": model.scores() for model_id, model in models.items()}
-    )
+    columns = {}
+    for model_id, model in models.items():
+        scores = model.scores()
+        columns |= {f"scores_{model_id}": scores, f"best_{model_id}": best_index(scores)}
+    with_scores = samples.where(is_complete()).withColumns(columns)
     scored = side_by_side(with_scores, ["sample_id"], "model_id", models, outputs)
     return scored.select("*", F.posexplode("confidences").alias("index", value_column)).select(
         "model_id",

@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,10 @@ def landed_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The URIs of the files at ``path``, which is a file, a folder or a pattern."""
-    return sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    try:
+        return sorted(spark.read.text(path, recursiveFileLookup=True).inputFiles())
+    except AnalysisException as error:
+        raise InputError(f"cannot read {path}: {error.getMessage()}") from error
 
 
 def file_id_of(uri: Column, role: str) -> Column:

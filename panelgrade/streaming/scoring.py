@@ -1,12 +1,11 @@
 """Score the sample feed as it arrives."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgrade.functions.samples import is_complete
 from panelgrade.models.classifiers import Classifier
+from panelgrade.operators.scoring import routed_prediction
 from panelgrade.schema import TABLE_SCHEMAS
 from panelgrade.sources.model_catalog import CatalogEntry, ModelCatalog
 from panelgrade.streaming.job import StreamJob
@@ -35,10 +34,11 @@ class ScoreWithNewest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries, model_id = self._choose_models(batch)
+        models = self._load(entries)
         scored = (
             batch.where(is_complete())
             .withColumn("model_id", model_id.cast("bigint"))
-            .withColumn("predicted_quality", _prediction_by_model_id(self._load(entries)))
+            .withColumn("predicted_quality", routed_prediction(models, F.col("model_id")))
         )
         self.predictions.append(scored, batch_id)
         self.quarantine.append(batch.where(~is_complete()), batch_id)
@@ -80,10 +80,3 @@ class ScoreAsOfArrival(ScoreWithNewest):
 
 def _saved_at(entry: CatalogEntry) -> Column:
     return F.lit(entry.saved_at.isoformat()).cast("timestamp_ntz")
-
-
-def _prediction_by_model_id(models: Mapping[int, Classifier]) -> Column:
-    by_model = [
-        model.prediction(where=F.col("model_id") == model_id) for model_id, model in models.items()
-    ]
-    return F.coalesce(*by_model, F.lit(None).cast("int"))
