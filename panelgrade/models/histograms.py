@@ -1,0 +1,76 @@
+"""The two steps of ``shared_boosting`` that run inside tasks, one Arrow batch at a time.
+
+A batch has the columns label, bins (one per feature) and margins (one per tree being grown). The
+nodes of one level are numbered across all trees: tree t starts at node t, and the children of node
+n are 2n and 2n + 1.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Level(NamedTuple):
+    """By node: the feature that it splits on, and the highest bin that goes left."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+
+
+def residual_histograms(
+    batches: Iterable[pa.RecordBatch], tree_class: np.ndarray, levels: Sequence[Level], n_bins: int
+) -> Iterator[pa.RecordBatch]:
+    """Count the rows and sum their residuals per feature, node below ``levels`` and bin."""
+    n_cells = (len(tree_class) << len(levels)) * n_bins
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"])
+        is_class = batch["label"].to_numpy()[:, None] == tree_class
+        # The negative gradient of Spark's logistic loss, 4y / (1 + exp(2y * margin)) for y = +-1.
+        residuals = (4.0 * is_class - 2 - 2 * np.tanh(margins)).ravel()
+        first_cells = _nodes_reached(bins, len(tree_class), levels) * n_bins
+        found = np.empty((2, bins.shape[1], n_cells))
+        for feature, column in enumerate(bins.T):
+            cells = (first_cells + column[:, None]).ravel()
+            found[0, feature] = np.bincount(cells, minlength=n_cells)
+            found[1, feature] = np.bincount(cells, residuals, n_cells)
+        return found
+
+    return _total(map(of_batch, batches))
+
+
+def merge_histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of ``residual_histograms``."""
+    return _total(np.frombuffer(row.as_buffer()) for batch in batches for row in batch["histogram"])
+
+
+def add_leaves(
+    batches: Iterable[pa.RecordBatch], levels: Sequence[Level], leaf_scores: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Add to every margin the score of the leaf that its row reaches."""
+    for batch in batches:
+        margins = _matrix(batch["margins"])
+        leaves = _nodes_reached(_matrix(batch["bins"]), margins.shape[1], levels)
+        offsets = np.arange(0, margins.size + 1, margins.shape[1], dtype=np.int32)
+        raised = pa.ListArray.from_arrays(offsets, (margins + leaf_scores.take(leaves)).ravel())
+        yield batch.drop_columns("margins").append_column("margins", raised)
+
+
+def _nodes_reached(bins: np.ndarray, n_trees: int, levels: Sequence[Level]) -> np.ndarray:
+    row_starts = np.arange(0, bins.size, bins.shape[1])[:, None]
+    nodes = np.arange(n_trees)
+    for feature, cut in levels:
+        nodes = 2 * nodes + (bins.take(row_starts + feature.take(nodes)) > cut.take(nodes))
+    return nodes
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _total(histograms: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = sum(histograms)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"histogram": [total.tobytes()]})

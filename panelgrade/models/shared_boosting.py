@@ -1,0 +1,144 @@
+"""Boosting the models of a grid search side by side.
+
+Spark's GBTClassifier fits one binary model at a time, with its own cached copy of the rows and its
+own pass over them for every level of every tree. The usual grid would take 81,000 such passes.
+Models that differ only in their class or step size can use the same rows and the same passes:
+tasks reduce their rows to histograms for all of them, and the summed histograms give the splits.
+
+The trees are those that GBTClassifier grows from the same bins, which the tests check.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelgrade.models import histograms
+from panelgrade.models.classifiers import BoostedModel
+from panelgrade.models.histograms import Level
+from panelgrade.models.training_set import TrainingSet
+from panelgrade.models.tree_walk import LEAF, Tree
+from panelgrade.operators.features import TREE_BINS
+from panelgrade.schema import FEATURES
+from panelgrade.session import materialize
+
+cloudpickle.register_pickle_by_value(histograms)
+
+# Histograms are added up in stages, so that no task and no collect takes in more than this many.
+MERGE_FAN_IN = 16
+
+# After losing an executor, Spark replays the margins of at most this many iterations.
+CHECKPOINT_INTERVAL = 10
+
+# The cut of a node that is not split: every bin goes left.
+_NO_CUT = TREE_BINS - 1
+
+_ROW_SCHEMA = "label int, bins array<tinyint>, margins array<double>"
+
+
+def boost_together(
+    training: TrainingSet, max_depth: int, max_iter: int, step_sizes: Sequence[float]
+) -> list[BoostedModel]:
+    """Fit one one-vs-rest model per step size."""
+    classes = training.index.classes
+    tree_class = np.tile(np.arange(len(classes)), len(step_sizes))
+    tree_step = np.repeat(step_sizes, len(classes))
+    rows, thresholds = _binned(training, len(tree_class))
+    ensembles = [[] for _ in tree_class]
+    for levels, leaf_scores in _iterations(rows, tree_class, tree_step, max_depth, max_iter):
+        for ensemble, tree in zip(ensembles, _as_trees(levels, leaf_scores, thresholds)):
+            ensemble.append(tree)
+    return [
+        BoostedModel(
+            classes,
+            list(FEATURES),
+            {"max_depth": max_depth, "max_iter": max_iter, "step_size": step_size},
+            ensembles[at * len(classes) : (at + 1) * len(classes)],
+        )
+        for at, step_size in enumerate(step_sizes)
+    ]
+
+
+def _binned(training: TrainingSet, n_trees: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with margins of zero, and the highest value of each feature's bins."""
+    values = vector_to_array("features")
+    samples = training.vectors.select("label", *(values[at].alias(name) for at, name in enumerate(FEATURES)))
+    bin_columns = [f"{name}_bin" for name in FEATURES]
+    binner = QuantileDiscretizer(
+        numBuckets=TREE_BINS, inputCols=list(FEATURES), outputCols=bin_columns
+    ).fit(samples)
+    rows = binner.transform(samples).select(
+        F.col("label").cast("int"),
+        F.array(*bin_columns).cast("array<tinyint>").alias("bins"),
+        F.array_repeat(F.lit(0.0), n_trees).alias("margins"),
+    )
+    upper_ends = np.full((len(FEATURES), TREE_BINS), np.inf)
+    for ends, splits in zip(upper_ends, binner.getSplitsArray()):
+        ends[: len(splits) - 1] = splits[1:]
+    return materialize(rows), np.nextafter(upper_ends, -np.inf)
+
+
+def _iterations(rows, tree_class, tree_step, max_depth, max_iter):
+    n_tasks = rows.rdd.getNumPartitions()
+    kept = [rows.persist()]
+    try:
+        for iteration in range(1, max_iter + 1):
+            levels = []
+            for _ in range(max_depth):
+                count = partial(histograms.residual_histograms, tree_class=tree_class, levels=levels, n_bins=TREE_BINS)
+                level, means = _best_splits(_summed(rows.mapInArrow(count, _H), n_tasks))
+                levels.append(level)
+            leaf_scores = means.reshape(len(tree_class), -1) * (tree_step[:, None] if iteration > 1 else 0.5)
+            yield levels, leaf_scores
+            if iteration < max_iter:
+                rows = rows.mapInArrow(partial(histograms.add_leaves, levels=levels, leaf_scores=leaf_scores), _ROW_SCHEMA)
+                if iteration % CHECKPOINT_INTERVAL == 0:
+                    rows = materialize(rows)
+                if len(kept) > 1:
+                    kept.pop(0).unpersist()
+                kept.append(rows.persist())
+    finally:
+        for cached in kept:
+            cached.unpersist()
+
+from pyspark.sql.types import *
+_H = StructType([StructField("histogram", BinaryType())])
+
+def _summed(partial_sums: DataFrame, n_tasks: int) -> np.ndarray:
+    while n_tasks > MERGE_FAN_IN:
+        n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
+        partial_sums = partial_sums.repartition(n_tasks).mapInArrow(histograms.merge_histograms, _H)
+    total = sum(np.frombuffer(row.histogram) for row in partial_sums.collect())
+    return total.reshape(2, len(FEATURES), -1, TREE_BINS)
+
+
+def _best_splits(histogram: np.ndarray) -> tuple[Level, np.ndarray]:
+    """The split of each node that most lowers the squared error, and its children's means."""
+    left = histogram.transpose(0, 2, 1, 3).cumsum(axis=-1)
+    counts, sums = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, left.shape[1], -1)
+    means = sums / np.maximum(counts, 1)
+    explained = np.where(counts.all(axis=0), (sums * means).sum(axis=0), -1)
+    best = np.where(explained.max(axis=1) < 0, _NO_CUT, explained.argmax(axis=1))
+    feature, cut = np.divmod(best, TREE_BINS)
+    return Level(feature, cut.astype(np.int8)), means[:, np.arange(len(best)), best].T
+
+
+def _as_trees(levels, leaf_scores, thresholds) -> Iterator[Tree]:
+    n_trees, n_leaves = leaf_scores.shape
+    features, cuts = (np.hstack([part.reshape(n_trees, -1) for part in parts]) for parts in zip(*levels))
+    leaves = [LEAF] * n_leaves
+    for feature, cut, scores in zip(features, cuts, leaf_scores):
+        yield Tree(
+            weight=1.0,
+            feature=feature.tolist() + leaves,
+            threshold=thresholds[feature, cut].tolist() + [0.0] * n_leaves,
+            left=[*range(1, 2 * n_leaves - 1, 2), *leaves],
+            right=[*range(2, 2 * n_leaves, 2), *leaves],
+            values=[[]] * (n_leaves - 1) + scores[:, None].tolist(),
+        )
