@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from panelgrade.cli.commands import Commands, add_interval
 from panelgrade.functions.cells import SEPARATORS
-from panelgrade.jobs.import_model import import_bare_model
+from panelgrade.jobs.import_model import TrainingEvidence, import_bare_model
 from panelgrade.jobs.load import load_files
 from panelgrade.jobs.predict import evaluate_files, predict_path
 from panelgrade.jobs.train import train_on_files
@@ -73,8 +73,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def import_model(spark: SparkSession, args: Namespace) -> None:
     """Turn a bare Spark ML model folder into a model that knows its classes and features."""
-    training_files = read_delivery(spark, args.train, "train", args.sep)
-    model = import_bare_model(args.bare, training_files, args.output)
+    evidence = TrainingEvidence.from_files(read_delivery(spark, args.train, "train", args.sep))
+    model = import_bare_model(args.bare, evidence, args.output)
     print(f"Imported a {model.kind} model with the classes {model.classes}")
 
 
@@ -82,7 +82,8 @@ def _train(spark: SparkSession, args: Namespace, trainer: Trainer) -> None:
     delivery = read_delivery(spark, args.train, "train", args.sep).union(
         read_delivery(spark, args.validate, "validate", args.sep)
     )
-    result = train_on_files(delivery, trainer, args.output, _report_folder(spark, args), args.strict)
+    reports = _report_folder(spark, args)
+    result = train_on_files(delivery, trainer, args.output, reports, args.strict)
     print(format_f1("Validation", result.f1))
 
 
@@ -125,7 +126,7 @@ def register(commands: Commands) -> None:
         parser.add_argument(
             "--reports",
             metavar="PATH",
-            help="where each run leaves its quarantine and file report (default: the shared folder)",
+            help="where runs leave their quarantine and file report (default: the shared folder)",
         )
 
     loading = commands.add(load, input="the files", output="the folder of the typed table")

@@ -146,7 +146,8 @@ def _follow(job: StreamJob, table: str, args: Namespace) -> None:
 def register(commands: Commands) -> None:
     """Declare the commands of this module."""
     querying = commands.add(query, data=_DATA)
-    querying.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    names = sorted(named_queries())
+    querying.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
     querying.add_argument("--output", metavar="PATH", help="a new folder for the result")
 
     preparing = commands.add(prepare, data=_DATA, output="the folder of the prepared sets")

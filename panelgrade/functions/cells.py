@@ -18,6 +18,7 @@ CELL_TYPES = ("int", "bigint", "double", "string")
 
 _HEADER_NOISE = '"\r\ufeff'
 _INTEGER = r"[+-]?+[0-9]++"
+_PLAIN_NUMBER = r"\d++\.?+\d*+"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMERIC_CELL = rf' *+(?:{_NUMBER}|NaN|"(?:{_NUMBER}|NaN)?+")?+ *+'
 
@@ -65,10 +66,12 @@ def fits_int(number: Column) -> Column:
 
 def cell_type_rank(text: Column) -> Column:
     """Position in ``CELL_TYPES`` of the narrowest type that holds a cell; null if it is empty."""
+    is_short_decimal = text.rlike(r"\A\d{1,9}+\.\d*+\z")
     whole = F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
     is_number = text.rlike(rf"\A{_NUMBER}\z") & is_finite(text.try_cast("double"))
     return (
         F.when(text == "", None)
+        .when(is_short_decimal, CELL_TYPES.index("double"))
         .when(fits_int(whole), CELL_TYPES.index("int"))
         .when(whole.isNotNull(), CELL_TYPES.index("bigint"))
         .when(is_number | (text == "NaN"), CELL_TYPES.index("double"))
@@ -80,10 +83,11 @@ def cell_values(line: Column, sep: Column) -> Column:
     """The cells as doubles, NaN for a missing one; null if any cell is something else.
 
     Such a line has no separator inside quotes, so one match and a plain split do the work of a
-    quote-aware split and a match per cell.
+    quote-aware split and a match per cell. Most lines hold bare digits and need no cleaning.
     """
 
     def parse(known: str) -> Column:
+        is_plain = line.rlike(rf"\A{_PLAIN_NUMBER}(?:{known}{_PLAIN_NUMBER})*+\r?\z")
         is_numeric = line.rlike(rf"\A{_NUMERIC_CELL}(?:{known}{_NUMERIC_CELL})*+\r?\z")
         text = F.concat(F.lit(known), line, F.lit(known))
         for wrapping in '" \r':
@@ -91,6 +95,6 @@ def cell_values(line: Column, sep: Column) -> Column:
         # Neighbouring empty cells share a separator, so one pass fills only every other one.
         for _ in range(2):
             text = F.replace(text, F.lit(known * 2), F.lit(f"{known}NaN{known}"))
-        return F.when(is_numeric, F.split(F.btrim(text, F.lit(known)), known))
+        return F.split(F.when(is_plain, line).when(is_numeric, F.btrim(text, F.lit(known))), known)
 
     return _per_separator(sep, parse).cast("array<double>")

@@ -1,67 +1,31 @@
 """Load delimited files into a typed table, file by file."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from panelgrade.jobs.screening import flag_faulty_files
 from panelgrade.operators import records
-from panelgrade.operators.joins import join_lookup
-from panelgrade.session import materialize, unique_name
+from panelgrade.schema import RECORD_SCHEMA
+from panelgrade.session import cached, materialize
 from panelgrade.sources.delimited import Delivery
-from panelgrade.sources.outputs import OutputTable
-
-
-class PerFileOutput:
-    """Rows made from delimited files, with the files' quarantine and report, in one folder.
-
-    Rows and quarantine are appended under a load id. They count once the report, written last,
-    names that load for their file. So a stop half-way shows nothing, and loading a file again
-    replaces all of its rows without rewriting those of other files.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, row_schema: str):
-        def table(name: str, schema: str, key: tuple[str, ...] = ()) -> OutputTable:
-            return OutputTable(spark, f"{folder}/{name}", f"{schema}, load_id string", key)
-
-        self._folder = folder
-        self._rows = table("rows", row_schema)
-        self._quarantine = table("quarantine", records.QUARANTINE_SCHEMA)
-        self._files = table("files", records.FILE_REPORT_SCHEMA, ("file_id",))
+from panelgrade.sources.per_file import PerFileOutput
 
-    def commit(self, report: DataFrame, rows: DataFrame, quarantine: DataFrame) -> None:
-        """Store the outcome of the files in ``report``, and warn about the faulty ones."""
-        load_id = F.lit(unique_name("load"))
-        report = materialize(report)
-        self._rows.append(rows.withColumn("load_id", load_id))
-        self._quarantine.append(quarantine.withColumn("load_id", load_id))
-        self._files.upsert(report.withColumn("load_id", load_id))
-        flag_faulty_files(report, self._folder)
-
-    def files(self) -> DataFrame:
-        """The report of every finished file."""
-        return self._files.read().drop("load_id")
-
-    def rows(self) -> DataFrame:
-        """The rows of each file's last load."""
-        return self._of_last_loads(self._rows)
-
-    def quarantine(self) -> DataFrame:
-        """The lines that each file's last load set aside."""
-        return self._of_last_loads(self._quarantine)
-
-    def _of_last_loads(self, table: OutputTable) -> DataFrame:
-        last_loads = self._files.read().select("file_id", "load_id")
-        current = join_lookup(table.read(), last_loads, last_loads.columns, "left_semi")
-        return current.drop("load_id")
+type FromParsed = Callable[[DataFrame], DataFrame]
 
 
 def load_files(delivery: Delivery, folder: str) -> PerFileOutput:
     """Store every well-formed record, missing cells as nulls, and quarantine the other lines."""
-    output = PerFileOutput(delivery.files.sparkSession, folder, records.RECORD_SCHEMA)
-    parsed = materialize(records.parse_lines(delivery))
-    output.commit(
-        records.file_report(delivery.files, parsed),
-        records.typed_records(parsed),
-        records.unreadable_lines(parsed),
-    )
+    output = PerFileOutput(delivery.files.sparkSession, folder, RECORD_SCHEMA)
+    parse_into(output, delivery, records.typed_records, records.unreadable_lines)
     return output
+
+
+def parse_into(
+    output: PerFileOutput, delivery: Delivery, rows: FromParsed, quarantine: FromParsed
+) -> None:
+    """Parse the files once, commit what is made of their lines, and warn about faulty files."""
+    with cached(records.parse_lines(delivery)) as parsed:
+        report = materialize(records.file_report(delivery.files, parsed))
+        output.commit(report, rows(parsed), quarantine(parsed))
+    flag_faulty_files(report, output.folder)

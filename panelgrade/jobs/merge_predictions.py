@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from panelgrade.models.classifiers import Classifier
 from panelgrade.operators.revisions import latest_per_key
 from panelgrade.schema import SAMPLE_KEY
-from panelgrade.session import work_folder
-from panelgrade.sources.inputs import escape_glob
 from panelgrade.sources.outputs import OutputTable
 
 CURRENT_PREDICTION_SCHEMA = (
@@ -21,27 +19,19 @@ def merge_predictions(feed: DataFrame, model: Classifier, folder: str) -> Output
     A new sample is inserted, and a higher revision replaces the stored row; copies and lower
     revisions change nothing. Each day is one commit that also records the day as merged, so a
     restart goes on after it. Only the feed's last day is left open and merged again next time,
-    since more rows may still arrive for it.
+    since more rows may still arrive for it. However many days are due, the feed is read once.
     """
     spark = feed.sparkSession
     table = OutputTable(spark, folder, CURRENT_PREDICTION_SCHEMA, SAMPLE_KEY, newest_by="revision")
-    arrivals = feed.withColumn("day", F.unix_date(F.to_date("received_at")))
     if table.position is not None:
-        arrivals = arrivals.where(F.col("day") > table.position)
-    scored = arrivals.withColumn("predicted_quality", model.prediction())
-    by_day = _split_by_day(scored.select("day", *table.schema.names))
-    last_day = max(by_day, default=None)
-    for day, rows in by_day.items():
-        table.upsert(rows, position=None if day == last_day else day)
+        # A bound on the bare column reaches the scan, which then skips the merged days.
+        first_open_day = F.date_from_unix_date(F.lit(table.position + 1))
+        feed = feed.where(F.col("received_at") >= first_open_day)
+    scored = feed.withColumns(
+        {"day": F.unix_date(F.to_date("received_at")), "predicted_quality": model.prediction()}
+    )
+    parts = table.stage_by("day", latest_per_key(scored, ["day", *SAMPLE_KEY], "revision"))
+    last_day = max(parts, default=None)
+    for day in sorted(parts):
+        table.commit(parts[day], position=None if day == last_day else day)
     return table
-
-
-def _split_by_day(scored: DataFrame) -> dict[int, DataFrame]:
-    """Each day's highest revisions, by ascending day. The feed is read once, not once per day."""
-    spark = scored.sparkSession
-    staging = work_folder(spark, "days")
-    daily = latest_per_key(scored, ["day", *SAMPLE_KEY], "revision")
-    daily.hint("rebalance", "day").write.partitionBy("day").parquet(staging)
-    staged = spark.read.schema(scored.schema).parquet(escape_glob(staging))
-    days = sorted(day for (day,) in staged.select("day").distinct().collect())
-    return {day: staged.where(F.col("day") == day) for day in days}

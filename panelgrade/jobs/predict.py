@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgrade.functions.scores import best_index, class_at
-from panelgrade.jobs.load import PerFileOutput
+from panelgrade.jobs.load import parse_into
 from panelgrade.jobs.screening import report_rejections
 from panelgrade.models.classifiers import Classifier
 from panelgrade.operators import records
@@ -17,10 +18,11 @@ from panelgrade.operators.headers import file_layouts
 from panelgrade.operators.metrics import evaluate, format_f1
 from panelgrade.operators.scoring import predict_with_each
 from panelgrade.schema import LINE_KEY
-from panelgrade.session import materialize
+from panelgrade.session import materialize, stage_table
 from panelgrade.sources.delimited import Delivery, list_files, read_files
 from panelgrade.sources.inputs import small_frame
 from panelgrade.sources.model_store import load_model
+from panelgrade.sources.per_file import PerFileOutput
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +61,7 @@ def evaluate_files(
     """
     spark = delivery.files.sparkSession
     models = {model_id: load_model(spark, folder) for model_id, folder in model_folders.items()}
-    parsed = materialize(records.parse_lines(delivery))
+    parsed = stage_table(records.parse_lines(delivery))
     report_rejections(delivery.files, parsed, report_folder, strict)
     samples = records.usable_lines(parsed, "test")
     predictions = predict_with_each(samples, models, ["file_id", "quality"])
@@ -90,22 +92,20 @@ def write_predictions(delivery: Delivery, model: Classifier, folder: str) -> Per
     """
     output = PerFileOutput(delivery.files.sparkSession, folder, PREDICTION_SCHEMA)
     unfinished = delivery.without(output.files())
-    parsed = materialize(records.parse_lines(unfinished))
+    parse_into(output, unfinished, partial(_predictions, model), records.rejected_lines)
+    return output
+
+
+def _predictions(model: Classifier, parsed: DataFrame) -> DataFrame:
+    lines = records.usable_lines(parsed, "test")
     scores = F.col("scores")
     probability = F.array_max(model.confidences(scores)) if model.has_probabilities else F.lit(None)
-    predictions = (
-        records.usable_lines(parsed, "test")
-        .withColumn("scores", model.scores())
-        .select(
-            *LINE_KEY,
-            "quality",
-            class_at(model.classes, best_index(scores)).alias("predicted_quality"),
-            probability.alias("probability"),
-        )
+    return lines.withColumn("scores", model.scores()).select(
+        *LINE_KEY,
+        "quality",
+        class_at(model.classes, best_index(scores)).alias("predicted_quality"),
+        probability.alias("probability"),
     )
-    report = records.file_report(unfinished.files, parsed)
-    output.commit(report, predictions, records.rejected_lines(parsed))
-    return output
 
 
 def predict_path(
@@ -120,7 +120,7 @@ def predict_path(
     model = load_model(spark, model_folder)
     output = PerFileOutput(spark, folder, PREDICTION_SCHEMA)
     listed = small_frame(spark, [(uri,) for uri in list_files(spark, path)], "file_path string")
-    unfinished = sorted(uri for (uri,) in listed.join(output.files(), "file_path", "anti").collect())
-    for uris in batched(unfinished, files_per_commit):
+    unfinished = listed.join(output.files(), "file_path", "left_anti").collect()
+    for uris in batched(sorted(uri for (uri,) in unfinished), files_per_commit):
         write_predictions(read_files(spark, uris, "test", sep), model, folder)
     return output

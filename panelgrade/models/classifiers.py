@@ -195,9 +195,9 @@ class BoostedModel(TreeEnsemble):
     trees_by_class: list[list[Tree]]
 
     def __post_init__(self) -> None:
-        lengths = {len(trees) for trees in self.trees_by_class}
+        lengths = [len(trees) for trees in self.trees_by_class]
         self._require(
-            len(self.trees_by_class) == len(self.classes) and len(lengths) == 1 and 0 not in lengths,
+            0 < len(lengths) == len(self.classes) and 0 < min(lengths) == max(lengths),
             "its classes do not have equally many trees",
         )
         self._require_small([tree for trees in self.trees_by_class for tree in trees])

@@ -1,8 +1,8 @@
-"""The two steps of ``shared_boosting`` that run inside tasks, one Arrow batch at a time.
+"""The steps of ``shared_boosting`` that run inside tasks, one Arrow batch at a time.
 
-A batch has the columns label, bins (one per feature) and margins (one per tree being grown). The
-nodes of one level are numbered across all trees: tree t starts at node t, and the children of node
-n are 2n and 2n + 1.
+A batch has the columns label, fold_no, bins (one per feature) and margins (one per binary model).
+Each model grows one tree per iteration. The nodes of a level are numbered across these trees: tree
+t starts at node t, and the children of node n are 2n and 2n + 1.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,55 +13,79 @@ import pyarrow as pa
 
 
 class Level(NamedTuple):
-    """By node: the feature that it splits on, and the highest bin that goes left."""
+    """By node: its feature, the highest bin that goes left, and its child with fewer rows."""
 
     feature: np.ndarray
     cut: np.ndarray
+    smaller_child: np.ndarray
 
 
-def residual_histograms(
-    batches: Iterable[pa.RecordBatch], tree_class: np.ndarray, levels: Sequence[Level], n_bins: int
+class Iteration(NamedTuple):
+    """One tree per model: their levels, and what each node below the last adds to the margin."""
+
+    levels: list[Level]
+    leaf_scores: np.ndarray
+
+
+def sum_residuals(
+    batches: Iterable[pa.RecordBatch],
+    labels: np.ndarray,
+    folds: np.ndarray,
+    levels: Sequence[Level],
+    n_bins: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Count the rows and sum their residuals per feature, node below ``levels`` and bin."""
-    n_cells = (len(tree_class) << len(levels)) * n_bins
+    """Count the rows and sum their residuals per node, feature and bin.
+
+    Model m tells ``labels[m]`` from the rest and does not see the fold ``folds[m]``. The nodes are
+    the roots or, given ``levels``, the smaller children of the last level.
+    """
+    n_nodes = len(levels[-1].cut) if levels else len(labels)
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"])
-        is_class = batch["label"].to_numpy()[:, None] == tree_class
-        # The negative gradient of Spark's logistic loss, 4y / (1 + exp(2y * margin)) for y = +-1.
-        residuals = (4.0 * is_class - 2 - 2 * np.tanh(margins)).ravel()
-        first_cells = _nodes_reached(bins, len(tree_class), levels) * n_bins
-        found = np.empty((2, bins.shape[1], n_cells))
+        bins = _matrix(batch["bins"])
+        nodes = _nodes_reached(bins, len(labels), levels)
+        is_counted = batch["fold_no"].to_numpy()[:, None] != folds
+        if levels:
+            children, nodes = nodes, nodes >> 1
+            is_counted &= children == levels[-1].smaller_child.take(nodes)
+        rows, models = np.nonzero(is_counted)
+        signs = np.where(batch["label"].to_numpy()[rows] == labels[models], 1, -1)
+        # The negative gradient of the logistic loss, 4 * sign / (1 + exp(2 * sign * margin)).
+        residuals = 2 * (signs - np.tanh(_matrix(batch["margins"])[rows, models]))
+        first_cells = nodes[rows, models] * n_bins
+        histogram = np.empty((2, n_nodes, bins.shape[1], n_bins))
         for feature, column in enumerate(bins.T):
-            cells = (first_cells + column[:, None]).ravel()
-            found[0, feature] = np.bincount(cells, minlength=n_cells)
-            found[1, feature] = np.bincount(cells, residuals, n_cells)
-        return found
+            cells = first_cells + column.take(rows)
+            for total, weights in zip(histogram, (None, residuals), strict=True):
+                by_cell = np.bincount(cells, weights, n_nodes * n_bins)
+                total[:, feature] = by_cell.reshape(n_nodes, n_bins)
+        return histogram
 
     return _total(map(of_batch, batches))
 
 
-def merge_histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up rows of ``residual_histograms``."""
+def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up rows of ``sum_residuals``."""
     return _total(np.frombuffer(row.as_buffer()) for batch in batches for row in batch["histogram"])
 
 
-def add_leaves(
-    batches: Iterable[pa.RecordBatch], levels: Sequence[Level], leaf_scores: np.ndarray
+def add_to_margins(
+    batches: Iterable[pa.RecordBatch], iterations: Sequence[Iteration]
 ) -> Iterator[pa.RecordBatch]:
-    """Add to every margin the score of the leaf that its row reaches."""
+    """Add to every margin the scores of the leaves that its row reaches."""
     for batch in batches:
-        margins = _matrix(batch["margins"])
-        leaves = _nodes_reached(_matrix(batch["bins"]), margins.shape[1], levels)
+        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"])
+        for levels, leaf_scores in iterations:
+            margins = margins + leaf_scores.take(_nodes_reached(bins, margins.shape[1], levels))
         offsets = np.arange(0, margins.size + 1, margins.shape[1], dtype=np.int32)
-        raised = pa.ListArray.from_arrays(offsets, (margins + leaf_scores.take(leaves)).ravel())
-        yield batch.drop_columns("margins").append_column("margins", raised)
+        raised = pa.ListArray.from_arrays(offsets, margins.ravel())
+        yield batch.set_column(batch.schema.get_field_index("margins"), "margins", raised)
 
 
 def _nodes_reached(bins: np.ndarray, n_trees: int, levels: Sequence[Level]) -> np.ndarray:
     row_starts = np.arange(0, bins.size, bins.shape[1])[:, None]
-    nodes = np.arange(n_trees)
-    for feature, cut in levels:
+    nodes = np.broadcast_to(np.arange(n_trees), (len(bins), n_trees))
+    for feature, cut, _ in levels:
         nodes = 2 * nodes + (bins.take(row_starts + feature.take(nodes)) > cut.take(nodes))
     return nodes
 

@@ -1,16 +1,19 @@
-"""Boosting the models of a grid search side by side.
+"""Cross-validating many settings of the boosted model in shared passes over the rows.
 
 Spark's GBTClassifier fits one binary model at a time, with its own cached copy of the rows and its
-own pass over them for every level of every tree. The usual grid would take 81,000 such passes.
-Models that differ only in their class or step size can use the same rows and the same passes:
-tasks reduce their rows to histograms for all of them, and the summed histograms give the splits.
+own pass for every level of every tree. The usual grid would take 81,000 such passes. Models that
+differ only in fold, step size or class can share them, which leaves 1,500: tasks reduce their rows
+to histograms for all of these models, Spark adds the histograms up, and the sums give the splits.
 
-The trees are those that GBTClassifier grows from the same bins, which the tests check.
+This only ranks settings, so it keeps margins and no trees; every saved model is Spark ML's. Given
+the same bins, the margins are those of GBTClassifier, which the tests check.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark import cloudpickle
@@ -18,127 +21,140 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
+from panelgrade.functions.samples import NUM_FOLDS
+from panelgrade.functions.scores import best_index
 from panelgrade.models import histograms
-from panelgrade.models.classifiers import BoostedModel
-from panelgrade.models.histograms import Level
+from panelgrade.models.histograms import Iteration, Level
 from panelgrade.models.training_set import TrainingSet
-from panelgrade.models.tree_walk import LEAF, Tree
 from panelgrade.operators.features import TREE_BINS
 from panelgrade.schema import FEATURES
-from panelgrade.session import materialize
+from panelgrade.session import cached, materialize, work_folder
+from panelgrade.sources.inputs import read_parquet
 
+# Tasks receive these steps with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(histograms)
 
+# The size of a histogram depends on the models alone, never on the number of rows.
+MAX_HISTOGRAM_BYTES = 32 << 20
+
 # Histograms are added up in stages, so that no task and no collect takes in more than this many.
-MERGE_FAN_IN = 16
-
-# After losing an executor, Spark replays the margins of at most this many iterations.
-CHECKPOINT_INTERVAL = 10
-
-# The cut of a node that is not split: every bin goes left.
-_NO_CUT = TREE_BINS - 1
-
-_ROW_SCHEMA = "label int, bins array<tinyint>, margins array<double>"
-
-
-def boost_together(
-    training: TrainingSet, max_depth: int, max_iter: int, step_sizes: Sequence[float]
-) -> list[BoostedModel]:
-    """Fit one one-vs-rest model per step size."""
-    classes = training.index.classes
-    tree_class = np.tile(np.arange(len(classes)), len(step_sizes))
-    tree_step = np.repeat(step_sizes, len(classes))
-    rows, thresholds = _binned(training, len(tree_class))
-    ensembles = [[] for _ in tree_class]
-    for levels, leaf_scores in _iterations(rows, tree_class, tree_step, max_depth, max_iter):
-        for ensemble, tree in zip(ensembles, _as_trees(levels, leaf_scores, thresholds)):
-            ensemble.append(tree)
-    return [
-        BoostedModel(
-            classes,
-            list(FEATURES),
-            {"max_depth": max_depth, "max_iter": max_iter, "step_size": step_size},
-            ensembles[at * len(classes) : (at + 1) * len(classes)],
-        )
-        for at, step_size in enumerate(step_sizes)
-    ]
-
-
-def _binned(training: TrainingSet, n_trees: int) -> tuple[DataFrame, np.ndarray]:
-    """The rows with margins of zero, and the highest value of each feature's bins."""
+MERGE_FAN_IN = 8
+
+# The margins are stored after this many iterations, which bounds what a lost executor costs.
+STORE_INTERVAL = 10
+
+_HISTOGRAM_SCHEMA = StructType().add("histogram", BinaryType())
+_BYTES_PER_NODE = 2 * 8 * len(FEATURES) * TREE_BINS
+
+
+def binned_rows(training: TrainingSet) -> DataFrame:
+    """The label, fold_no and feature bins of every row. All folds share the edges of the bins."""
     values = vector_to_array("features")
-    samples = training.vectors.select("label", *(values[at].alias(name) for at, name in enumerate(FEATURES)))
-    bin_columns = [f"{name}_bin" for name in FEATURES]
-    binner = QuantileDiscretizer(
-        numBuckets=TREE_BINS, inputCols=list(FEATURES), outputCols=bin_columns
-    ).fit(samples)
-    rows = binner.transform(samples).select(
-        F.col("label").cast("int"),
-        F.array(*bin_columns).cast("array<tinyint>").alias("bins"),
-        F.array_repeat(F.lit(0.0), n_trees).alias("margins"),
+    features = (values[at].alias(name) for at, name in enumerate(FEATURES))
+    rows = training.vectors.select(F.col("label").cast("int"), "fold_no", *features)
+    bins = [f"{name}_bin" for name in FEATURES]
+    binner = QuantileDiscretizer(numBuckets=TREE_BINS, inputCols=list(FEATURES), outputCols=bins)
+    binned = binner.fit(rows).transform(rows)
+    return materialize(
+        binned.select("label", "fold_no", F.array(*bins).cast("array<tinyint>").alias("bins"))
     )
-    upper_ends = np.full((len(FEATURES), TREE_BINS), np.inf)
-    for ends, splits in zip(upper_ends, binner.getSplitsArray()):
-        ends[: len(splits) - 1] = splits[1:]
-    return materialize(rows), np.nextafter(upper_ends, -np.inf)
-
-
-def _iterations(rows, tree_class, tree_step, max_depth, max_iter):
-    n_tasks = rows.rdd.getNumPartitions()
-    kept = [rows.persist()]
-    try:
-        for iteration in range(1, max_iter + 1):
-            levels = []
-            for _ in range(max_depth):
-                count = partial(histograms.residual_histograms, tree_class=tree_class, levels=levels, n_bins=TREE_BINS)
-                level, means = _best_splits(_summed(rows.mapInArrow(count, _H), n_tasks))
-                levels.append(level)
-            leaf_scores = means.reshape(len(tree_class), -1) * (tree_step[:, None] if iteration > 1 else 0.5)
-            yield levels, leaf_scores
-            if iteration < max_iter:
-                rows = rows.mapInArrow(partial(histograms.add_leaves, levels=levels, leaf_scores=leaf_scores), _ROW_SCHEMA)
-                if iteration % CHECKPOINT_INTERVAL == 0:
-                    rows = materialize(rows)
-                if len(kept) > 1:
-                    kept.pop(0).unpersist()
-                kept.append(rows.persist())
-    finally:
-        for cached in kept:
-            cached.unpersist()
-
-from pyspark.sql.types import *
-_H = StructType([StructField("histogram", BinaryType())])
-
-def _summed(partial_sums: DataFrame, n_tasks: int) -> np.ndarray:
+
+
+@dataclass(frozen=True)
+class SharedBoosting:
+    """Binary boosted models of one depth, one per held-out fold, step size and class."""
+
+    max_depth: int
+    step_sizes: Sequence[float]
+    n_classes: int
+
+    @property
+    def shape(self) -> tuple[int, int, int]:
+        """How the models, and so the margins of a row, are laid out."""
+        return NUM_FOLDS, len(self.step_sizes), self.n_classes
+
+    def is_small_enough(self) -> bool:
+        """Whether the histograms stay within their bound. They double with every level."""
+        n_nodes = math.prod(self.shape) * 2 ** max(self.max_depth - 2, 0)
+        return self.max_depth > 0 and n_nodes * _BYTES_PER_NODE <= MAX_HISTOGRAM_BYTES
+
+    def stages(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield ``binned_rows`` with their margins after 0, 1, 2, ... iterations.
+
+        A stage can be read only until the next one is asked for.
+        """
+        folder = work_folder(rows.sparkSession, "margins")
+        stored = rows.withColumn("margins", F.array_repeat(F.lit(0.0), math.prod(self.shape)))
+        schema, n_tasks = stored.schema.toNullable(), rows.rdd.getNumPartitions()
+        unstored: list[Iteration] = []
+        for n_iterations in count():
+            catch_up = partial(histograms.add_to_margins, iterations=unstored)
+            stage = stored.mapInArrow(catch_up, schema)
+            if len(unstored) == STORE_INTERVAL:
+                # Two tables take turns, so a long search needs no more room than a short one.
+                path = f"{folder}/{n_iterations // STORE_INTERVAL % 2}"
+                stage.write.mode("overwrite").parquet(path)
+                stage = stored = read_parquet(rows.sparkSession, schema, path).coalesce(n_tasks)
+                unstored = []
+            with cached(stage):
+                yield stage
+                levels, means = self._grow(stage, n_tasks)
+            steps = np.array(self.step_sizes)[:, None, None]
+            # The first tree has weight 1 and fits the signs, which are half the first residuals.
+            leaf_scores = means.reshape(*self.shape, -1) * (steps if n_iterations else 0.5)
+            unstored.append(Iteration(levels, leaf_scores))
+
+    def held_out_predictions(self, stage: DataFrame) -> DataFrame:
+        """Per row and step_size: fold_no, label, and the prediction of the other folds' model."""
+        steps = F.posexplode(F.lit(list(self.step_sizes))).alias("step_no", "step_size")
+        first = (F.col("fold_no") * len(self.step_sizes) + F.col("step_no")) * self.n_classes
+        prediction = best_index(F.slice("margins", first + 1, self.n_classes)).alias("prediction")
+        return stage.select("*", steps).select("fold_no", "step_size", "label", prediction)
+
+    def _grow(self, stage: DataFrame, n_tasks: int) -> tuple[list[Level], np.ndarray]:
+        """The levels of each model's next tree, one pass each, and its leaves' mean residuals."""
+        folds, _, labels = np.indices(self.shape).reshape(len(self.shape), -1)
+        tally = partial(histograms.sum_residuals, labels=labels, folds=folds, n_bins=TREE_BINS)
+        levels, histogram = [], None
+        for _ in range(self.max_depth):
+            per_task = stage.mapInArrow(partial(tally, levels=levels), _HISTOGRAM_SCHEMA)
+            counted = _add_up(per_task, n_tasks)
+            histogram = _with_siblings(counted, histogram, levels[-1]) if levels else counted
+            level, means = _best_splits(histogram)
+            levels.append(level)
+        return levels, means
+
+
+def _add_up(per_task: DataFrame, n_tasks: int) -> np.ndarray:
+    """Counts and residual sums of all tasks, by node and feature, up to and including each bin."""
     while n_tasks > MERGE_FAN_IN:
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        partial_sums = partial_sums.repartition(n_tasks).mapInArrow(histograms.merge_histograms, _H)
-    total = sum(np.frombuffer(row.histogram) for row in partial_sums.collect())
-    return total.reshape(2, len(FEATURES), -1, TREE_BINS)
-
-
-def _best_splits(histogram: np.ndarray) -> tuple[Level, np.ndarray]:
-    """The split of each node that most lowers the squared error, and its children's means."""
-    left = histogram.transpose(0, 2, 1, 3).cumsum(axis=-1)
-    counts, sums = np.stack([left, left[..., -1:] - left], axis=1).reshape(2, 2, left.shape[1], -1)
-    means = sums / np.maximum(counts, 1)
-    explained = np.where(counts.all(axis=0), (sums * means).sum(axis=0), -1)
-    best = np.where(explained.max(axis=1) < 0, _NO_CUT, explained.argmax(axis=1))
+        per_task = per_task.repartition(n_tasks).mapInArrow(histograms.merge, _HISTOGRAM_SCHEMA)
+    total = sum(np.frombuffer(row.histogram) for row in per_task.collect())
+    return total.reshape(2, -1, len(FEATURES), TREE_BINS).cumsum(axis=-1)
+
+
+def _with_siblings(smaller: np.ndarray, parents: np.ndarray, level: Level) -> np.ndarray:
+    """Only a node's smaller child is counted; the other has the rest of its parent's rows."""
+    children = np.repeat(parents - smaller, 2, axis=1)
+    children[:, level.smaller_child] = smaller
+    return children
+
+
+def _best_splits(left: np.ndarray) -> tuple[Level, np.ndarray]:
+    """Each node's split with the least squared error, and the mean residuals of its children."""
+    nodes = np.arange(left.shape[1])
+    right = left[..., -1:] - left
+    (n_left, sum_left), (n_right, sum_right) = (
+        side.reshape(2, len(nodes), -1) for side in (left, right)
+    )
+    mean_left, mean_right = sum_left / n_left.clip(1), sum_right / n_right.clip(1)
+    gain = n_left * n_right * (mean_left - mean_right) ** 2
+    # A node that gains nothing is cut after its last bin, so that every row goes left.
+    best = np.where(gain.any(axis=1), gain.argmax(axis=1), TREE_BINS - 1)
     feature, cut = np.divmod(best, TREE_BINS)
-    return Level(feature, cut.astype(np.int8)), means[:, np.arange(len(best)), best].T
-
-
-def _as_trees(levels, leaf_scores, thresholds) -> Iterator[Tree]:
-    n_trees, n_leaves = leaf_scores.shape
-    features, cuts = (np.hstack([part.reshape(n_trees, -1) for part in parts]) for parts in zip(*levels))
-    leaves = [LEAF] * n_leaves
-    for feature, cut, scores in zip(features, cuts, leaf_scores):
-        yield Tree(
-            weight=1.0,
-            feature=feature.tolist() + leaves,
-            threshold=thresholds[feature, cut].tolist() + [0.0] * n_leaves,
-            left=[*range(1, 2 * n_leaves - 1, 2), *leaves],
-            right=[*range(2, 2 * n_leaves, 2), *leaves],
-            values=[[]] * (n_leaves - 1) + scores[:, None].tolist(),
-        )
+    smaller_child = 2 * nodes + (n_right[nodes, best] < n_left[nodes, best])
+    means = np.column_stack([mean_left[nodes, best], mean_right[nodes, best]])
+    return Level(feature, cut.astype(np.int8), smaller_child), means

@@ -68,7 +68,7 @@ class ForestTrainer:
         estimator = RandomForestClassifier(
             numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed
         )
-        return estimator.fit(training.vectors)
+        return estimator.fit(training.vectors_for_forest(self.num_trees))
 
 
 @dataclass(frozen=True)

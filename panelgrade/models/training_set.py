@@ -15,17 +15,19 @@ from panelgrade.operators.labels import ClassIndex
 from panelgrade.schema import FEATURES, SAMPLE_KEY
 from panelgrade.session import materialize
 
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 2_000_000
+# Starting a task costs about as much as sending this many rows down one tree.
+TASK_COST_IN_ROWS = 120_000
 
+MAX_ROWS_PER_TASK = 1_000_000
 
-def fit_partitions(n_rows: int) -> int:
+
+def fit_partitions(n_rows: int, trees_per_pass: int = 1) -> int:
     """How many partitions a fit should run on.
 
-    A fit makes hundreds of passes, each costing rows / tasks in work and a fixed amount per task,
-    so the best number of tasks grows with the root of the rows, until partitions get too large.
+    Each of its many passes costs work / tasks plus a fixed amount per task, so the best number of
+    tasks grows with the root of the work, until partitions get too large.
     """
-    balanced = math.ceil(math.sqrt(n_rows / MIN_ROWS_PER_TASK))
+    balanced = math.ceil(math.sqrt(n_rows * trees_per_pass / TASK_COST_IN_ROWS))
     return max(balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
@@ -35,7 +37,7 @@ class TrainingSet:
 
     Attributes:
         samples: the key, the features, quality and fold_no.
-        vectors: the same rows as label, features and fold_no, in the shared folder.
+        vectors: the same rows as label, features, fold_no and place, in the shared folder.
         index: the class index of the whole set; every fold shares it.
     """
 
@@ -48,7 +50,7 @@ class TrainingSet:
         """Prepare the graded, complete samples.
 
         Spark's trees draw random numbers per partition, so a seed alone does not pin a model. The
-        rows are therefore placed and ordered by their key: the same rows give the same trees on
+        rows are therefore placed and ordered by their hash: the same rows give the same trees on
         any cluster, in any input order and after any lost executor.
         """
         usable = samples.where(is_usable()).select(
@@ -57,12 +59,12 @@ class TrainingSet:
         index = ClassIndex.fit(usable)
         if not index.classes:
             raise InputError("there is no training row with a grade and all features")
-        placed = usable.repartition(fit_partitions(sum(index.counts)), *key)
-        encoded = index.encode(placed.sortWithinPartitions(*key))
+        placed = usable.withColumn("place", F.xxhash64(*usable.columns))
+        encoded = index.encode(_laid_out(placed, fit_partitions(sum(index.counts))))
         # Tells Spark ML the number of classes, which saves it a pass. It wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(index.classes), 2)}}
         label = F.col("label_index").cast("double").alias("label", metadata=nominal)
-        vectors = assemble(encoded, "keep").select(label, "features", "fold_no")
+        vectors = assemble(encoded, "keep").select(label, "features", "fold_no", "place")
         return cls(usable, materialize(vectors), index)
 
     @property
@@ -74,6 +76,13 @@ class TrainingSet:
         """The number of rows that the index was fitted on."""
         return sum(self.index.counts)
 
+    def vectors_for_forest(self, num_trees: int) -> DataFrame:
+        """``vectors`` in as many partitions as pay off when each pass grows many trees."""
+        n_partitions = fit_partitions(self.n_rows, num_trees)
+        if n_partitions == fit_partitions(self.n_rows):
+            return self.vectors
+        return _laid_out(self.vectors, n_partitions)
+
     def fold_sizes(self) -> list[int]:
         """The number of rows in each fold. Fails if one is empty."""
         sizes = dict(self.vectors.groupBy("fold_no").count().collect())
@@ -90,4 +99,8 @@ class TrainingSet:
 
     def fingerprint(self) -> int:
         """A hash of all rows and their folds that does not depend on row order."""
-        return self.samples.agg(F.bit_xor(F.xxhash64(*self.samples.columns))).first()[0]
+        return self.vectors.agg(F.bit_xor("place")).first()[0]
+
+
+def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, "place").sortWithinPartitions("place")

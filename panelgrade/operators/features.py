@@ -44,18 +44,21 @@ def vector_elements(assembled: DataFrame, key: Sequence[str]) -> DataFrame:
     return assembled.select(*key, elements).select(*key, "feature_no", name, "feature_value")
 
 
-def _per_feature(samples: DataFrame, summarize: Callable[[Column], list[Column]]) -> DataFrame:
-    """Aggregate the finite values of all features in one pass, into one row per feature_name.
+def _per_feature(
+    samples: DataFrame, summarize: Callable[[Column], list[Column]], group: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate the finite values of all features in one pass, per group and feature_name.
 
-    Unpivoting comes after the aggregation, so it touches one row instead of every sample.
+    Unpivoting comes after the aggregation, so it touches a row per group instead of every sample.
     """
     finite = samples.select(
-        *(F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in FEATURES)
+        *group, *(F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in FEATURES)
     )
     summaries = [
         F.struct(F.lit(name).alias("feature_name"), *summarize(F.col(name))) for name in FEATURES
     ]
-    return finite.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    summarized = finite.groupBy(*group).agg(F.array(*summaries).alias("summaries"))
+    return summarized.select(*group, F.inline("summaries"))
 
 
 def profile_features(samples: DataFrame) -> DataFrame:
@@ -73,6 +76,26 @@ def profile_features(samples: DataFrame) -> DataFrame:
     )
 
 
+def mean_shifts(samples: DataFrame, group: Sequence[str], baseline: DataFrame) -> DataFrame:
+    """Per group and feature: n_finite, mean_value, and its shift from the baseline's mean.
+
+    The shift is in standard deviations of the baseline, and null where that has no spread.
+    """
+    profile = {row.feature_name: row for row in profile_features(baseline).collect()}
+
+    def usual(statistic: str) -> Column:
+        values = F.lit([profile[name][statistic] for name in FEATURES]).cast("array<double>")
+        return F.map_from_arrays(F.lit(list(FEATURES)), values)[F.col("feature_name")]
+
+    means = _per_feature(
+        samples,
+        lambda value: [F.count(value).alias("n_finite"), F.avg(value).alias("mean_value")],
+        group,
+    )
+    distance = F.col("mean_value") - usual("mean_value")
+    return means.withColumn("shift", F.try_divide(distance, usual("std_value")))
+
+
 def quantile_cuts(samples: DataFrame, bins: int = TREE_BINS) -> DataFrame:
     """Approximate cut points that divide each feature's finite values into equal bins."""
     shares = [cut_no / bins for cut_no in range(1, bins)]

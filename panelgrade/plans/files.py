@@ -6,7 +6,7 @@ from panelgrade.jobs.load import load_files
 from panelgrade.jobs.screening import read_quarantine, report_rejections
 from panelgrade.operators import headers, records
 from panelgrade.schema import FEATURES
-from panelgrade.session import materialize, work_folder
+from panelgrade.session import stage_table, work_folder
 from panelgrade.sources.delimited import Delivery, landed_delivery
 from panelgrade.sources.inputs import read_table
 
@@ -46,4 +46,4 @@ def csv_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged_lines(delivery: Delivery) -> DataFrame:
-    return records.flag_unseen_classes(materialize(records.parse_lines(delivery).drop(*FEATURES)))
+    return records.flag_unseen_classes(stage_table(records.parse_lines(delivery).drop(*FEATURES)))

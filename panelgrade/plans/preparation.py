@@ -4,10 +4,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelgrade.functions.samples import fold_number, is_usable
+from panelgrade.functions.samples import NUM_FOLDS, fold_number, is_usable
 from panelgrade.jobs.prepare import prepare_sets
 from panelgrade.operators import features, labels
 from panelgrade.operators.labels import ClassIndex
+from panelgrade.operators.revisions import current_samples
 from panelgrade.operators.sample_sets import SampleSets, read_samples, stack_sets
 from panelgrade.schema import SAMPLE_KEY
 from panelgrade.session import work_folder
@@ -38,7 +39,8 @@ def label_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class index of a text column, here the priority of orders."""
     orders = read_table(spark, data_dir, "orders")
-    return labels.index_table(orders.select(orders.o_orderpriority.alias("class_value")), "class_value")
+    priorities = orders.select(orders.o_orderpriority.alias("class_value"))
+    return labels.index_table(priorities, "class_value")
 
 
 def label_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def label_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = SampleSets.read(spark, data_dir)
     index = ClassIndex.fit(sets.train)
     restored = index.decode(F.col("label_index")).alias("restored_quality")
-    return index.encode(sets.validation, "keep").select("sample_id", "quality", "label_index", restored)
+    encoded = index.encode(sets.validation, "keep")
+    return encoded.select("sample_id", "quality", "label_index", restored)
 
 
 def label_index_skip_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,12 @@ def feature_vectors_keep_invalid(spark: SparkSession, data_dir: str) -> DataFram
     return features.vector_elements(assembled, SAMPLE_KEY)
 
 
+def feature_vectors_skip_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature vectors, element by element, of the validation samples that can be scored."""
+    assembled = features.assemble(read_samples(spark, data_dir, "validation"), "skip")
+    return features.vector_elements(assembled, SAMPLE_KEY)
+
+
 def prepared_sets_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both sets indexed and assembled, and return them with the vector as x0, x1, ..."""
     prepared = prepare_sets(SampleSets.read(spark, data_dir), work_folder(spark, "prepared"))
@@ -83,6 +92,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sets(*map(features.profile_features, (sets.train, sets.validation)))
 
 
+def feature_shift_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each lab's measurements lie from the training set's, to find biased instruments."""
+    samples = current_samples(read_table(spark, data_dir, "incoming_samples"))
+    return features.mean_shifts(samples, ["lab_id"], read_samples(spark, data_dir, "train"))
+
+
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut points that divide each training feature into as many equal bins as the trees use."""
     return features.quantile_cuts(read_samples(spark, data_dir, "train"))
@@ -92,3 +107,16 @@ def fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validation fold of every usable training sample."""
     usable = read_samples(spark, data_dir, "train").where(is_usable())
     return usable.select("sample_id", "quality", fold_number(SAMPLE_KEY).alias("fold_no"))
+
+
+def fold_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grade and fold: the rows held out and left to fit on, to spot grades too rare for it."""
+    sizes = F.array(*(F.count_if(F.col("fold_no") == fold_no) for fold_no in range(NUM_FOLDS)))
+    return (
+        fold_assignment(spark, data_dir)
+        .groupBy("quality")
+        .agg(sizes.alias("sizes"), F.count("*").alias("n_rows"))
+        .select("quality", "n_rows", F.posexplode("sizes").alias("fold_no", "n_held_out"))
+        .withColumn("n_fitted", F.col("n_rows") - F.col("n_held_out"))
+        .drop("n_rows")
+    )

@@ -1,6 +1,6 @@
 """The exact results of ``plans.preparation`` as DuckDB SQL."""
 
-from panelgrade.plans.shared_sql import CLASS_ORDER, COMPLETE, FEATURE_LIST, USABLE
+from panelgrade.plans.shared_sql import CLASS_ORDER, COMPLETE, CURRENT_SAMPLES, FEATURE_LIST, USABLE
 from panelgrade.schema import FEATURES
 
 _SETS = f"""
@@ -56,7 +56,8 @@ SELECT sample_id, validation_samples.quality,
 FROM validation_samples LEFT JOIN classes ON classes.quality = validation_samples.quality"""
 
 INDEXED_KNOWN_VALIDATION = f"""
-SELECT sample_id, quality, label_index FROM validation_samples JOIN ({CLASS_INDEX}) USING (quality)"""
+SELECT sample_id, quality, label_index
+FROM validation_samples JOIN ({CLASS_INDEX}) USING (quality)"""
 
 VECTOR_ELEMENTS = f"""
 WITH {_SETS}
@@ -64,6 +65,10 @@ SELECT sample_id, CAST(feature_no AS INTEGER) AS feature_no, feature_name,
        coalesce(x, CAST('NaN' AS DOUBLE)) AS feature_value
 FROM measurements WHERE set_name = 'validation'"""
 
+COMPLETE_VECTOR_ELEMENTS = f"""
+SELECT * FROM ({VECTOR_ELEMENTS})
+WHERE sample_id IN (SELECT sample_id FROM validation_samples WHERE {COMPLETE})"""
+
 PREPARED_SETS = f"""
 WITH {_SETS}
 SELECT set_name, sample_id, label_index,
@@ -84,3 +89,14 @@ FROM (SELECT unnest(['train', 'validation']) AS set_name)
 CROSS JOIN (SELECT unnest({list(FEATURES)}) AS feature_name)
 LEFT JOIN finite USING (set_name, feature_name)
 GROUP BY ALL"""
+
+LAB_SHIFTS = f"""
+WITH {CURRENT_SAMPLES},
+labs AS (
+    SELECT lab_id, feature_name, count(*) FILTER (isfinite(x)) AS n_finite,
+           avg(x) FILTER (isfinite(x)) AS mean_value
+    FROM (SELECT lab_id, unnest({list(FEATURES)}) AS feature_name, unnest([{FEATURE_LIST}]) AS x
+          FROM current_samples)
+    GROUP BY ALL)
+SELECT labs.*, (labs.mean_value - usual.mean_value) / nullif(usual.std_value, 0) AS shift
+FROM labs JOIN ({FEATURE_PROFILE}) AS usual USING (feature_name) WHERE set_name = 'train'"""

@@ -7,8 +7,8 @@ from panelgrade.functions.samples import is_sampled, is_usable
 from panelgrade.jobs.merge_predictions import merge_predictions
 from panelgrade.jobs.predict import PREDICTION_SCHEMA, evaluate_files, write_predictions
 from panelgrade.models.classifiers import MODEL_KINDS
-from panelgrade.operators import records, scoring
-from panelgrade.operators.metrics import F1_DECIMALS, class_totals, evaluate, with_class_metrics
+from panelgrade.operators import metrics, records, scoring
+from panelgrade.operators.metrics import F1_DECIMALS, evaluate
 from panelgrade.operators.refit_audit import audit_refit
 from panelgrade.operators.revisions import current_samples
 from panelgrade.operators.sample_sets import read_samples
@@ -62,10 +62,14 @@ def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation precision, recall and F1 per grade, to see which grades it misses."""
-    usable = read_samples(spark, data_dir, "validation").where(is_usable())
-    models = ModelCatalog(spark, data_dir).models()
-    totals = class_totals(scoring.predict_with_each(usable, models, ["quality"]), ["model_id"])
-    return with_class_metrics(totals).drop("n_rows", "n_scored").withColumnRenamed("class", "quality")
+    totals = metrics.class_totals(_validation_predictions(spark, data_dir), ["model_id"])
+    per_class = metrics.with_class_metrics(totals).drop("n_rows", "n_scored")
+    return per_class.withColumnRenamed("class", "quality")
+
+
+def saved_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's validation confusion matrix, to see what it mistakes each grade for."""
+    return metrics.confusion_counts(_validation_predictions(spark, data_dir), ["model_id"])
 
 
 def sampled_f1_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +170,17 @@ def predict_to_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_refit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per logistic model and test file: the true F1 beside that under the file's own class index."""
+    """Per logistic model and test file: the true F1, and that under the file's own index."""
     parsed = records.parse_lines(landed_delivery(spark, data_dir).only("test"))
     models = ModelCatalog(spark, data_dir).models("logistic")
     return audit_refit(records.usable_lines(parsed, "test"), models)
 
 
+def _validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    usable = read_samples(spark, data_dir, "validation").where(is_usable())
+    return scoring.predict_with_each(usable, ModelCatalog(spark, data_dir).models(), ["quality"])
+
+
 def _score_validation(spark: SparkSession, data_dir: str, kind: str, column: str) -> DataFrame:
     models = ModelCatalog(spark, data_dir).models(kind)
     return scoring.score_by_class(read_samples(spark, data_dir, "validation"), models, column)

@@ -16,7 +16,8 @@ from panelgrade.plans.shared_sql import (
 _COMPLETE_VALIDATION = f"samples AS (SELECT * FROM validation_samples WHERE {COMPLETE})"
 _USABLE_VALIDATION = f"samples AS (SELECT * FROM validation_samples WHERE {USABLE})"
 _COMPLETE_FEED = f"{CURRENT_SAMPLES}, samples AS (SELECT * FROM current_samples WHERE {COMPLETE})"
-_TEST_LINES = f"{RECORDS}, samples AS (SELECT * FROM records WHERE file_role = 'test' AND {COMPLETE})"
+_TEST_LINES = f"""{RECORDS},
+samples AS (SELECT * FROM records WHERE file_role = 'test' AND {COMPLETE})"""
 
 _PROBABILITIES = """
 weights AS (
@@ -83,6 +84,12 @@ SELECT * RENAME (class AS quality),
        2 * n_hits / (n_actual + n_predicted) AS class_f1
 FROM totals"""
 
+CONFUSION_COUNTS = f"""
+WITH RECURSIVE {_USABLE_VALIDATION}, {ALL_MODELS}, {PREDICTIONS}
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY model_id, quality) AS label_share
+FROM (SELECT model_id, quality, predicted_quality, count(*) AS n_rows
+      FROM predictions GROUP BY ALL)"""
+
 PREDICTIONS_PER_CLASS = f"""
 WITH RECURSIVE {_COMPLETE_VALIDATION}, {ALL_MODELS}, {PREDICTIONS},
 classes AS (

@@ -1,6 +1,6 @@
 """The results of ``plans.searches`` as DuckDB SQL."""
 
-from panelgrade.plans.shared_sql import POINTS
+from panelgrade.plans.shared_sql import HAS_SCORE, POINTS
 
 POINT_SCORES = f"WITH {POINTS} SELECT * FROM points"
 
@@ -13,7 +13,7 @@ FROM points WHERE is_complete
 QUALIFY row_number() OVER (
     PARTITION BY search_id ORDER BY round(mean_f1, 8) DESC, max_depth, max_iter, step_size) = 1"""
 
-PENDING_FITS = """
+PENDING_FITS = f"""
 WITH grid AS (
     SELECT *, CAST(row_number() OVER (ORDER BY max_depth, max_iter, step_size) - 1 AS INTEGER)
         AS grid_no
@@ -21,11 +21,12 @@ WITH grid AS (
          (SELECT unnest(CAST([0.05, 0.1, 0.2] AS DOUBLE[])) AS step_size)),
 owed AS (
     SELECT *
-    FROM (SELECT DISTINCT search_id FROM search_trials), grid, (SELECT unnest([0, 1, 2]) AS fold_no))
+    FROM (SELECT DISTINCT search_id FROM search_trials), grid,
+         (SELECT unnest([0, 1, 2]) AS fold_no))
 SELECT search_id, grid_no, fold_no, max_depth, max_iter, step_size,
        coalesce(max(attempt) + 1, 1) AS next_attempt
 FROM owed LEFT JOIN search_trials USING (search_id, max_depth, max_iter, step_size, fold_no)
-GROUP BY ALL HAVING count(*) FILTER (f1 BETWEEN 0 AND 1) = 0"""
+GROUP BY ALL HAVING count(*) FILTER {HAS_SCORE} = 0"""
 
 PARAMETER_EFFECTS = f"""
 WITH {POINTS},

@@ -12,6 +12,9 @@ COMPLETE = "coalesce(" + " AND ".join(f"isfinite({name})" for name in FEATURES)
 USABLE = f"quality IS NOT NULL AND {COMPLETE}"
 CLASS_ORDER = "count(*) DESC, CAST(quality AS VARCHAR)"
 
+# The range alone is not enough: DuckDB drops it when Parquet statistics, which ignore NaN, fit it.
+HAS_SCORE = "(f1 BETWEEN 0 AND 1 AND NOT isnan(f1))"
+
 IS_NUMBER = r"""(
     regexp_full_match(cell, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
     AND coalesce(isfinite(TRY_CAST(cell AS DOUBLE)), false))"""
@@ -104,7 +107,8 @@ predictions AS MATERIALIZED (
     JOIN numbered USING (row_id) JOIN models USING (model_id))"""
 
 ALL_MODELS = "models AS (SELECT * FROM saved_models)"
-NEWEST_MODEL = "models AS (SELECT * FROM saved_models ORDER BY saved_at DESC, model_id DESC LIMIT 1)"
+NEWEST_MODEL = """
+models AS (SELECT * FROM saved_models ORDER BY saved_at DESC, model_id DESC LIMIT 1)"""
 NEWEST_LOGISTIC_MODEL = """
 models AS (
     SELECT * FROM saved_models WHERE model_kind = 'logistic'
@@ -116,10 +120,10 @@ outcomes AS (
     FROM scored_rows WHERE label_index IS NOT NULL AND predicted_index IS NOT NULL)"""
 
 # Defines fits, the scored ones, and points, their summary.
-POINTS = """
+POINTS = f"""
 fits AS (
     SELECT search_id, max_depth, max_iter, step_size, fold_no, arg_max(f1, attempt) AS f1
-    FROM search_trials WHERE f1 BETWEEN 0 AND 1 AND fold_no BETWEEN 0 AND 2 GROUP BY ALL),
+    FROM search_trials WHERE {HAS_SCORE} AND fold_no BETWEEN 0 AND 2 GROUP BY ALL),
 points AS (
     SELECT search_id, max_depth, max_iter, step_size, CAST(count(*) AS INTEGER) AS n_folds,
            avg(f1) AS mean_f1, stddev_pop(f1) AS std_f1, count(*) = 3 AS is_complete

@@ -5,6 +5,7 @@ from panelgrade.plans.shared_sql import (
     CLASS_ORDER,
     COMPLETE,
     CURRENT_SAMPLES,
+    HAS_SCORE,
     NEWEST_LOGISTIC_MODEL,
     NEWEST_MODEL,
     OUTCOMES,
@@ -71,7 +72,7 @@ SEARCH_PROGRESS = f"""
 WITH {POINTS},
 attempts AS (
     SELECT search_id, count(*) AS n_attempts,
-           count(*) FILTER ((f1 BETWEEN 0 AND 1) IS NOT TRUE) AS n_failed
+           count(*) FILTER ({HAS_SCORE} IS NOT TRUE) AS n_failed
     FROM (SELECT DISTINCT * FROM search_trials) GROUP BY ALL)
 SELECT attempts.*, CAST(coalesce(sum(n_folds), 0) AS BIGINT) AS n_scored,
        count(*) FILTER (is_complete) AS n_complete,

@@ -1,4 +1,4 @@
-"""The declared shape of a lab sample and of every input table."""
+"""The declared shape of a lab sample, of every input table and of parsed files."""
 
 # The measurements in feature order: table column -> name in the header of a delimited file.
 FEATURE_HEADERS = {
@@ -57,3 +57,11 @@ TABLE_SCHEMAS = {
         "attempt int, f1 double, finished_at timestamp_ntz, error_text string"
     ),
 }
+
+# What becomes of delimited files: typed records, rejected lines, and a report per file.
+RECORD_SCHEMA = f"file_id bigint, line_no bigint, file_role string, {SAMPLE_FIELDS}"
+QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, reason string, line_text string"
+FILE_REPORT_SCHEMA = (
+    "file_id bigint, file_path string, file_role string, status string, "
+    "n_lines bigint, n_blank bigint, n_rejected bigint, n_usable bigint"
+)

@@ -11,9 +11,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgrade.errors import StorageError
+from panelgrade.sources.inputs import read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Used where the submitter has set nothing else. The streams remember every key they have seen, so
+# their state belongs on disk, and only its changes should be uploaded after a batch.
+DEFAULT_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @contextmanager
 def job_session(name: str) -> Iterator[SparkSession]:
@@ -23,6 +33,8 @@ def job_session(name: str) -> Iterator[SparkSession]:
         yield running
         return
     with SparkSession.builder.appName(name).getOrCreate() as spark:
+        for setting, default in DEFAULT_SETTINGS.items():
+            spark.conf.set(setting, spark.conf.get(setting, default))
         yield spark
 
 
@@ -53,11 +65,31 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def stage_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder as Parquet.
+
+    Better than ``materialize`` for many wide rows: they take a third of the room, and each reader
+    gets only the columns that it needs.
+    """
+    folder = work_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return read_parquet(rows.sparkSession, rows.schema, folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block. Spark recomputes what an executor loses."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item], parallelism: int
 ) -> list[Result]:

@@ -18,8 +18,8 @@ from panelgrade.errors import InputError
 from panelgrade.functions.cells import SEPARATORS
 from panelgrade.operators.joins import join_lookup
 from panelgrade.operators.ordering import sum_before
-from panelgrade.session import materialize
-from panelgrade.sources.inputs import escape_glob, read_table, small_frame
+from panelgrade.session import materialize, stage_table
+from panelgrade.sources.inputs import escape_glob, read_table, small_frame, spread_out
 
 ROLES = ("train", "validate", "test")
 
@@ -63,9 +63,8 @@ class Delivery:
 
 def landed_delivery(spark: SparkSession, data_dir: str) -> Delivery:
     """The files that have been landed, line by line, in the tables csv_files and csv_lines."""
-    return Delivery(
-        read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_lines")
-    )
+    lines = spread_out(read_table(spark, data_dir, "csv_lines"))
+    return Delivery(read_table(spark, data_dir, "csv_files"), lines)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -91,7 +90,7 @@ def read_files(spark: SparkSession, uris: Sequence[str], role: str, sep: str) ->
     if sep not in SEPARATORS or role not in ROLES:
         raise InputError(f"need a separator of {SEPARATORS} and a role of {ROLES}")
     lines = _numbered_lines(spark, uris, role)
-    headers = lines.where(F.col("line_no") == 1).select(
+    headers = lines.where((F.col("block") == 0) & (F.col("line_no") == 1)).select(
         "file_id", F.col("line_text").alias("header_line")
     )
     listed = small_frame(spark, [(uri,) for uri in uris], "file_path string").select(
@@ -101,17 +100,17 @@ def read_files(spark: SparkSession, uris: Sequence[str], role: str, sep: str) ->
         F.lit(sep).alias("sep"),
     )
     files = materialize(listed.join(headers, "file_id", "left"))
-    return Delivery(files, lines.where(F.col("line_no") > 1))
+    return Delivery(files, lines.where(F.col("line_no") > 1).drop("block"))
 
 
 def _numbered_lines(spark: SparkSession, uris: Sequence[str], role: str) -> DataFrame:
     """Number each file's lines from 1 without shuffling them.
 
     A line's number is its place in its block plus the sizes of the file's earlier blocks. The text
-    is materialized because Spark may cut other blocks on a second scan, after losing executors.
+    is staged because Spark may cut other blocks on a second scan, after losing executors.
     """
     paths = [escape_glob(unquote(uri)) for uri in uris]
-    text = materialize(
+    text = stage_table(
         spark.read.text(paths, lineSep="\n").select(
             file_id_of(F.col("_metadata.file_path"), role).alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -126,5 +125,5 @@ def _numbered_lines(spark: SparkSession, uris: Sequence[str], role: str) -> Data
         .select("file_id", "block", (lines_before + 1 - F.col("first_place")).alias("shift"))
     )
     return join_lookup(text, shifts, ["file_id", "block"]).select(
-        "file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+        "file_id", "block", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )

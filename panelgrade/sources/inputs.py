@@ -16,12 +16,20 @@ from panelgrade.schema import TABLE_SCHEMAS
 
 NO_FILE_AGE_LIMIT = "36500d"
 
+# A scan with this many times fewer partitions than the cluster has cores is worth a shuffle.
+MIN_SPREAD = 4
+
 
 def escape_glob(path: str) -> str:
     """Make Spark take every character of ``path`` literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: str | StructType, *folders: str) -> DataFrame:
+    """Read Parquet folders, of which there may be none, under a known schema."""
+    return spark.read.schema(schema).parquet(*map(escape_glob, folders))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under its stored one if none is declared.
 
@@ -46,6 +54,13 @@ def stream_table(
     )
 
 
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it would leave most of them idle."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 0 < scan.rdd.getNumPartitions() <= n_cores // MIN_SPREAD
+    return scan.repartition(n_cores) if is_narrow else scan
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:

@@ -11,14 +11,14 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from panelgrade.errors import StorageError
 from panelgrade.operators.joins import rows_with_keys
 from panelgrade.operators.revisions import latest_per_key
 from panelgrade.session import unique_name
 from panelgrade.sources.documents import Document
-from panelgrade.sources.inputs import escape_glob
+from panelgrade.sources.inputs import read_parquet
 
 MANIFEST_FILE = "_table.json"
 
@@ -38,6 +38,9 @@ class _Manifest:
     position: int | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
+    def has_passed(self, position: int | None) -> bool:
+        return position is not None and self.position is not None and position <= self.position
+
 
 class OutputTable:
     """A table in ``folder`` that can be replaced, appended to or, given a ``key``, upserted into.
@@ -96,8 +99,10 @@ class OutputTable:
 
     def replace(self, rows: DataFrame, properties: dict[str, Any] | None = None) -> None:
         """Make ``rows`` the whole content, and store ``properties`` in the same commit."""
-        emptied = replace(self._empty_manifest(), properties=properties or {})
-        self._document.write(vars(self._with_part(emptied, rows)))
+        empty = self._empty_manifest()
+        parts = [self._write_part(rows, empty)]
+        manifest = replace(empty, parts=parts, commits=1, properties=properties or {})
+        self._document.write(vars(manifest))
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add rows to a table without a key."""
@@ -111,29 +116,48 @@ class OutputTable:
             raise ValueError(f"{self.folder} has no key; use append")
         self._add(rows, position)
 
-    def _add(self, rows: DataFrame, position: int | None) -> None:
+    def stage_by(self, column: str, rows: DataFrame) -> dict[int, str]:
+        """Write one part per value of a whole-number column, in one job, and commit none of them.
+
+        A key must not occur twice within a part.
+        """
+        if self.key and self._newest_by == _COMMIT:
+            raise ValueError("parts that are written together need a newest_by column")
+        batch = unique_name("parts")
+        folder = f"{self.folder}/{batch}"
+        schema = self.schema.toNullable().add(column, LongType())
+        rows.to(schema).hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        values = read_parquet(self.spark, schema, folder).select(column).distinct().collect()
+        return {value: f"{batch}/{column}={value}" for (value,) in values}
+
+    def commit(self, part: str, position: int | None = None) -> None:
+        """Make a written part count."""
         manifest = self._manifest()
+        if manifest.has_passed(position):
+            return
+        parts = [*manifest.parts, part]
+        if self.key and len(parts) >= MAX_PARTS:
+            parts = [self._write_part(self._current(self._scan(parts), parts), manifest)]
+        manifest = replace(manifest, parts=parts, commits=manifest.commits + 1)
         if position is not None:
-            if manifest.position is not None and position <= manifest.position:
-                return
             manifest = replace(manifest, position=position)
-        manifest = self._with_part(manifest, rows)
-        if self.key and len(manifest.parts) >= MAX_PARTS:
-            current = self._current(self._scan(manifest.parts), manifest.parts)
-            manifest = self._with_part(replace(manifest, parts=[]), current)
         self._document.write(vars(manifest))
 
-    def _with_part(self, manifest: _Manifest, rows: DataFrame) -> _Manifest:
+    def _add(self, rows: DataFrame, position: int | None) -> None:
+        manifest = self._manifest()
+        if not manifest.has_passed(position):
+            self.commit(self._write_part(rows, manifest), position)
+
+    def _write_part(self, rows: DataFrame, manifest: _Manifest) -> str:
         part = unique_name("part")
         commit = F.lit(manifest.commits).cast("bigint").alias(_COMMIT)
         conformed = rows.to(self.schema.toNullable())
         conformed.select("*", commit).write.parquet(f"{self.folder}/{part}")
-        return replace(manifest, parts=[*manifest.parts, part], commits=manifest.commits + 1)
+        return part
 
     def _scan(self, parts: list[str]) -> DataFrame:
-        stored = StructType([*self.schema.fields, StructField(_COMMIT, LongType())])
-        folder = escape_glob(self.folder)
-        return self.spark.read.schema(stored).parquet(*(f"{folder}/{part}" for part in parts))
+        stored = self.schema.toNullable().add(_COMMIT, LongType())
+        return read_parquet(self.spark, stored, *(f"{self.folder}/{part}" for part in parts))
 
     def _current(self, stored: DataFrame, parts: list[str]) -> DataFrame:
         if self.key and len(parts) > 1:

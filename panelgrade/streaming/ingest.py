@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgrade.operators import records
+from panelgrade.schema import QUARANTINE_SCHEMA, RECORD_SCHEMA
 from panelgrade.sources.delimited import Delivery, read_files
-from panelgrade.sources.inputs import NO_FILE_AGE_LIMIT, read_table
-from panelgrade.streaming.job import StreamJob, add_counts, cached
+from panelgrade.sources.inputs import NO_FILE_AGE_LIMIT, read_table, spread_out
+from panelgrade.streaming.job import StreamJob, add_counts
 
 COUNTS_SCHEMA = (
     "file_id bigint, n_lines bigint, n_blank bigint, n_rejected bigint, n_incomplete bigint, "
@@ -21,22 +22,24 @@ type BatchReader = Callable[[DataFrame], Delivery]
 class Ingest(StreamJob):
     """Appends well-formed ``records`` and a ``quarantine``, and keeps line ``counts`` per file.
 
-    ``read_batch`` turns a batch of the stream into files and lines: ``landed_lines`` for a stream
+    ``as_delivery`` turns a batch of the stream into files and lines: ``landed_lines`` for a stream
     of csv_lines, ``landed_files`` for one from ``watch_folder``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, read_batch: BatchReader):
+    def __init__(self, spark: SparkSession, folder: str, as_delivery: BatchReader):
         super().__init__(spark, folder)
-        self._read_batch = read_batch
-        self.records = self._table("records", records.RECORD_SCHEMA)
-        self.quarantine = self._table("quarantine", records.QUARANTINE_SCHEMA)
+        self._as_delivery = as_delivery
+        self.records = self._table("records", RECORD_SCHEMA)
+        self.quarantine = self._table("quarantine", QUARANTINE_SCHEMA)
         self.counts = self._table("counts", COUNTS_SCHEMA, key=["file_id"])
 
+    def read_batch(self, batch: DataFrame) -> DataFrame:
+        return records.parse_lines(self._as_delivery(batch))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(records.parse_lines(self._read_batch(batch))) as parsed:
-            self.records.append(records.typed_records(parsed), batch_id)
-            self.quarantine.append(records.unreadable_lines(parsed), batch_id)
-            add_counts(self.counts, _count_lines(parsed), batch_id)
+        self.records.append(records.typed_records(batch), batch_id)
+        self.quarantine.append(records.unreadable_lines(batch), batch_id)
+        add_counts(self.counts, _count_lines(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -44,7 +47,7 @@ class Ingest(StreamJob):
 
 def landed_lines(spark: SparkSession, data_dir: str) -> BatchReader:
     """Read batches of lines against the table csv_files as it stands when they arrive."""
-    return lambda lines: Delivery(read_table(spark, data_dir, "csv_files"), lines)
+    return lambda lines: Delivery(read_table(spark, data_dir, "csv_files"), spread_out(lines))
 
 
 def landed_files(spark: SparkSession, role: str, sep: str) -> BatchReader:

@@ -5,12 +5,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelgrade.operators.revisions import current_samples
 from panelgrade.schema import SAMPLE_KEY
+from panelgrade.session import cached
 from panelgrade.sources.outputs import OutputTable
 
 
@@ -33,9 +35,13 @@ class StreamJob(ABC):
         """The part of the job that runs on the stream itself, with Spark's state store."""
         return stream
 
+    def read_batch(self, batch: DataFrame) -> DataFrame:
+        """The rows that all outputs are made from, given a batch of the prepared stream."""
+        return batch
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the output tables up to date with one non-empty batch of the prepared stream."""
+        """Bring the output tables up to date with the cached, non-empty ``read_batch``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,18 +69,23 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Counting also commits the state of every partition, even if all tables skip a replay.
-        with cached(batch):
-            if batch.count():
-                self.write_batch(batch, batch_id)
+        with cached(self.read_batch(batch)) as rows:
+            if rows.count():
+                self.write_batch(rows, batch_id)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the duration of a batch. Spark recomputes what an executor loses."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep the first row of each key, however late its copies come.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so one task would get all copies of a row
+    that a sender repeats without end. Each Arrow batch is therefore thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 
 
 def add_counts(table: OutputTable, changes: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from panelgrade.functions.samples import NUM_FOLDS
 from panelgrade.operators.metrics import class_f1, class_totals
 from panelgrade.operators.runs import OUTCOME_COLUMNS, has_outcome
 from panelgrade.operators.searches import FIT_KEY, POINT, has_score, is_scored_fit
-from panelgrade.streaming.job import StreamJob
+from panelgrade.streaming.job import StreamJob, drop_copies
 
 _RUN_DAY = ("run_id", "scored_day")
 _RUN_CELL = (*_RUN_DAY, "label_index", "predicted_index")
@@ -36,11 +36,9 @@ class RunF1(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        outcomes = stream.where(has_outcome()).withColumn("scored_day", F.to_date("scored_at"))
         return (
-            stream.where(has_outcome())
-            .withColumn("scored_day", F.to_date("scored_at"))
-            .select("row_no", *_RUN_CELL)
-            .dropDuplicates(["run_id", "row_no"])
+            drop_copies(outcomes.select("row_no", *_RUN_CELL), ["run_id", "row_no"])
             .groupBy(*_RUN_CELL)
             .agg(F.count("*").alias("n_rows"))
         )
@@ -97,8 +95,7 @@ class SearchProgress(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.select(*FIT_KEY, "attempt", "f1")
-            .dropDuplicates([*FIT_KEY, "attempt"])
+            drop_copies(stream.select(*FIT_KEY, "attempt", "f1"), [*FIT_KEY, "attempt"])
             .groupBy(*FIT_KEY)
             .agg(
                 F.count("*").alias("n_attempts"),

@@ -8,7 +8,7 @@ from panelgrade.models.classifiers import Classifier
 from panelgrade.operators.scoring import routed_prediction
 from panelgrade.schema import TABLE_SCHEMAS
 from panelgrade.sources.model_catalog import CatalogEntry, ModelCatalog
-from panelgrade.streaming.job import StreamJob
+from panelgrade.streaming.job import StreamJob, drop_copies
 
 PREDICTION_SCHEMA = (
     "sample_id bigint, revision int, model_id bigint, quality int, predicted_quality int"
@@ -30,7 +30,7 @@ class ScoreWithNewest(StreamJob):
         self.quarantine = self._table("quarantine", TABLE_SCHEMAS["incoming_samples"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["sample_id", "revision"])
+        return drop_copies(stream, ["sample_id", "revision"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries, model_id = self._choose_models(batch)

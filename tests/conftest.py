@@ -5,9 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.helpers import write_table
-
-MODEL_TABLES = ("saved_models", "linear_weights", "tree_nodes")
+from tests.helpers import MODEL_TABLES, write_table
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +14,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "10000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that any use of the session's zone on zoneless timestamps shows.

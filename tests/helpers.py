@@ -1,15 +1,20 @@
 """Writing test tables, comparing results, and plain Python versions of metrics and models."""
 
 import math
+import random
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from panelgrade.schema import FEATURE_HEADERS, FEATURES
+from panelgrade.models.classifiers import LogisticModel
+from panelgrade.schema import FEATURE_HEADERS, FEATURES, SAMPLE_FIELDS
+from panelgrade.sources.documents import Document
+from panelgrade.sources.inputs import small_frame
 
 _SAMPLE = [*((name, pa.float64()) for name in FEATURES), ("quality", pa.int32())]
 _PARAMS = pa.struct(
@@ -85,6 +90,8 @@ ARROW_SCHEMAS = {
     "orders": dict(o_orderkey="int64", o_orderpriority="string"),
 }
 
+MODEL_TABLES = ("saved_models", "linear_weights", "tree_nodes")
+
 HEADERS = [*FEATURE_HEADERS.values(), "quality"]
 
 
@@ -96,8 +103,11 @@ def write_table(folder, name, rows, part=None):
         path /= f"{part}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    # A running stream must not see the file before it is whole.
+    hidden = path.with_name(f".{path.name}")
     # Without statistics, because DuckDB would trust ranges that leave out NaN.
-    pq.write_table(pa.Table.from_pylist(records, schema), path, write_statistics=False)
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden, write_statistics=False)
+    hidden.rename(path)
 
 
 def run_sql(statement, data_dir):
@@ -110,9 +120,10 @@ def run_sql(statement, data_dir):
 
 
 def _sorted_rows(table):
+    order = sorted(range(table.num_columns), key=lambda at: pa.types.is_floating(table[at].type))
+
     def exact_values_first(row):
-        ordered = sorted(zip(table.schema.types, row), key=lambda cell: pa.types.is_floating(cell[0]))
-        return [(value is None, 0 if value is None else value) for _, value in ordered]
+        return [(row[at] is None, 0 if row[at] is None else row[at]) for at in order]
 
     return sorted(zip(*table.to_pydict().values()), key=exact_values_first)
 
@@ -179,3 +190,50 @@ def write_delimited(path, samples, sep=";", headers=HEADERS):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     Path(path).write_text("\n".join(lines) + "\n", encoding="utf-8")
     return str(path)
+
+
+def learnable_samples(n_rows, seed=0, noise=0.1):
+    """Made-up rows of eleven features and a grade, which mostly follows the last feature."""
+    rng = random.Random(seed)
+    rows = []
+    for _ in range(n_rows):
+        values = [float(rng.randrange(6)) for _ in FEATURES]
+        level = rng.randrange(6) if rng.random() < noise else int(values[-1])
+        rows.append((*values, [5, 5, 5, 6, 6, 7][level]))
+    return rows
+
+
+def sample_frame(spark, samples):
+    """Rows of eleven features and a grade as a typed set."""
+    rows = [(sample_id, *sample) for sample_id, sample in enumerate(samples)]
+    return small_frame(spark, rows, f"sample_id bigint, {SAMPLE_FIELDS}")
+
+
+def constant_model(quality):
+    """A model that always predicts one grade."""
+    return LogisticModel([quality], list(FEATURES), {}, [0.0], [[0.0] * len(FEATURES)])
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(folder_name, after=0):
+    """Let ``after`` commits to the table or model in a folder of this name pass, and then stop."""
+    write, passed = Document.write, []
+
+    def failing(document, content):
+        if Path(document.path).parent.name == folder_name:
+            if len(passed) >= after:
+                raise SimulatedStop(folder_name)
+            passed.append(content)
+        write(document, content)
+
+    with mock.patch.object(Document, "write", failing):
+        yield
+
+
+def physical_plan(frame):
+    """The text of the plan that Spark would run."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -32,15 +32,18 @@ STATEMENTS = {
     preparation.label_index_apply: preparation_sql.INDEXED_VALIDATION,
     preparation.label_index_skip_unseen: preparation_sql.INDEXED_KNOWN_VALIDATION,
     preparation.feature_vectors_keep_invalid: preparation_sql.VECTOR_ELEMENTS,
+    preparation.feature_vectors_skip_invalid: preparation_sql.COMPLETE_VECTOR_ELEMENTS,
     preparation.prepared_sets_write: preparation_sql.PREPARED_SETS,
     preparation.one_vs_rest_targets: preparation_sql.BINARY_TARGETS,
     preparation.feature_profile: preparation_sql.FEATURE_PROFILE,
+    preparation.feature_shift_by_lab: preparation_sql.LAB_SHIFTS,
     saved_models.score_saved_logistic: saved_models_sql.LOGISTIC_PROBABILITIES,
     saved_models.score_saved_forest: saved_models_sql.FOREST_PROBABILITIES,
     saved_models.score_saved_boosted: saved_models_sql.BOOSTED_MARGINS,
     saved_models.boosted_f1_by_round: saved_models_sql.F1_BY_ITERATION,
     saved_models.saved_model_leaderboard: saved_models_sql.LEADERBOARD,
     saved_models.saved_model_class_metrics: saved_models_sql.CLASS_METRICS,
+    saved_models.saved_model_confusion: saved_models_sql.CONFUSION_COUNTS,
     saved_models.model_save_reload: saved_models_sql.PREDICTIONS_PER_CLASS,
     saved_models.model_swap_changes: saved_models_sql.SWAP_CHANGES,
     saved_models.f1_by_lab: saved_models_sql.F1_BY_LAB,
