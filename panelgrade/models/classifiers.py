@@ -123,7 +123,7 @@ class TreeEnsemble(Classifier):
 
     @abstractmethod
     def _batch_scores(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from a samples-by-features matrix to a samples-by-classes one."""
+        """A function from a features-by-samples matrix to a samples-by-classes one."""
 
     def scores(self) -> Column:
         return self._per_batch(self._batch_scores(), "array<double>", F.lit(True))
@@ -131,7 +131,7 @@ class TreeEnsemble(Classifier):
     def _best_index(self, is_wanted: Column) -> Column:
         scores = self._batch_scores()
         return self._per_batch(
-            lambda samples: scores(samples).argmax(axis=1).astype(np.int32), "int", is_wanted
+            lambda columns: scores(columns).argmax(axis=1).astype(np.int32), "int", is_wanted
         )
 
     def _per_batch(
@@ -145,7 +145,7 @@ class TreeEnsemble(Classifier):
 
         def run(*columns: pa.Array) -> pa.Array:
             wanted, *features = (column.to_numpy(zero_copy_only=False) for column in columns)
-            computed = compute(np.column_stack(features)[wanted])
+            computed = compute(np.stack([values[wanted] for values in features]))
             result = np.zeros((len(wanted), *computed.shape[1:]), computed.dtype)
             result[wanted] = computed
             if result.ndim == 1:
@@ -219,8 +219,8 @@ class BoostedModel(TreeEnsemble):
         """
         walkers = self._walkers()
 
-        def best_per_stage(samples: np.ndarray) -> np.ndarray:
-            stages = tree_walk.staged_margins(walkers, samples)
+        def best_per_stage(columns: np.ndarray) -> np.ndarray:
+            stages = tree_walk.staged_margins(walkers, columns)
             return np.column_stack([margins.argmax(axis=1) for margins in stages]).astype(np.int32)
 
         return self._per_batch(best_per_stage, "array<int>", F.lit(True))

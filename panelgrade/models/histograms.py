@@ -1,8 +1,10 @@
 """The steps of ``shared_boosting`` that run inside tasks, one Arrow batch at a time.
 
 A batch has the columns label, fold_no, bins (one per feature) and margins (one per binary model).
-Each model grows one tree per iteration. The nodes of a level are numbered across these trees: tree
-t starts at node t, and the children of node n are 2n and 2n + 1.
+Each model grows one tree per iteration. The nodes of a level are numbered across these trees: that
+of model m starts at node m, and the children of node n are 2n and 2n + 1.
+
+A histogram travels as one row, which holds the places and values of its cells that are not zero.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,44 +31,49 @@ class Iteration(NamedTuple):
 
 def sum_residuals(
     batches: Iterable[pa.RecordBatch],
-    labels: np.ndarray,
-    folds: np.ndarray,
+    models: Sequence[tuple[int, int]],
     levels: Sequence[Level],
-    n_bins: int,
+    shape: tuple[int, int, int, int],
 ) -> Iterator[pa.RecordBatch]:
-    """Count the rows and sum their residuals per node, feature and bin.
+    """Yield the histogram of row counts and of residual sums, by node, feature and bin.
 
-    Model m tells ``labels[m]`` from the rest and does not see the fold ``folds[m]``. The nodes are
-    the roots or, given ``levels``, the smaller children of the last level.
+    Each of ``models`` names the fold that it does not see and the label that it tells from the
+    rest. The nodes are the roots or, given ``levels``, the smaller children of the last level.
     """
-    n_nodes = len(levels[-1].cut) if levels else len(labels)
-
-    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-        bins = _matrix(batch["bins"])
-        nodes = _nodes_reached(bins, len(labels), levels)
-        is_counted = batch["fold_no"].to_numpy()[:, None] != folds
-        if levels:
-            children, nodes = nodes, nodes >> 1
-            is_counted &= children == levels[-1].smaller_child.take(nodes)
-        rows, models = np.nonzero(is_counted)
-        signs = np.where(batch["label"].to_numpy()[rows] == labels[models], 1, -1)
-        # The negative gradient of the logistic loss, 4 * sign / (1 + exp(2 * sign * margin)).
-        residuals = 2 * (signs - np.tanh(_matrix(batch["margins"])[rows, models]))
-        first_cells = nodes[rows, models] * n_bins
-        histogram = np.empty((2, n_nodes, bins.shape[1], n_bins))
-        for feature, column in enumerate(bins.T):
-            cells = first_cells + column.take(rows)
-            for total, weights in zip(histogram, (None, residuals), strict=True):
-                by_cell = np.bincount(cells, weights, n_nodes * n_bins)
-                total[:, feature] = by_cell.reshape(n_nodes, n_bins)
-        return histogram
-
-    return _total(map(of_batch, batches))
-
-
-def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up rows of ``sum_residuals``."""
-    return _total(np.frombuffer(row.as_buffer()) for batch in batches for row in batch["histogram"])
+    histogram = np.zeros(shape)
+    counts, sums = histogram.reshape(2, -1)
+    *_, n_features, n_bins = shape
+    for batch in batches:
+        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"])
+        folds, labels = batch["fold_no"].to_numpy(), batch["label"].to_numpy()
+        cells_in_node = bins + np.arange(n_features) * n_bins
+        for model, (fold_no, label) in enumerate(models):
+            nodes, is_counted = _nodes_reached(bins, model, levels), folds != fold_no
+            if levels:
+                children, nodes = nodes, nodes // 2
+                is_counted &= children == levels[-1].smaller_child[nodes]
+            rows = np.flatnonzero(is_counted)
+            signs = np.where(labels[rows] == label, 1, -1)
+            # The negative gradient of the logistic loss, 4 * sign / (1 + exp(2 * sign * margin)).
+            residuals = 2 * (signs - np.tanh(margins[rows, model]))
+            cells = (nodes[rows, None] * (n_features * n_bins) + cells_in_node[rows]).ravel()
+            np.add.at(counts, cells, 1.0)
+            np.add.at(sums, cells, residuals.repeat(n_features))
+    yield _as_row(histogram.ravel())
+
+
+def add_up(batches: Iterable[pa.RecordBatch], n_cells: int) -> np.ndarray:
+    """The cells of the sum of histograms."""
+    total = np.zeros(n_cells)
+    for batch in batches:
+        for row in batch.to_pylist():
+            np.add.at(total, np.frombuffer(row["places"], np.int32), np.frombuffer(row["values"]))
+    return total
+
+
+def merge(batches: Iterable[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
+    """Yield the sum of histograms."""
+    yield _as_row(add_up(batches, n_cells))
 
 
 def add_to_margins(
@@ -74,19 +81,21 @@ def add_to_margins(
 ) -> Iterator[pa.RecordBatch]:
     """Add to every margin the scores of the leaves that its row reaches."""
     for batch in batches:
-        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"])
-        for levels, leaf_scores in iterations:
-            margins = margins + leaf_scores.take(_nodes_reached(bins, margins.shape[1], levels))
+        bins, margins = _matrix(batch["bins"]), _matrix(batch["margins"]).copy()
+        for model in range(margins.shape[1]):
+            margins[:, model] += sum(
+                scores[_nodes_reached(bins, model, levels)] for levels, scores in iterations
+            )
         offsets = np.arange(0, margins.size + 1, margins.shape[1], dtype=np.int32)
         raised = pa.ListArray.from_arrays(offsets, margins.ravel())
         yield batch.set_column(batch.schema.get_field_index("margins"), "margins", raised)
 
 
-def _nodes_reached(bins: np.ndarray, n_trees: int, levels: Sequence[Level]) -> np.ndarray:
-    row_starts = np.arange(0, bins.size, bins.shape[1])[:, None]
-    nodes = np.broadcast_to(np.arange(n_trees), (len(bins), n_trees))
+def _nodes_reached(bins: np.ndarray, root: int, levels: Sequence[Level]) -> np.ndarray:
+    flat, row_starts = bins.ravel(), np.arange(0, bins.size, bins.shape[1])
+    nodes = np.full(len(bins), root)
     for feature, cut, _ in levels:
-        nodes = 2 * nodes + (bins.take(row_starts + feature.take(nodes)) > cut.take(nodes))
+        nodes = 2 * nodes + (flat[row_starts + feature[nodes]] > cut[nodes])
     return nodes
 
 
@@ -94,7 +103,6 @@ def _matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _total(histograms: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    total = sum(histograms)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"histogram": [total.tobytes()]})
+def _as_row(cells: np.ndarray) -> pa.RecordBatch:
+    places = np.flatnonzero(cells != 0).astype(np.int32)
+    return pa.record_batch({"places": [places.tobytes()], "values": [cells[places].tobytes()]})

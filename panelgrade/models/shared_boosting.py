@@ -36,8 +36,8 @@ from panelgrade.sources.inputs import read_parquet
 # Tasks receive these steps with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(histograms)
 
-# The size of a histogram depends on the models alone, never on the number of rows.
-MAX_HISTOGRAM_BYTES = 32 << 20
+# The size of a histogram depends on the models alone, never on the rows. A cell takes 12 bytes.
+MAX_HISTOGRAM_CELLS = 3_000_000
 
 # Histograms are added up in stages, so that no task and no collect takes in more than this many.
 MERGE_FAN_IN = 8
@@ -45,15 +45,14 @@ MERGE_FAN_IN = 8
 # The margins are stored after this many iterations, which bounds what a lost executor costs.
 STORE_INTERVAL = 10
 
-_HISTOGRAM_SCHEMA = StructType().add("histogram", BinaryType())
-_BYTES_PER_NODE = 2 * 8 * len(FEATURES) * TREE_BINS
+_HISTOGRAM_SCHEMA = StructType().add("places", BinaryType()).add("values", BinaryType())
 
 
 def binned_rows(training: TrainingSet) -> DataFrame:
     """The label, fold_no and feature bins of every row. All folds share the edges of the bins."""
     values = vector_to_array("features")
     features = (values[at].alias(name) for at, name in enumerate(FEATURES))
-    rows = training.vectors.select(F.col("label").cast("int"), "fold_no", *features)
+    rows = training.pinned().vectors.select(F.col("label").cast("int"), "fold_no", *features)
     bins = [f"{name}_bin" for name in FEATURES]
     binner = QuantileDiscretizer(numBuckets=TREE_BINS, inputCols=list(FEATURES), outputCols=bins)
     binned = binner.fit(rows).transform(rows)
@@ -77,8 +76,8 @@ class SharedBoosting:
 
     def is_small_enough(self) -> bool:
         """Whether the histograms stay within their bound. They double with every level."""
-        n_nodes = math.prod(self.shape) * 2 ** max(self.max_depth - 2, 0)
-        return self.max_depth > 0 and n_nodes * _BYTES_PER_NODE <= MAX_HISTOGRAM_BYTES
+        n_cells = math.prod(self._histogram_shape(self.max_depth - 1))
+        return self.max_depth > 0 and n_cells <= MAX_HISTOGRAM_CELLS
 
     def stages(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield ``binned_rows`` with their margins after 0, 1, 2, ... iterations.
@@ -104,7 +103,7 @@ class SharedBoosting:
             steps = np.array(self.step_sizes)[:, None, None]
             # The first tree has weight 1 and fits the signs, which are half the first residuals.
             leaf_scores = means.reshape(*self.shape, -1) * (steps if n_iterations else 0.5)
-            unstored.append(Iteration(levels, leaf_scores))
+            unstored.append(Iteration(levels, leaf_scores.ravel()))
 
     def held_out_predictions(self, stage: DataFrame) -> DataFrame:
         """Per row and step_size: fold_no, label, and the prediction of the other folds' model."""
@@ -113,27 +112,31 @@ class SharedBoosting:
         prediction = best_index(F.slice("margins", first + 1, self.n_classes)).alias("prediction")
         return stage.select("*", steps).select("fold_no", "step_size", "label", prediction)
 
+    def _histogram_shape(self, depth: int) -> tuple[int, int, int, int]:
+        n_nodes = math.prod(self.shape) * 2 ** max(depth - 1, 0)
+        return 2, n_nodes, len(FEATURES), TREE_BINS
+
     def _grow(self, stage: DataFrame, n_tasks: int) -> tuple[list[Level], np.ndarray]:
         """The levels of each model's next tree, one pass each, and its leaves' mean residuals."""
-        folds, _, labels = np.indices(self.shape).reshape(len(self.shape), -1)
-        tally = partial(histograms.sum_residuals, labels=labels, folds=folds, n_bins=TREE_BINS)
+        models = [(fold_no, label) for fold_no, _, label in np.ndindex(self.shape)]
         levels, histogram = [], None
-        for _ in range(self.max_depth):
-            per_task = stage.mapInArrow(partial(tally, levels=levels), _HISTOGRAM_SCHEMA)
-            counted = _add_up(per_task, n_tasks)
+        for depth in range(self.max_depth):
+            shape = self._histogram_shape(depth)
+            tally = partial(histograms.sum_residuals, models=models, levels=levels, shape=shape)
+            total = _add_up(stage.mapInArrow(tally, _HISTOGRAM_SCHEMA), n_tasks, math.prod(shape))
+            counted = total.reshape(shape).cumsum(axis=-1)
             histogram = _with_siblings(counted, histogram, levels[-1]) if levels else counted
             level, means = _best_splits(histogram)
             levels.append(level)
         return levels, means
 
 
-def _add_up(per_task: DataFrame, n_tasks: int) -> np.ndarray:
-    """Counts and residual sums of all tasks, by node and feature, up to and including each bin."""
+def _add_up(per_task: DataFrame, n_tasks: int, n_cells: int) -> np.ndarray:
+    merge = partial(histograms.merge, n_cells=n_cells)
     while n_tasks > MERGE_FAN_IN:
         n_tasks = math.ceil(n_tasks / MERGE_FAN_IN)
-        per_task = per_task.repartition(n_tasks).mapInArrow(histograms.merge, _HISTOGRAM_SCHEMA)
-    total = sum(np.frombuffer(row.histogram) for row in per_task.collect())
-    return total.reshape(2, -1, len(FEATURES), TREE_BINS).cumsum(axis=-1)
+        per_task = per_task.repartition(n_tasks).mapInArrow(merge, _HISTOGRAM_SCHEMA)
+    return histograms.add_up(per_task.toArrow().to_batches(), n_cells)
 
 
 def _with_siblings(smaller: np.ndarray, parents: np.ndarray, level: Level) -> np.ndarray:
@@ -144,7 +147,10 @@ def _with_siblings(smaller: np.ndarray, parents: np.ndarray, level: Level) -> np
 
 
 def _best_splits(left: np.ndarray) -> tuple[Level, np.ndarray]:
-    """Each node's split with the least squared error, and the mean residuals of its children."""
+    """Each node's split with the least squared error, and the mean residuals of its children.
+
+    ``left`` is a histogram whose cells cover their own bin and all lower ones.
+    """
     nodes = np.arange(left.shape[1])
     right = left[..., -1:] - left
     (n_left, sum_left), (n_right, sum_right) = (

@@ -1,6 +1,7 @@
 """The three model families and their production settings. Spark ML does the fitting."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.ml.classification import (
@@ -43,7 +44,7 @@ class LogisticTrainer:
             params = {"max_iter": self.max_iter}
             return LogisticModel(classes, features, params, [0.0], [[0.0] * len(features)]), [0.0]
         estimator = LogisticRegression(family="multinomial", maxIter=self.max_iter)
-        fitted = estimator.fit(training.vectors)
+        fitted = estimator.fit(training.pinned().vectors)
         return spark_ml.from_logistic(fitted, classes, features), fitted.summary.objectiveHistory
 
 
@@ -68,7 +69,7 @@ class ForestTrainer:
         estimator = RandomForestClassifier(
             numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed
         )
-        return estimator.fit(training.vectors_for_forest(self.num_trees))
+        return estimator.fit(training.pinned(self.num_trees).vectors)
 
 
 @dataclass(frozen=True)
@@ -90,12 +91,8 @@ class BoostedTrainer:
 
     def fit(self, training: TrainingSet) -> BoostedModel:
         classes = training.index.classes
-        binary_models = map_concurrently(
-            training.spark,
-            lambda quality: self.fit_binary(training, quality),
-            classes,
-            self.parallelism,
-        )
+        fit_class = partial(self.fit_binary, training.pinned())
+        binary_models = map_concurrently(training.spark, fit_class, classes, self.parallelism)
         return spark_ml.from_boosted(binary_models, classes, list(FEATURES))
 
     def fit_binary(self, training: TrainingSet, quality: int) -> GBTClassificationModel:
@@ -104,4 +101,4 @@ class BoostedTrainer:
         estimator = GBTClassifier(
             maxDepth=self.max_depth, maxIter=self.max_iter, stepSize=self.step_size, seed=self.seed
         )
-        return estimator.fit(training.vectors.select(target.alias("label"), "features"))
+        return estimator.fit(training.pinned().vectors.select(target.alias("label"), "features"))

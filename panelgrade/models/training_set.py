@@ -1,4 +1,4 @@
-"""Samples laid out for iterative fits."""
+"""Samples prepared for fits."""
 
 import math
 from collections.abc import Sequence
@@ -33,39 +33,38 @@ def fit_partitions(n_rows: int, trees_per_pass: int = 1) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The usable rows of a sample table, indexed and assembled once for any number of fits.
+    """The usable rows of a sample table, under one class index for any number of fits.
 
     Attributes:
         samples: the key, the features, quality and fold_no.
-        vectors: the same rows as label, features, fold_no and place, in the shared folder.
+        vectors: the same rows as label, features, fold_no and row_hash.
         index: the class index of the whole set; every fold shares it.
+        n_partitions: the number of partitions that the vectors are ``pinned`` to, if they are.
     """
 
     samples: DataFrame
     vectors: DataFrame
     index: ClassIndex
+    n_partitions: int | None = None
 
     @classmethod
     def from_samples(cls, samples: DataFrame, key: Sequence[str] = SAMPLE_KEY) -> Self:
-        """Prepare the graded, complete samples.
-
-        Spark's trees draw random numbers per partition, so a seed alone does not pin a model. The
-        rows are therefore placed and ordered by their hash: the same rows give the same trees on
-        any cluster, in any input order and after any lost executor.
-        """
+        """Index and assemble the graded, complete samples."""
         usable = samples.where(is_usable()).select(
             *key, *FEATURES, "quality", fold_number(key).alias("fold_no")
         )
         index = ClassIndex.fit(usable)
         if not index.classes:
             raise InputError("there is no training row with a grade and all features")
-        placed = usable.withColumn("place", F.xxhash64(*usable.columns))
-        encoded = index.encode(_laid_out(placed, fit_partitions(sum(index.counts))))
         # Tells Spark ML the number of classes, which saves it a pass. It wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(index.classes), 2)}}
-        label = F.col("label_index").cast("double").alias("label", metadata=nominal)
-        vectors = assemble(encoded, "keep").select(label, "features", "fold_no", "place")
-        return cls(usable, materialize(vectors), index)
+        vectors = assemble(index.encode(usable), "keep").select(
+            F.col("label_index").cast("double").alias("label", metadata=nominal),
+            "features",
+            "fold_no",
+            F.xxhash64(*usable.columns).alias("row_hash"),
+        )
+        return cls(usable, vectors, index)
 
     @property
     def spark(self) -> SparkSession:
@@ -76,16 +75,23 @@ class TrainingSet:
         """The number of rows that the index was fitted on."""
         return sum(self.index.counts)
 
-    def vectors_for_forest(self, num_trees: int) -> DataFrame:
-        """``vectors`` in as many partitions as pay off when each pass grows many trees."""
-        n_partitions = fit_partitions(self.n_rows, num_trees)
-        if n_partitions == fit_partitions(self.n_rows):
-            return self.vectors
-        return _laid_out(self.vectors, n_partitions)
+    def pinned(self, trees_per_pass: int = 1) -> Self:
+        """The same set with its vectors placed and ordered by their hash, in the shared folder.
+
+        Spark ML sums and draws random numbers per partition, so a seed alone does not fix a model.
+        Once pinned, the same rows make the same, evenly filled partitions on any cluster, in any
+        input order and after any lost executor. Trainers pin a set themselves; do it beforehand to
+        let several fits share the result.
+        """
+        n_partitions = fit_partitions(self.n_rows, trees_per_pass)
+        if n_partitions == self.n_partitions:
+            return self
+        placed = self.vectors.repartition(n_partitions, "row_hash").sortWithinPartitions("row_hash")
+        return replace(self, vectors=materialize(placed), n_partitions=n_partitions)
 
     def fold_sizes(self) -> list[int]:
         """The number of rows in each fold. Fails if one is empty."""
-        sizes = dict(self.vectors.groupBy("fold_no").count().collect())
+        sizes = dict(self.samples.groupBy("fold_no").count().collect())
         if len(sizes) < NUM_FOLDS:
             raise InputError(f"{self.n_rows} training rows do not fill {NUM_FOLDS} folds")
         return [sizes[fold_no] for fold_no in range(NUM_FOLDS)]
@@ -99,8 +105,4 @@ class TrainingSet:
 
     def fingerprint(self) -> int:
         """A hash of all rows and their folds that does not depend on row order."""
-        return self.vectors.agg(F.bit_xor("place")).first()[0]
-
-
-def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, "place").sortWithinPartitions("place")
+        return self.vectors.agg(F.bit_xor("row_hash")).first()[0]

@@ -1,7 +1,7 @@
 """The step that runs inside tasks: sending a batch of samples down decision trees.
 
 As SQL, an ensemble is thousands of nested CASE branches, which take longer to plan and compile
-than to run. Here a whole Arrow batch moves down one level of a tree at a time.
+than to run. Here a tree takes a whole Arrow batch at once, as a features-by-samples matrix.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,6 +11,9 @@ import numpy as np
 
 LEAF = -1
 
+# Up to this size, it is faster to try every split on all samples than to follow each one's path.
+MAX_SWEPT_NODES = 255
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -27,15 +30,15 @@ class Tree:
     right: list[int]
     values: list[list[float]]
 
-    def depth(self) -> int:
-        """The number of splits on the longest path."""
-        level = {0}
-        for depth in range(len(self.feature)):
-            splits = [node for node in level if self.feature[node] != LEAF]
-            if not splits:
-                return depth
-            level = {child for node in splits for child in (self.left[node], self.right[node])}
-        raise ValueError("the nodes form a cycle")
+    def splits_by_level(self) -> list[list[int]]:
+        """The nodes that are no leaves, from the root down."""
+        levels, nodes = [], {0}
+        while splits := [node for node in nodes if self.feature[node] != LEAF]:
+            if len(levels) == len(self.feature):
+                raise ValueError("the nodes form a cycle")
+            levels.append(splits)
+            nodes = {child for node in splits for child in (self.left[node], self.right[node])}
+        return levels
 
 
 class TreeWalker:
@@ -45,41 +48,63 @@ class TreeWalker:
         is_leaf = np.array(tree.feature) == LEAF
         itself = np.arange(len(is_leaf))
         # A leaf leads to itself, so samples that arrive early just stay.
-        self.children = np.where(is_leaf, itself, [tree.left, tree.right]).T.ravel()
+        self.children = np.where(is_leaf, itself, [tree.left, tree.right]).T.copy()
         self.feature = np.where(is_leaf, 0, tree.feature)
         self.threshold = np.array(tree.threshold, dtype=np.float64)
-        self.depth = tree.depth()
+        self.levels = tree.splits_by_level()
         self.leaf_scores = leaf_scores
 
-    def scores(self, samples: np.ndarray) -> np.ndarray:
-        """The leaf score reached by each row of a samples-by-features matrix."""
-        row_starts = np.arange(0, samples.size, samples.shape[1])
-        nodes = np.zeros(len(samples), dtype=np.intp)
-        for _ in range(self.depth):
-            values = samples.take(row_starts + self.feature.take(nodes))
-            nodes = self.children.take(2 * nodes + (values > self.threshold.take(nodes)))
-        return self.leaf_scores.take(nodes, axis=0)
+    def scores(self, columns: np.ndarray) -> np.ndarray:
+        """The score of the leaf that each sample reaches."""
+        find_leaves = self._sweep if len(self.feature) <= MAX_SWEPT_NODES else self._descend
+        leaves = np.broadcast_to(find_leaves(columns), columns.shape[1])
+        return self.leaf_scores.take(leaves, axis=0)
+
+    def _sweep(self, columns: np.ndarray) -> np.ndarray:
+        """From the bottom up, find the leaf that each sample would reach from each node."""
+        reached = list(np.arange(len(self.feature), dtype=np.uint8))
+        children = self.children.tolist()
+        for splits in reversed(self.levels):
+            for node in splits:
+                left, right = (reached[child] for child in children[node])
+                goes_right = columns[self.feature[node]] > self.threshold[node]
+                # Like np.where, but without a branch per sample.
+                reached[node] = left ^ (left ^ right) * goes_right.view(np.uint8)
+        return reached[0]
+
+    def _descend(self, columns: np.ndarray) -> np.ndarray:
+        samples = np.arange(columns.shape[1])
+        nodes = np.zeros_like(samples)
+        for _ in self.levels:
+            values = columns.take(self.feature[nodes] * len(samples) + samples)
+            nodes = self.children.take(2 * nodes + (values > self.threshold[nodes]))
+        return nodes
+
+
+def forest_scores(walkers: Sequence[TreeWalker], columns: np.ndarray) -> np.ndarray:
+    """Samples by classes: the mean over trees whose leaves hold a share per class."""
+    return _total(walkers, columns) / len(walkers)
 
 
-def forest_scores(walkers: Sequence[TreeWalker], samples: np.ndarray) -> np.ndarray:
-    """Samples by classes: the mean over trees whose leaves hold a share per class."""
-    return sum(walker.scores(samples) for walker in walkers) / len(walkers)
+def boosted_scores(
+    walkers_by_class: Sequence[Sequence[TreeWalker]], columns: np.ndarray
+) -> np.ndarray:
+    """Samples by classes: the sum over each class's trees."""
+    return np.column_stack([_total(walkers, columns) for walkers in walkers_by_class])
 
 
 def staged_margins(
-    walkers_by_class: Sequence[Sequence[TreeWalker]], samples: np.ndarray
+    walkers_by_class: Sequence[Sequence[TreeWalker]], columns: np.ndarray
 ) -> Iterator[np.ndarray]:
     """Samples by classes: the margins after each boosting iteration in turn."""
-    margins = np.zeros((len(walkers_by_class), len(samples)))
+    margins = np.zeros((len(walkers_by_class), columns.shape[1]))
     for iteration in zip(*walkers_by_class, strict=True):
-        margins = margins + [walker.scores(samples) for walker in iteration]
+        margins = margins + [walker.scores(columns) for walker in iteration]
         yield margins.T
 
 
-def boosted_scores(
-    walkers_by_class: Sequence[Sequence[TreeWalker]], samples: np.ndarray
-) -> np.ndarray:
-    """Samples by classes: the sum over each class's trees."""
-    return np.column_stack(
-        [sum(walker.scores(samples) for walker in walkers) for walkers in walkers_by_class]
-    )
+def _total(walkers: Sequence[TreeWalker], columns: np.ndarray) -> np.ndarray:
+    total = walkers[0].scores(columns)
+    for walker in walkers[1:]:
+        total += walker.scores(columns)
+    return total

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from panelgrade.functions.samples import is_complete, is_finite
 from panelgrade.operators.labels import OnInvalid
 from panelgrade.schema import FEATURES
+from panelgrade.sources.inputs import small_frame
 
 # The number of bins into which Spark's tree models divide a feature.
 TREE_BINS = 32
 
-# The rank of an approximate quantile is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 4000
+# The rank of an approximate quantile is off by at most this share of the values.
+QUANTILE_ERROR = 0.00025
 
 
 def assemble(
@@ -44,6 +45,11 @@ def vector_elements(assembled: DataFrame, key: Sequence[str]) -> DataFrame:
     return assembled.select(*key, elements).select(*key, "feature_no", name, "feature_value")
 
 
+def _finite_only(samples: DataFrame) -> DataFrame:
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in FEATURES}
+    return samples.withColumns(finite)
+
+
 def _per_feature(
     samples: DataFrame, summarize: Callable[[Column], list[Column]], group: Sequence[str] = ()
 ) -> DataFrame:
@@ -51,13 +57,10 @@ def _per_feature(
 
     Unpivoting comes after the aggregation, so it touches a row per group instead of every sample.
     """
-    finite = samples.select(
-        *group, *(F.when(is_finite(F.col(name)), F.col(name)).alias(name) for name in FEATURES)
-    )
     summaries = [
         F.struct(F.lit(name).alias("feature_name"), *summarize(F.col(name))) for name in FEATURES
     ]
-    summarized = finite.groupBy(*group).agg(F.array(*summaries).alias("summaries"))
+    summarized = _finite_only(samples).groupBy(*group).agg(F.array(*summaries).alias("summaries"))
     return summarized.select(*group, F.inline("summaries"))
 
 
@@ -97,15 +100,19 @@ def mean_shifts(samples: DataFrame, group: Sequence[str], baseline: DataFrame) -
 
 
 def quantile_cuts(samples: DataFrame, bins: int = TREE_BINS) -> DataFrame:
-    """Approximate cut points that divide each feature's finite values into equal bins."""
+    """Approximate cut points that divide each feature's finite values into equal bins.
+
+    ``approxQuantile`` merges the tasks' sketches in stages. As an aggregate without a group, they
+    would all be sent to one task.
+    """
+    finite = _finite_only(samples)
     shares = [cut_no / bins for cut_no in range(1, bins)]
-    sketched = _per_feature(
-        samples,
-        lambda value: [
-            F.count(value).alias("n_values"),
-            F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("cuts"),
-        ],
-    )
-    return sketched.select("*", F.posexplode("cuts").alias("place", "cut_value")).select(
-        "feature_name", (F.col("place") + 1).alias("cut_no"), "n_values", "cut_value"
-    )
+    quantiles = finite.approxQuantile(FEATURES, shares, QUANTILE_ERROR)
+    counts = finite.agg(*map(F.count, FEATURES)).first()
+    rows = [
+        (name, cut_no, n_values, cut_value)
+        for name, n_values, cuts in zip(FEATURES, counts, quantiles, strict=True)
+        for cut_no, cut_value in enumerate(cuts, 1)
+    ]
+    schema = "feature_name string, cut_no int, n_values bigint, cut_value double"
+    return small_frame(samples.sparkSession, rows, schema)

@@ -2,14 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelgrade.functions.samples import SEED
+
+# Up to this many wanted keys are also given to the scan, which can then skip the other rows.
+MAX_PUSHED_KEYS = 100
+
 # Lookup rows are narrow (ids and short lists of numbers), so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# A key with this share of the rows is hot. At most 1 / share keys are reported as such.
-HOT_KEY_SHARE = 0.0002
+# The commonest keys in a sample count as hot. Any other has about 1 / N_HOT_KEYS of the rows or
+# fewer. The sample only picks the way that a row takes, so it cannot change the result.
+N_HOT_KEYS = 5000
+HOT_KEY_SAMPLE = 0.01
 
 
 def join_lookup(
@@ -22,15 +29,23 @@ def join_lookup(
     inner, left, left_semi or left_anti.
     """
     on = list(key)
-    if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    first_keys = [value for (value,) in lookup.select(on[0]).take(MAX_PUSHED_KEYS + 1)]
+    is_tiny = len(first_keys) <= MAX_PUSHED_KEYS
+    if is_tiny and how in ("inner", "left_semi"):
+        rows = rows.where(F.col(on[0]).isin(first_keys))
+    if is_tiny or lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
-    key_hash = F.xxhash64(*key)
-    (hot_hashes,) = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = _has_hot_key(rows, key)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, on, how))
 
 
+def _has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    key_hash = F.xxhash64(*key)
+    sizes = rows.sample(HOT_KEY_SAMPLE, SEED).groupBy(key_hash).count()
+    return key_hash.isin([found for found, _ in sizes.orderBy(F.desc("count")).take(N_HOT_KEYS)])
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` in all of its columns.
 

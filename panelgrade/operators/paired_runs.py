@@ -23,7 +23,8 @@ def compare_runs(scored_rows: DataFrame, runs: DataFrame) -> DataFrame:
             runs.select("holdout_id", "run_id"), "seat", F.lit(1), ["holdout_id"], ["run_id"]
         ).withColumn("word", word_of(F.col("seat")))
     )
-    tallies = _tally_pairs(_count_patterns(_sample_words(scored_rows, seats)))
+    has_several_words = not seats.where(F.col("word") > 0).isEmpty()
+    tallies = _tally_pairs(_count_patterns(_sample_words(scored_rows, seats), has_several_words))
     seated = seats.groupBy("holdout_id", "word").agg(
         F.sort_array(F.collect_list("run_id")).alias("run_ids")
     )
@@ -48,20 +49,21 @@ def _sample_words(scored_rows: DataFrame, seats: DataFrame) -> DataFrame:
     )
 
 
-def _count_patterns(words: DataFrame) -> DataFrame:
+def _count_patterns(words: DataFrame, has_several_words: bool) -> DataFrame:
     """Count the samples per pair of words: each word with itself and with every later one."""
     sample = ["holdout_id", "row_no"]
 
     def side(name: str) -> list[Column]:
         return [F.col(column).alias(f"{column}_{name}") for column in ("word", "scored", "hit")]
 
-    within = words.select(*sample, *side("a"), *side("b"))
-    across = (
-        words.select(*sample, *side("a"))
-        .join(words.where(F.col("word") > 0).select(*sample, *side("b")), sample)
-        .where(F.col("word_a") < F.col("word_b"))
-    )
-    patterns = within.unionByName(across).drop("row_no")
+    paired = words.select(*sample, *side("a"), *side("b"))
+    if has_several_words:
+        paired = paired.unionByName(
+            words.select(*sample, *side("a"))
+            .join(words.where(F.col("word") > 0).select(*sample, *side("b")), sample)
+            .where(F.col("word_a") < F.col("word_b"))
+        )
+    patterns = paired.drop("row_no")
     return patterns.groupBy(*patterns.columns).agg(F.count("*").alias("n_samples"))
 
 

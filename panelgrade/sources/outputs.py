@@ -22,7 +22,8 @@ from panelgrade.sources.inputs import read_parquet
 
 MANIFEST_FILE = "_table.json"
 
-# A keyed table is rewritten as one part once it has this many, which bounds the cost of reading.
+# A keyed table with this many parts is rewritten as one, in key order. That bounds the cost of
+# reading it, and lets lookups skip most of its files.
 MAX_PARTS = 64
 
 _COMMIT = "_commit"
@@ -137,7 +138,8 @@ class OutputTable:
             return
         parts = [*manifest.parts, part]
         if self.key and len(parts) >= MAX_PARTS:
-            parts = [self._write_part(self._current(self._scan(parts), parts), manifest)]
+            current = self._current(self._scan(parts), parts)
+            parts = [self._write_part(current.orderBy(*self.key), manifest)]
         manifest = replace(manifest, parts=parts, commits=manifest.commits + 1)
         if position is not None:
             manifest = replace(manifest, position=position)

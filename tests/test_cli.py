@@ -104,6 +104,8 @@ def test_watching_a_folder_loads_what_a_batch_load_does(spark, run, tmp_path):
     for seed, name in enumerate(["a.csv", "hill cellar/b 1.csv"]):
         write_delimited(tmp_path / "landing" / name, learnable_samples(5, seed))
         run("watch --input ~/landing --output ~/watched --role train")
+    (tmp_path / "landing/empty.csv").touch()
+    run("watch --input ~/landing --output ~/watched --role train")
     run("load --input ~/landing --output ~/loaded --role train")
     watched = rows_of(OutputTable.open(spark, f"{tmp_path}/watched/records").read())
     assert len(watched) == 10

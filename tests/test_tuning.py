@@ -78,7 +78,7 @@ def test_trees_too_deep_to_share_get_the_same_scores(training, tmp_path, monkeyp
     assert SharedBoosting(7, Grid().step_sizes, 6).is_small_enough()
     assert not SharedBoosting(12, Grid().step_sizes, 6).is_small_enough()
     shared = rows_of(GridSearch(f"{tmp_path}/shared", grid).fold_scores(training))
-    monkeypatch.setattr(shared_boosting, "MAX_HISTOGRAM_BYTES", 0)
+    monkeypatch.setattr(shared_boosting, "MAX_HISTOGRAM_CELLS", 0)
     separate = rows_of(GridSearch(f"{tmp_path}/separate", grid).fold_scores(training))
     assert len(shared) == 6
     assert [row[:-1] for row in shared] == [row[:-1] for row in separate]
