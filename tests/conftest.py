@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import odd_tables
+from tests import learnable_tables, odd_tables
 from tests.helpers import MODEL_TABLES, write_table
 
 
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.maxMetadataStringLength", "10000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -46,6 +48,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    for name, rows in learnable_tables.build().items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """Models, but nothing to score, to train on or to report about."""

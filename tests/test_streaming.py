@@ -122,6 +122,16 @@ def test_search_progress_resumes(session, site):
     assert_matches_sql(job.result(), streams_sql.SEARCH_PROGRESS, site.data_dir)
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(session, site):
+    write_table(site.data_dir, "search_trials", TABLES["search_trials"][:1] * 30_000)
+    job = SearchProgress(session, site.folder)
+    query = job.start(stream_table(session, site.data_dir, "search_trials"))
+    query.awaitTermination()
+    metrics = {step.operatorName: step.customMetrics for step in query.lastProgress.stateOperators}
+    assert metrics["dedupe"]["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.result().select("n_attempts")) == [(1,)]
+
+
 @pytest.mark.parametrize("job_class", [ScoreWithNewest, ScoreAsOfArrival])
 def test_a_running_stream_takes_up_a_newly_published_model(session, site, job_class):
     saved_at = odd_tables.START + timedelta(days=30)

@@ -64,6 +64,20 @@ def test_margins_do_not_depend_on_tasks_or_batches(spark, training, monkeypatch)
     assert np.allclose(spread, in_one_task, rtol=0, atol=1e-9)
 
 
+def test_margins_survive_the_loss_of_all_cached_blocks(spark, training, monkeypatch):
+    monkeypatch.setattr(shared_boosting, "STORE_INTERVAL", 2)
+    boosting, rows = SharedBoosting(1, (0.1,), 3), binned_rows(training)
+    undisturbed = margins_after(boosting, rows, 7)
+    block_manager = spark.sparkContext._jsc.sc().env().blockManager().master()
+    with closing(boosting.stages(rows)) as stages:
+        for stage in islice(stages, 8):
+            stage.count()
+            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+                block_manager.removeRdd(rdd_id, True)
+        recomputed = np.stack(stage.orderBy("bins").toPandas().margins)
+    assert np.allclose(recomputed.ravel(), undisturbed.ravel(), rtol=0, atol=1e-9)
+
+
 def test_rows_that_cannot_be_split_get_the_mean(spark):
     samples = [(*[1.0] * len(FEATURES), quality) for quality in [5, 5, 5, 6] * 10]
     training = TrainingSet.from_samples(sample_frame(spark, samples))
