@@ -95,6 +95,12 @@ def export_models(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def publish_model(spark: SparkSession, args: Namespace) -> None:
+    """Add a model folder to the catalog, from where running streams take it up."""
+    model_id = ModelCatalog(spark, args.data).publish(load_model(spark, args.model), args.model)
+    print(f"Published as model {model_id}")
+
+
 def merge_feed(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed's new days into the table of current predictions."""
     feed = read_table(spark, args.data, "incoming_samples")
@@ -157,6 +163,7 @@ def register(commands: Commands) -> None:
     commands.add(refit_winner, data=_DATA, output="the model folder")
     commands.add(retrain_logistic, data=_DATA, model="the folder of the served model")
     commands.add(export_models, data=_DATA, output="the parent of the model folders")
+    commands.add(publish_model, data=_DATA, model="the model folder")
     commands.add(merge_feed, data=_DATA, model="the model folder", output="the prediction table")
     commands.add(record_runs, data=_DATA, output="the metrics table")
 

@@ -1,6 +1,7 @@
 """Models from tables of weights and nodes, and such tables from models."""
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from operator import itemgetter
 from typing import Any
 
@@ -13,6 +14,9 @@ from panelgrade.sources.inputs import small_frame
 
 type Record = dict[str, Any]
 
+# The class index of trees that speak for all classes, as those of a forest do.
+ALL_CLASSES = -1
+
 
 def fetch_records(model_rows: DataFrame) -> list[Record]:
     """Collect rows that describe models, refusing more than could be sent on to the executors."""
@@ -43,6 +47,14 @@ def _tree(nodes: list[Record]) -> Tree:
     )
 
 
+def nodes_from_trees(trees: Sequence[Tree], class_index: int) -> Iterator[tuple]:
+    """Rows like tree_nodes', without the model_id."""
+    for tree_no, tree in enumerate(trees):
+        nodes = zip(tree.feature, tree.threshold, tree.left, tree.right, tree.values, strict=True)
+        for node_no, node in enumerate(nodes):
+            yield class_index, tree_no, node_no, tree.weight, *node
+
+
 def coefficient_table(spark: SparkSession, model: LogisticModel) -> DataFrame:
     """One row per quality and term, which is a feature's name or 'intercept'."""
     terms = [*model.features, "intercept"]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelgrade.errors import ModelError
 from panelgrade.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
-from panelgrade.models.node_tables import fetch_records, trees_from_nodes
+from panelgrade.models.node_tables import ALL_CLASSES, fetch_records, trees_from_nodes
 from panelgrade.models.tree_walk import LEAF, Tree
 from panelgrade.session import work_folder
 from panelgrade.sources.inputs import escape_glob
@@ -62,7 +62,7 @@ def from_forest(
     leaf_counts = F.when(node["leftChild"] == LEAF, F.slice(node["impurityStats"], 1, len(classes)))
     threshold = F.get(node["split"]["leftCategoriesOrThreshold"], 0)
     nodes = spark.read.parquet(f"{escape_glob(folder)}/data").select(
-        F.lit(-1).alias("class_index"),
+        F.lit(ALL_CLASSES).alias("class_index"),
         F.col("treeID").alias("tree_no"),
         node["id"].alias("node_no"),
         F.lit(1.0).alias("tree_weight"),

@@ -1,56 +1,66 @@
-"""The exact area under the ROC curve, for groups of any size."""
-
-from collections.abc import Sequence
+"""The exact area under the ROC curve, for runs of any size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgrade.functions.samples import is_finite
+from panelgrade.operators.joins import hot_key_filter
 from panelgrade.operators.ordering import SLICE, sum_before, with_slices
 
+_CURVE = ("run_id", "class_index")
+
 
-def area_under_roc(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group of rows with a score and is_positive: n_positive, n_negative and auc.
+def class_auc(scored_rows: DataFrame) -> DataFrame:
+    """Per logged run and class_index: n_positive, n_negative and auc.
 
     The auc is the share of positive-negative pairs in which the positive row scores higher, a tie
-    counting half; it is null without such pairs. No pair is ever formed. Rows are counted per
-    score, and a positive beats the negatives before it in its slice of the score order plus all
-    those of the earlier slices.
+    counting half; it is null without such pairs. An ordinary run goes to one task, in one shuffle.
+    A hot one takes several, because its scores are cut into slices.
     """
-    positives, negatives = F.col("positives"), F.col("negatives")
-    per_score = rows.groupBy(*group, "score").agg(
-        F.count_if("is_positive").alias("positives"),
-        F.count_if(~F.col("is_positive")).alias("negatives"),
+    labelled = scored_rows.where(F.col("label_index").isNotNull()).select(
+        "run_id", "row_no", "label_index", "class_scores"
     )
-    beaten_in_slice = sum_before(negatives, [*group, SLICE], ["score"]) + negatives / 2
+    is_hot = hot_key_filter(labelled, ["run_id"])
+    if is_hot is None:
+        return _area(_in_one_slice(labelled))
+    sliced = with_slices(_count_per_score(labelled.where(is_hot)), _CURVE, ["score"])
+    return _area(sliced).unionByName(_area(_in_one_slice(labelled.where(~is_hot))))
+
+
+def _in_one_slice(labelled: DataFrame) -> DataFrame:
+    return _count_per_score(labelled.repartition("run_id")).withColumn(SLICE, F.lit(0))
+
+
+def _count_per_score(labelled: DataFrame) -> DataFrame:
+    is_positive = F.col("label_index") == F.col("class_index")
+    positives, negatives = F.count_if(is_positive), F.count_if(~is_positive)
+    return (
+        labelled.distinct()
+        .select("*", F.posexplode("class_scores").alias("class_index", "score"))
+        .where(is_finite(F.col("score")))
+        .groupBy(*_CURVE, "score")
+        .agg(positives.alias("positives"), negatives.alias("negatives"))
+    )
+
+
+def _area(per_score: DataFrame) -> DataFrame:
+    """No pair is formed: a positive beats the negatives before it in its slice and earlier ones."""
+    positives, negatives = F.col("positives"), F.col("negatives")
+    beaten_in_slice = sum_before(negatives, [*_CURVE, SLICE], ["score"]) + negatives / 2
     per_slice = (
-        with_slices(per_score, group, ["score"])
-        .withColumn("wins", positives * beaten_in_slice)
-        .groupBy(*group, SLICE)
+        per_score.withColumn("wins", positives * beaten_in_slice)
+        .groupBy(*_CURVE, SLICE)
         .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
     )
     # Pairs are counted in doubles, because their number can exceed a bigint.
-    beaten_earlier = sum_before(negatives, group, [SLICE]).cast("double")
+    beaten_earlier = sum_before(negatives, _CURVE, [SLICE]).cast("double")
     n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         per_slice.withColumn("wins", F.col("wins") + positives * beaten_earlier)
-        .groupBy(*group)
+        .groupBy(*_CURVE)
         .agg(
             F.sum(positives).alias("n_positive"),
             F.sum(negatives).alias("n_negative"),
             F.try_divide(F.sum("wins"), n_pairs).alias("auc"),
         )
     )
-
-
-def class_auc(scored_rows: DataFrame) -> DataFrame:
-    """Per logged run and class_index: how well the class's score separates it from the rest."""
-    per_class = (
-        scored_rows.select("run_id", "row_no", "label_index", "class_scores")
-        .where(F.col("label_index").isNotNull())
-        .distinct()
-        .select("*", F.posexplode("class_scores").alias("class_index", "score"))
-        .where(is_finite(F.col("score")))
-        .withColumn("is_positive", F.col("label_index") == F.col("class_index"))
-    )
-    return area_under_roc(per_class, ["run_id", "class_index"])

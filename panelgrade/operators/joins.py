@@ -13,9 +13,9 @@ MAX_PUSHED_KEYS = 100
 # Lookup rows are narrow (ids and short lists of numbers), so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-# The commonest keys in a sample count as hot. Any other has about 1 / N_HOT_KEYS of the rows or
-# fewer. The sample only picks the way that a row takes, so it cannot change the result.
-N_HOT_KEYS = 5000
+# A key that is not hot has fewer than about MIN_HOT_ROWS rows, or than 1 / MAX_HOT_KEYS of all.
+MIN_HOT_ROWS = 100_000
+MAX_HOT_KEYS = 5000
 HOT_KEY_SAMPLE = 0.01
 
 
@@ -35,15 +35,23 @@ def join_lookup(
         rows = rows.where(F.col(on[0]).isin(first_keys))
     if is_tiny or lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
-    is_hot = _has_hot_key(rows, key)
+    is_hot = hot_key_filter(rows, key)
+    if is_hot is None:
+        return rows.join(lookup, on, how)
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, on, how))
 
 
-def _has_hot_key(rows: DataFrame, key: Sequence[str]) -> Column:
+def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A never-null test for the keys with too many of ``rows`` for one task; None without any.
+
+    They are found in a sample. That only picks the way a row takes, so it cannot change a result.
+    """
     key_hash = F.xxhash64(*key)
     sizes = rows.sample(HOT_KEY_SAMPLE, SEED).groupBy(key_hash).count()
-    return key_hash.isin([found for found, _ in sizes.orderBy(F.desc("count")).take(N_HOT_KEYS)])
+    hot = sizes.where(F.col("count") >= MIN_HOT_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    hashes = [found for found, _ in hot.take(MAX_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

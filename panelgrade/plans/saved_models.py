@@ -137,9 +137,11 @@ def model_swap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def f1_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's accuracy and F1 on each lab's samples, to find labs where it fails."""
-    samples = current_samples(read_table(spark, data_dir, "incoming_samples"))
+    feed = read_table(spark, data_dir, "incoming_samples")
     model = ModelCatalog(spark, data_dir).newest()
-    scores = evaluate(samples.withColumn("predicted_quality", model.prediction()), ["lab_id"])
+    # Scoring first lets one grade cross the shuffle in place of eleven features.
+    samples = current_samples(feed.withColumn("predicted_quality", model.prediction()))
+    scores = evaluate(samples, ["lab_id"])
     n_samples = F.col("n_rows").alias("n_samples")
     return scores.select("lab_id", n_samples, "n_scored", "n_graded", "accuracy", "f1")
 

@@ -8,7 +8,7 @@ from panelgrade.sources.inputs import read_table
 
 def search_grid_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of F1 over the folds, for every point of every search."""
-    return searches.point_scores(_fit_scores(spark, data_dir))
+    return searches.point_scores(_trials(spark, data_dir))
 
 
 def search_pick_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +18,13 @@ def search_pick_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_pending_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fits of the usual grid that each stopped search would have to run on a restart."""
-    return searches.pending_fits(read_table(spark, data_dir, "search_trials"), searches.Grid())
+    return searches.pending_fits(_trials(spark, data_dir), searches.Grid())
 
 
 def search_parameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each depth, iteration count and step has scored, to narrow the next grid."""
-    return searches.parameter_effects(_fit_scores(spark, data_dir))
+    return searches.parameter_effects(searches.fit_scores(_trials(spark, data_dir)))
 
 
-def _fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return searches.fit_scores(read_table(spark, data_dir, "search_trials"))
+def _trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_trials")

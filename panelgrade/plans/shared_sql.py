@@ -33,7 +33,7 @@ files AS (
 
 # Also defines lines, with is_blank and cells.
 LINES = rf"""{FILES},
-lines AS (
+lines AS MATERIALIZED (
     SELECT *, regexp_replace(line_text, '\r$', '') AS text, trim(text, ' ') = '' AS is_blank,
         [regexp_replace(trim(piece[2:], ' '), '^"(.*)"$', '\1', 's')
          FOR piece IN regexp_extract_all(sep || text, sep || '(?:"[^"]*"?|[^"' || sep || '])*')
@@ -47,7 +47,7 @@ _NUMBERS = ", ".join(
 
 # Also defines records, the well-formed ones with their typed values.
 RECORDS = f"""{LINES},
-numeric_lines AS (
+numeric_lines AS MATERIALIZED (
     SELECT file_id, line_no, file_role, sep, {_NUMBERS}
     FROM lines
     WHERE is_standard AND len(cells) = len(names)

@@ -3,17 +3,26 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelgrade.errors import ModelError
+from panelgrade.errors import ModelError, StorageError
 from panelgrade.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
-from panelgrade.models.node_tables import Record, fetch_records, trees_from_nodes
-from panelgrade.sources.inputs import read_table
+from panelgrade.models.node_tables import (
+    ALL_CLASSES,
+    Record,
+    fetch_records,
+    nodes_from_trees,
+    trees_from_nodes,
+)
+from panelgrade.schema import TABLE_SCHEMAS
+from panelgrade.sources.inputs import read_table, small_frame
+
+CATALOG_TABLES = ("saved_models", "linear_weights", "tree_nodes")
 
 
 @dataclass(frozen=True)
@@ -71,9 +80,33 @@ class ModelCatalog:
                     parts[record["model_id"]].append(record)
         return {entry.model_id: _model(entry, parts[entry.model_id]) for entry in entries}
 
+    def publish(self, model: Classifier, model_dir: str) -> int:
+        """Add a model as saved just now, and return its id. Missing tables are created.
+
+        The entry is written after the weights, so readers see the model whole or not at all.
+        Weights that a stop left without an entry keep their id to themselves.
+        """
+        for name in CATALOG_TABLES:
+            self._write(name, [], "ignore")
+            if any(uri.endswith(f"/{name}.parquet") for uri in self._table(name).inputFiles()):
+                raise StorageError(f"{name} in {self._data_dir} must be a folder to be added to")
+        used = (self._table(name).agg(F.max("model_id")).first()[0] for name in CATALOG_TABLES)
+        model_id = max(highest or 0 for highest in used) + 1
+        table, parts = _parts(model)
+        self._write(table, [(model_id, *part) for part in parts], "append")
+        saved_at = datetime.now(UTC).replace(tzinfo=None)
+        described = (model.classes, model.features, model.params)
+        entry = (model_id, model_dir, model.kind, saved_at, *described)
+        self._write("saved_models", [entry], "append")
+        return model_id
+
     def _table(self, name: str) -> DataFrame:
         return read_table(self._spark, self._data_dir, name)
 
+    def _write(self, name: str, rows: list[tuple], mode: str) -> None:
+        frame = small_frame(self._spark, rows, TABLE_SCHEMAS[name])
+        frame.write.mode(mode).parquet(f"{self._data_dir}/{name}.parquet")
+
 
 def _entry(record: Record) -> CatalogEntry:
     return CatalogEntry(
@@ -100,3 +133,13 @@ def _model(entry: CatalogEntry, parts: list[Record]) -> Classifier:
         case BoostedModel.kind:
             return BoostedModel(*described, trees_from_nodes(parts))
     raise ModelError(f"model {entry.model_id} is of the unknown kind {entry.kind!r}")
+
+
+def _parts(model: Classifier) -> tuple[str, list[tuple]]:
+    """The table that holds this kind of model, and the model's rows in it without the id."""
+    if isinstance(model, LogisticModel):
+        weights = zip(model.intercepts, model.coefficients, strict=True)
+        return "linear_weights", [(index, *of_class) for index, of_class in enumerate(weights)]
+    is_forest = isinstance(model, ForestModel)
+    groups = [(ALL_CLASSES, model.trees)] if is_forest else enumerate(model.trees_by_class)
+    return "tree_nodes", [row for index, trees in groups for row in nodes_from_trees(trees, index)]

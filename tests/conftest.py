@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from panelgrade.sources.model_catalog import CATALOG_TABLES
 from tests import learnable_tables, odd_tables
-from tests.helpers import MODEL_TABLES, write_table
+from tests.helpers import write_table
 
 
 @pytest.fixture(scope="session")
@@ -61,5 +62,5 @@ def empty_dir(tmp_path_factory):
     """Models, but nothing to score, to train on or to report about."""
     folder = tmp_path_factory.mktemp("empty")
     for name, rows in odd_tables.build().items():
-        write_table(folder, name, rows if name in MODEL_TABLES else [])
+        write_table(folder, name, rows if name in CATALOG_TABLES else [])
     return str(folder)

@@ -90,8 +90,6 @@ ARROW_SCHEMAS = {
     "orders": dict(o_orderkey="int64", o_orderpriority="string"),
 }
 
-MODEL_TABLES = ("saved_models", "linear_weights", "tree_nodes")
-
 HEADERS = [*FEATURE_HEADERS.values(), "quality"]
 
 

@@ -124,6 +124,13 @@ def test_retraining_says_what_it_did(spark, run, tiny_dir, tmp_path):
     assert run(f"retrain-logistic --data {tiny_dir} --model ~/model").startswith("Replaced")
 
 
+def test_a_published_model_can_be_exported_again(spark, run, tmp_path):
+    save_model(spark, constant_model(5), f"{tmp_path}/model")
+    assert run("publish-model --data ~/catalog --model ~/model") == "Published as model 1\n"
+    (folder,) = run("export-models --data ~/catalog --output ~/models").split()
+    assert load_model(spark, folder) == constant_model(5)
+
+
 def test_a_named_query_is_shown_or_written(spark, run, tiny_dir, tmp_path):
     assert "label_index" in run(f"query label_index_fit --data {tiny_dir}")
     run(f"query label_index_fit --data {tiny_dir} --output ~/index")

@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
-from panelgrade.errors import InputError, ModelError
+from panelgrade.errors import InputError, ModelError, StorageError
 from panelgrade.jobs.import_model import TrainingEvidence, import_bare_model
 from panelgrade.models import node_tables
 from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
@@ -30,6 +30,7 @@ from tests.helpers import (
     rows_of,
     sample_frame,
     write_delimited,
+    write_table,
 )
 
 SMALL_TRAINERS = [LogisticTrainer(), ForestTrainer(num_trees=5), BoostedTrainer(2, 2)]
@@ -106,6 +107,21 @@ def test_saving_leaves_nothing_of_the_replaced_model(spark, odd_dir, tmp_path):
         assert [path.name for path in tmp_path.iterdir()] == [MODEL_FILE]
 
 
+def test_published_models_come_back_unchanged(spark, odd_dir, tmp_path):
+    # Made-up weights of a publication that stopped before its entry was written.
+    write_table(tmp_path, "linear_weights", [(1, 0, 0.0, [])], part="orphan")
+    source, catalog = ModelCatalog(spark, odd_dir), ModelCatalog(spark, str(tmp_path))
+    for model_id, kind in enumerate(["logistic", "forest", "boosted"], 2):
+        model = replace(source.newest(kind), params={"max_iter": 3})
+        assert catalog.publish(model, f"models/{kind}") == model_id
+        assert catalog.newest() == model
+
+
+def test_a_catalog_of_single_files_cannot_be_added_to(spark, odd_dir):
+    with pytest.raises(StorageError, match="must be a folder"):
+        ModelCatalog(spark, odd_dir).publish(constant_model(5), "models/constant")
+
+
 def test_a_half_written_model_is_refused(spark, tmp_path):
     with pytest.raises(ModelError, match="no whole model"):
         load_model(spark, str(tmp_path))

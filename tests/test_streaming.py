@@ -12,13 +12,13 @@ from panelgrade.plans.shared_sql import COMPLETE
 from panelgrade.schema import FEATURES
 from panelgrade.session import DEFAULT_SETTINGS
 from panelgrade.sources.inputs import stream_table
-from panelgrade.sources.model_catalog import ModelCatalog
+from panelgrade.sources.model_catalog import CATALOG_TABLES, ModelCatalog
 from panelgrade.streaming.feed_monitors import DailyF1, LiveClassIndex
 from panelgrade.streaming.ingest import Ingest, landed_lines
 from panelgrade.streaming.log_monitors import RunF1, SearchProgress
 from panelgrade.streaming.scoring import ScoreAsOfArrival, ScoreWithNewest
 from tests import odd_tables
-from tests.helpers import MODEL_TABLES, assert_matches_sql, rows_of, stop_at_commit, write_table
+from tests.helpers import assert_matches_sql, rows_of, stop_at_commit, write_table
 
 TABLES = odd_tables.build()
 
@@ -60,7 +60,7 @@ def session(spark):
 @pytest.fixture
 def site(session, tmp_path):
     data_dir = f"{tmp_path}/data"
-    for name in (*MODEL_TABLES, "csv_files"):
+    for name in (*CATALOG_TABLES, "csv_files"):
         write_table(data_dir, name, TABLES[name], part="first")
     return Site(data_dir, f"{tmp_path}/job", ModelCatalog(session, data_dir))
 
