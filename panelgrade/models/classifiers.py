@@ -97,6 +97,8 @@ class LogisticModel(Classifier):
             and all(len(weights) == len(self.features) for weights in self.coefficients),
             "its weights do not match its classes and features",
         )
+        is_finite = np.isfinite(self.intercepts).all() and np.isfinite(self.coefficients).all()
+        self._require(is_finite, "a weight is NaN or infinite")
 
     @classmethod
     def from_fields(cls, fields: dict[str, Any]) -> Self:

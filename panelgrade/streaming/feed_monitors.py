@@ -25,7 +25,10 @@ _CELL_FIELDS = "measured_day date, quality int, predicted_quality int"
 
 
 class DailyF1(StreamJob):
-    """Keeps a model's weighted F1 per measuring day in ``metrics``."""
+    """Keeps a model's weighted F1 per measuring day in ``metrics``.
+
+    A sample is scored once, when it arrives, so give each model a folder of its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier):
         super().__init__(spark, folder)

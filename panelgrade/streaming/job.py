@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, and how they keep counts."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelgrade.errors import StorageError
 from panelgrade.operators.revisions import current_samples
 from panelgrade.schema import SAMPLE_KEY
 from panelgrade.session import cached
 from panelgrade.sources.outputs import OutputTable
 
+# A small batch is written by fewer tasks than hold the stream's state, so it leaves few files.
+MIN_ROWS_PER_WRITER = 25_000
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables live together in ``folder``.
@@ -30,6 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[OutputTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with Spark's state store."""
@@ -65,13 +71,18 @@ class StreamJob(ABC):
         return self.result()
 
     def _table(self, name: str, schema: str, **options: Any) -> OutputTable:
-        return OutputTable(self.spark, f"{self.folder}/{name}", schema, **options)
+        table = OutputTable(self.spark, f"{self.folder}/{name}", schema, **options)
+        self._tables.append(table)
+        return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if any((table.position or 0) > batch_id for table in self._tables):
+            # The tables would take the batch for a replay, and silently skip it.
+            raise StorageError(f"the checkpoint in {self.folder} is older than its tables")
         # Counting also commits the state of every partition, even if all tables skip a replay.
         with cached(self.read_batch(batch)) as rows:
-            if rows.count():
-                self.write_batch(rows, batch_id)
+            if n_rows := rows.count():
+                self.write_batch(rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_WRITER)), batch_id)
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

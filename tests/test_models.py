@@ -133,6 +133,15 @@ def test_a_half_written_model_is_refused(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "defect, message",
+    [({"classes": [5, 6]}, "do not match"), ({"intercepts": [float("nan")]}, "NaN or infinite")],
+)
+def test_unusable_weights_are_refused(defect, message):
+    with pytest.raises(ModelError, match=message):
+        replace(constant_model(5), **defect)
+
+
 def test_models_too_large_to_send_to_executors_are_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(node_tables, "MAX_NODES", 20)
     with pytest.raises(ModelError, match="more than 20 rows"):

@@ -122,6 +122,14 @@ def test_search_progress_resumes(session, site):
     assert_matches_sql(job.result(), streams_sql.SEARCH_PROGRESS, site.data_dir)
 
 
+def test_a_checkpoint_that_is_older_than_its_tables_is_refused(session, site):
+    write_table(site.data_dir, "search_trials", TABLES["search_trials"])
+    job = SearchProgress(session, site.folder)
+    job.progress.upsert(job.progress.read(), position=5)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        job.catch_up(stream_table(session, site.data_dir, "search_trials"))
+
+
 def test_a_flood_of_copies_does_not_reach_the_state_store(session, site):
     write_table(site.data_dir, "search_trials", TABLES["search_trials"][:1] * 30_000)
     job = SearchProgress(session, site.folder)
