@@ -52,7 +52,8 @@ def binned_rows(training: TrainingSet) -> DataFrame:
     """The label, fold_no and feature bins of every row. All folds share the edges of the bins."""
     values = vector_to_array("features")
     features = (values[at].alias(name) for at, name in enumerate(FEATURES))
-    rows = training.pinned().vectors.select(F.col("label").cast("int"), "fold_no", *features)
+    vectors = training.pinned(NUM_FOLDS * len(training.index.classes)).vectors
+    rows = vectors.select(F.col("label").cast("int"), "fold_no", *features)
     bins = [f"{name}_bin" for name in FEATURES]
     binner = QuantileDiscretizer(numBuckets=TREE_BINS, inputCols=list(FEATURES), outputCols=bins)
     binned = binner.fit(rows).transform(rows)
