@@ -1,6 +1,6 @@
 """Joins of a large table, in which one key may be very common, with a table of unique keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,12 @@ def join_lookup(
     inner, left, left_semi or left_anti.
     """
     on = list(key)
-    first_keys = [value for (value,) in lookup.select(on[0]).take(MAX_PUSHED_KEYS + 1)]
-    is_tiny = len(first_keys) <= MAX_PUSHED_KEYS
+    leading = on[0]
+    found = lookup.select(F.col(leading).cast("string")).take(MAX_PUSHED_KEYS + 1)
+    is_tiny = len(found) <= MAX_PUSHED_KEYS
     if is_tiny and how in ("inner", "left_semi"):
-        rows = rows.where(F.col(on[0]).isin(first_keys))
+        wanted = _literals(lookup, leading, (text for (text,) in found))
+        rows = rows.where(F.col(leading).isin(wanted))
     if is_tiny or lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
     is_hot = hot_key_filter(rows, key)
@@ -61,6 +63,11 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     data when the keys are recent.
     """
     leading = keys.columns[0]
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    in_range = rows.where(F.col(leading).between(lowest, highest))
+    ends = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+    in_range = rows.where(F.col(leading).between(*_literals(keys, leading, ends)))
     return join_lookup(in_range, keys.distinct(), keys.columns, "left_semi")
+
+
+def _literals(table: DataFrame, column: str, texts: Iterable[str | None]) -> list[Column]:
+    """Values of a column from their text. As Python objects, dates like 0001-01-01 would fail."""
+    return [F.lit(text).cast(table.schema[column].dataType) for text in texts]

@@ -111,7 +111,12 @@ def _feed(rng):
     # The only sample of its day and grade, until a correction withdraws it.
     feed.append((500, 1, 3, START - timedelta(days=9), START, *[1.0] * len(FEATURES), 77))
     shuffled = rng.sample(feed, len(feed))
-    return [*shuffled, (500, 2, 3, None, START + timedelta(days=4), *[NAN] * len(FEATURES), None)]
+    withdrawal = (500, 2, 3, None, START + timedelta(days=4), *[NAN] * len(FEATURES), None)
+    placeholder_dates = [
+        (sample_id, 1, 3, measured, START, *[1.0] * len(FEATURES), 5)
+        for sample_id, measured in enumerate([datetime.min, datetime.max], 501)
+    ]
+    return [*shuffled, withdrawal, *placeholder_dates]
 
 
 def _models(rng):
