@@ -30,6 +30,8 @@ from panelgrade.plans import (
 from panelgrade.sources.inputs import read_table, stream_table
 from panelgrade.sources.model_catalog import ModelCatalog
 from panelgrade.sources.model_store import load_model, save_models
+from panelgrade.sources.outputs import OutputTable
+from panelgrade.sources.per_file import PerFileOutput
 from panelgrade.streaming.feed_monitors import DailyF1, LiveClassIndex
 from panelgrade.streaming.ingest import Ingest, landed_lines
 from panelgrade.streaming.job import StreamJob
@@ -37,6 +39,11 @@ from panelgrade.streaming.log_monitors import RunF1, SearchProgress
 from panelgrade.streaming.scoring import ScoreAsOfArrival, ScoreWithNewest
 
 _DATA = "the folder of input tables"
+_PER_FILE_PARTS = {
+    "rows": PerFileOutput.rows,
+    "quarantine": PerFileOutput.quarantine,
+    "files": PerFileOutput.files,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -51,11 +58,16 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write them all as Parquet."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+    _hand_over(named_queries()[args.name](spark, args.data), args)
+
+
+def read(spark: SparkSession, args: Namespace) -> None:
+    """Show the first committed rows of a job's output, or write them all as plain Parquet."""
+    if args.part:
+        rows = _PER_FILE_PARTS[args.part](PerFileOutput.open(spark, args.folder))
     else:
-        result.show()
+        rows = OutputTable.open(spark, args.folder).read()
+    _hand_over(rows, args)
 
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +157,13 @@ def stream_searches(spark: SparkSession, args: Namespace) -> None:
     _follow(SearchProgress(spark, args.output), "search_trials", args)
 
 
+def _hand_over(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show()
+
+
 def _follow(job: StreamJob, table: str, args: Namespace) -> None:
     job.start(stream_table(job.spark, args.data, table), args.interval).awaitTermination()
 
@@ -154,7 +173,11 @@ def register(commands: Commands) -> None:
     querying = commands.add(query, data=_DATA)
     names = sorted(named_queries())
     querying.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
-    querying.add_argument("--output", metavar="PATH", help="a new folder for the result")
+    reading = commands.add(read)
+    reading.add_argument("folder", help="a table, or the output folder of predict or load")
+    reading.add_argument("--part", choices=_PER_FILE_PARTS, help="needed for predict and load")
+    for parser in (querying, reading):
+        parser.add_argument("--output", metavar="PATH", help="a new folder for the result")
 
     preparing = commands.add(prepare, data=_DATA, output="the folder of the prepared sets")
     preparing.add_argument("--strict", action="store_true", help="stop at any unusable sample")

@@ -16,8 +16,9 @@ from panelgrade.schema import TABLE_SCHEMAS
 
 NO_FILE_AGE_LIMIT = "36500d"
 
-# A scan with this many times fewer partitions than the cluster has cores is worth a shuffle.
+# Cutting a partition into fewer pieces is not worth a shuffle, and more would make tiny files.
 MIN_SPREAD = 4
+MAX_SPREAD = 32
 
 
 def escape_glob(path: str) -> str:
@@ -55,10 +56,12 @@ def stream_table(
 
 
 def spread_out(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if it would leave most of them idle."""
+    """Deal the rows of a scan out to more cores if it would leave most of them idle."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 0 < scan.rdd.getNumPartitions() <= n_cores // MIN_SPREAD
-    return scan.repartition(n_cores) if is_narrow else scan
+    n_partitions = scan.rdd.getNumPartitions()
+    if not 0 < n_partitions * MIN_SPREAD <= n_cores:
+        return scan
+    return scan.repartition(min(n_partitions * MAX_SPREAD, n_cores))
 
 
 def small_frame(

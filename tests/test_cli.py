@@ -95,7 +95,8 @@ def test_ungraded_files_are_scored_but_have_no_f1(spark, run, tiny_dir, tmp_path
     boosted = next(folder for folder in folders if load_model(spark, folder).kind == "boosted")
     assert run(f"evaluate ~/new.csv {boosted}") == "Test F1 is undefined: no graded rows\n"
     run(f"predict --input ~/new.csv --model {boosted} --output ~/out")
-    rows = PerFileOutput.open(spark, f"{tmp_path}/out").rows()
+    run("read ~/out --part rows --output ~/plain")
+    rows = spark.read.parquet(f"{tmp_path}/plain")
     scored = rows.where("predicted_quality IS NOT NULL").select("line_no", "quality", "probability")
     assert rows_of(scored) == [(line_no, None, None) for line_no in range(2, 6)]
 
@@ -109,6 +110,7 @@ def test_watching_a_folder_loads_what_a_batch_load_does(spark, run, tmp_path):
     run("load --input ~/landing --output ~/loaded --role train")
     watched = rows_of(OutputTable.open(spark, f"{tmp_path}/watched/records").read())
     assert len(watched) == 10
+    assert "n_graded" in run("read ~/watched/counts")
     assert watched == rows_of(PerFileOutput.open(spark, f"{tmp_path}/loaded").rows())
 
 
@@ -119,6 +121,11 @@ def test_models_are_compared_on_prepared_sets(run, tiny_dir):
     assert {kind for _, kind in ranking} == {"logistic", "forest", "boosted"}
 
 
+def test_refitting_reports_the_winning_point(run, learnable_dir):
+    printed = run(f"refit-winner --data {learnable_dir} --output ~/model")
+    assert printed.endswith("with {'max_depth': 5, 'max_iter': 20, 'step_size': 0.2}\n")
+
+
 def test_retraining_says_what_it_did(spark, run, tiny_dir, tmp_path):
     save_model(spark, constant_model(5), f"{tmp_path}/model")
     assert run(f"retrain-logistic --data {tiny_dir} --model ~/model").startswith("Replaced")
