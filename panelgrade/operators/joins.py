@@ -4,11 +4,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from panelgrade.functions.samples import SEED
 
 # Up to this many wanted keys are also given to the scan, which can then skip the other rows.
 MAX_PUSHED_KEYS = 100
+PUSHED_TYPES = (IntegralType, StringType, DateType)
 
 # Lookup rows are narrow (ids and short lists of numbers), so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -30,12 +32,12 @@ def join_lookup(
     """
     on = list(key)
     leading = on[0]
-    found = lookup.select(F.col(leading).cast("string")).take(MAX_PUSHED_KEYS + 1)
-    is_tiny = len(found) <= MAX_PUSHED_KEYS
-    if is_tiny and how in ("inner", "left_semi"):
-        wanted = _literals(lookup, leading, (text for (text,) in found))
-        rows = rows.where(F.col(leading).isin(wanted))
-    if is_tiny or lookup.count() <= MAX_BROADCAST_ROWS:
+    if how in ("inner", "left_semi") and isinstance(lookup.schema[leading].dataType, PUSHED_TYPES):
+        found = lookup.select(F.col(leading).cast("string")).take(MAX_PUSHED_KEYS + 1)
+        if len(found) <= MAX_PUSHED_KEYS:
+            wanted = _literals(lookup, leading, (text for (text,) in found))
+            return rows.where(F.col(leading).isin(wanted)).join(F.broadcast(lookup), on, how)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), on, how)
     is_hot = hot_key_filter(rows, key)
     if is_hot is None:
