@@ -36,8 +36,7 @@ def exact_duplicates(
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = ledger(docs, id_column, F.unhex(F.sha2(text, 256)).alias("digest"))
-    rank = F.struct(F.col(ROW_KEY)["id"].alias("id"), F.col(ROW_KEY)["hash"].alias("hash"), "row_no")
-    rows = rows.withColumn("rank", rank)
+    rows = rows.withColumn("rank", F.struct(f"{ROW_KEY}.id", f"{ROW_KEY}.hash", "row_no"))
 
     winners = F.broadcast(heavy_winners(rows, max_heavy))
     heavy = rows.join(winners, "digest")

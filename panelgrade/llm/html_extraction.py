@@ -6,7 +6,7 @@ The best element is kept, together with those of its siblings that read like mor
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -53,6 +53,7 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 DIVISORS = (1, 2, 6, 9, 12)
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+MAX_BYLINE_CHARS = 60
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -81,6 +82,7 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
     has_title: bool = False
+    first_block: "Block | None" = None
     all_prose: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -188,13 +190,34 @@ class Page:
         self._run.clear()
 
 
+def _threads(page: Page) -> Iterator[Element]:
+    """Comments that nothing names so: apart from the title, posts that each open with a byline."""
+    posts = defaultdict(list)
+    for element in page.elements[1:]:
+        if element.tag in ("article", "div", "li") and (opening := element.first_block):
+            is_caption = opening.element.tag not in HEADINGS and opening.text[-1] not in ".!?"
+            if is_caption and len(opening.text) < min(MAX_BYLINE_CHARS, element.all_prose / 2):
+                posts[element.parent].append(element.all_prose)
+    for parent, sizes in posts.items():
+        is_apart = page.elements[0].has_title and not parent.has_title
+        is_article = parent.article or parent.is_content
+        if is_apart and not is_article and len(sizes) > 1 and sum(sizes) > 0.8 * parent.all_prose:
+            yield parent
+
+
 def _mark_furniture(page: Page) -> None:
     """Hand the mark down, except from a wrapper that holds the title and most of the prose."""
     for block in page.blocks:
-        block.element.all_prose += len(block.text) - block.n_link_chars
+        element = block.element
+        element.all_prose += len(block.text) - block.n_link_chars
+        while element and not element.first_block:
+            element.first_block = block
+            element = element.parent
     for element in reversed(page.elements[1:]):
         element.parent.all_prose += element.all_prose
         element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
+    for thread in _threads(page):
+        thread.is_furniture = True
     for element in page.elements[1:]:
         is_wrapper = element.has_title and 2 * element.all_prose > page.elements[0].all_prose
         if is_wrapper and element.tag not in FURNITURE - {"form"}:

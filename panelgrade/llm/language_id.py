@@ -138,7 +138,7 @@ class LanguageModel:
             names[has_letter] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
             fewest[has_letter] = bits.min(axis=1)
             scores[has_letter] = 1 / np.exp2(fewest[has_letter, None] - bits).sum(axis=1)
-        fields = [pa.array(names, pa.string()), pa.array(scores), pa.array(fewest, mask=scores == 0)]
+        fields = [pa.array(names, pa.string()), scores, pa.array(fewest, mask=scores == 0)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits"])
 
 
@@ -179,8 +179,8 @@ def fit_language_model(
     )
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
-        trees[language] = ContextTree.from_counts(order, own["gram"].to_numpy(), own["n"].to_numpy())
+        _, grams, totals = kept.filter(pc.equal(kept["lang"], language)).columns
+        trees[language] = ContextTree.from_counts(order, grams.to_numpy(), totals.to_numpy())
     return LanguageModel(order, trees)
 
 
@@ -223,7 +223,7 @@ def _with_suffixes(held: dict[str, GramCounts], order: int) -> Iterator[pa.Recor
     for language, (longest, counts) in held.items():
         by_length = []
         for n_bytes in range(1, order + 2):
-            is_long_enough = longest >> 8 * n_bytes > 0
-            by_length.append((_last_bytes(longest[is_long_enough], n_bytes), counts[is_long_enough]))
+            has_enough = longest >> 8 * n_bytes > 0
+            by_length.append((_last_bytes(longest[has_enough], n_bytes), counts[has_enough]))
         grams, totals = _add_counts(by_length)
         yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams, "n": totals})

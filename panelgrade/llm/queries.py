@@ -6,13 +6,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelgrade.llm.decontamination import contamination
 from panelgrade.llm.exact_dedup import exact_duplicates
 from panelgrade.llm.html_extraction import with_main_text
 from panelgrade.llm.language_id import fit_language_model, with_language
+from panelgrade.llm.line_dedup import remove_repeated_chunks
+from panelgrade.llm.mixing import Recipe, plan_mix
+from panelgrade.llm.near_dedup import Similarity, near_duplicates
 from panelgrade.llm.quality import QualityTrainer, with_quality
+from panelgrade.llm.sharding import assign_shards, same_text
 from panelgrade.llm.token_counts import compile_tokenizer, with_token_counts
 from panelgrade.sources.inputs import read_table
 
+NEAR_COPY = Similarity(shingle_words=3, percent=85)
+RECIPE = Recipe(weights=(5, 2, 1), budget=1.0, max_copies=3)
+N_SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
@@ -30,6 +39,22 @@ def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for every document, the first one that a chain of near copies leads to."""
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return near_duplicates(_documents(spark, data_dir), NEAR_COPY).select(
+        "doc_id", "n_shingles", "component_id", is_first.alias("kept")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words the training mix takes of every document, repeats included."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan_mix(_documents(spark, data_dir, "source"), RECIPE).select(
+        "doc_id", "size", "source_size", "target", taken, "copies"
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a quarter of them held out of the fit."""
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", _is_in_fold(2, 4))
@@ -37,6 +62,27 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a shard and a slot, with even row counts and equal texts together."""
+    facts = [
+        (_n_bytes() + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    ]
+    return assign_shards(_documents(spark, data_dir), N_SHARDS, same_text(), carried=facts).select(
+        "doc_id",
+        "carried.*",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, which one and where."""
+    return contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = with_main_text(read_table(spark, data_dir, "pages"))
@@ -65,6 +111,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the runs of lines that occurred before."""
+    return remove_repeated_chunks(_documents(spark, data_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for every document, the last one with the very same text."""
     return exact_duplicates(_documents(spark, data_dir)).select(

@@ -1,7 +1,7 @@
 """What tasks share when they work on Arrow batches of texts: slices, words and their hashes."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any, NamedTuple, Self
 
@@ -53,6 +53,18 @@ def runs_of(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
     return pairwise([0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)])
 
 
+def blocks_of(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches into blocks that exceed ``n_rows`` by less than one batch."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class _ByValue:
     """Unpickles as the value that it wraps, together with the code of that value's classes."""
 
@@ -96,6 +108,10 @@ class Lists(NamedTuple):
     def from_arrow(cls, lists: pa.ListArray) -> Self:
         return cls(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
 
+    def to_arrow(self) -> pa.ListArray:
+        """Lists of 64-bit values, as Spark's signed longs."""
+        return pa.ListArray.from_arrays(self.offsets, self.values.view(np.int64))
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -226,7 +226,7 @@ class Merger:
 
 @dataclass(frozen=True)
 class TokenCounter:
-    """A compiled tokenizer. ``special`` matches the strings that are one token wherever they are."""
+    """A compiled tokenizer. ``special`` matches the strings that are always one token."""
 
     splitter: Splitter
     merger: Merger
@@ -243,7 +243,8 @@ class TokenCounter:
     def _count_ordinary(self, texts: Texts) -> np.ndarray:
         cuts = self.splitter.cuts(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.raw)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         counts = np.fromiter(map(self.merger.count, distinct), np.int64, len(distinct))
         before_cut = offsets_of(counts[pieces.indices.to_numpy()])
