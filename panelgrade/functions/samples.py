@@ -24,9 +24,9 @@ def is_complete(features: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"coalesce({all_finite}, false)")
 
 
-def is_usable() -> Column:
+def is_usable(features: Sequence[str] = FEATURES) -> Column:
     """True if a sample can be trained or evaluated on: it is graded and complete."""
-    return F.col("quality").isNotNull() & is_complete()
+    return F.col("quality").isNotNull() & is_complete(features)
 
 
 def _draw(purpose: str, key: Sequence[str], seed: int, outcomes: int) -> Column:

@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _grades(classes: Sequence[int]) -> Column:
-    return F.lit(list(classes)).cast("array<int>")
+def _grades(classes: Sequence[int | str]) -> Column:
+    return F.lit(list(classes)) if classes else F.array().cast("array<int>")
 
 
-def class_at(classes: Sequence[int], index: Column) -> Column:
+def class_at(classes: Sequence[int | str], index: Column) -> Column:
     """The grade with this class index; null for an index outside the list."""
     return F.get(_grades(classes), index.cast("int"))
 
 
-def index_of(classes: Sequence[int], grade: Column) -> Column:
+def index_of(classes: Sequence[int | str], grade: Column) -> Column:
     """The class index of a grade; null for a grade outside the list."""
     return (F.nullifzero(F.array_position(_grades(classes), grade)) - 1).cast("int")
 

@@ -7,7 +7,7 @@ this form.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, ClassVar, Self
 
@@ -35,17 +35,21 @@ class Classifier(ABC):
     """Predicts the class with the highest score; the lowest class index wins a tie.
 
     Attributes:
-        classes: the grade behind each class index.
+        classes: the grade, or the text, behind each class index.
         features: the column behind each feature index.
         params: the settings it was fitted with.
+        class_column: the column that held the classes.
+        spark_ml_folder: where a model that was just fitted or imported lies in Spark ML's format.
     """
 
     kind: ClassVar[str]
     has_probabilities: ClassVar[bool] = True
 
-    classes: list[int]
+    classes: list[int] | list[str]
     features: list[str]
     params: dict[str, Any]
+    class_column: str = field(default="quality", kw_only=True)
+    spark_ml_folder: str | None = field(default=None, kw_only=True, compare=False)
 
     @abstractmethod
     def scores(self) -> Column:

@@ -5,8 +5,8 @@ they stand for.
 """
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import (
@@ -15,137 +15,132 @@ from pyspark.ml.classification import (
     OneVsRestModel,
     RandomForestClassificationModel,
 )
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgrade.errors import ModelError
 from panelgrade.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
 from panelgrade.models.node_tables import ALL_CLASSES, fetch_records, trees_from_nodes
 from panelgrade.models.tree_walk import LEAF, Tree
-from panelgrade.session import work_folder
-from panelgrade.sources.inputs import escape_glob
+from panelgrade.sources.inputs import escape_glob, read_parquet
 
 type BareModel = LogisticRegressionModel | RandomForestClassificationModel | OneVsRestModel
 
 _BARE_MODELS = (LogisticRegressionModel, RandomForestClassificationModel, OneVsRestModel)
 
-# A split or a leaf in the description of a tree, which lists nodes parent first, left before right.
-_DESCRIBED_NODE = re.compile(
-    r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)"
+# The columns that are needed of the table in which Spark ML saves an ensemble's nodes.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, "
+    "leftChild: int, rightChild: int, split: struct<featureIndex: int, "
+    "leftCategoriesOrThreshold: array<double>, numCategories: int>>"
 )
 
 
-def from_logistic(
-    model: LogisticRegressionModel, classes: list[int], features: list[str]
+def load_bare_model(spark: SparkSession, folder: str) -> BareModel:
+    """Load a folder written by a Spark ML classifier's own ``save``, without knowing its kind."""
+    try:
+        metadata = spark.read.text(f"{escape_glob(folder)}/metadata").first()
+    except AnalysisException as error:
+        raise ModelError(f"{folder} holds no Spark ML model") from error
+    saved_class = json.loads(metadata.value)["class"] if metadata else "half-written model"
+    for model_class in _BARE_MODELS:
+        if saved_class.endswith(f".{model_class.__name__}"):
+            return model_class.load(folder)
+    raise ModelError(f"{folder} holds a {saved_class}, which cannot be imported")
+
+
+def from_bare_model(
+    spark: SparkSession, model: BareModel, folder: str, classes: list, features: list[str]
+) -> Classifier:
+    """Convert a model of any kind that is saved in ``folder``, where its trees are read from."""
+    if isinstance(model, OneVsRestModel):
+        if not all(isinstance(binary, GBTClassificationModel) for binary in model.models):
+            raise ModelError("of one-vs-rest models, only boosted trees can be imported")
+        shape, n_classes = (len(model.models), model.models[0].numFeatures), len(classes)
+    else:
+        # These models know at least two classes, even if they have seen only one.
+        shape, n_classes = (model.numClasses, model.numFeatures), max(len(classes), 2)
+    if shape != (n_classes, len(features)):
+        raise ModelError(
+            f"the model has {shape[0]} classes and {shape[1]} features, "
+            f"but its training data has {len(classes)} and {len(features)}"
+        )
+    if isinstance(model, OneVsRestModel):
+        converted = _from_boosted(spark, model, folder, classes, features)
+    elif isinstance(model, RandomForestClassificationModel):
+        converted = _from_forest(spark, model, folder, classes, features)
+    else:
+        converted = _from_logistic(model, classes, features)
+    return replace(converted, spark_ml_folder=folder)
+
+
+def _from_logistic(
+    model: LogisticRegressionModel, classes: list, features: list[str]
 ) -> LogisticModel:
-    """Convert a multinomial or a binomial logistic regression."""
+    params = {"max_iter": model.getMaxIter()}
+    if len(classes) == 1:
+        # Spark answers with an infinite intercept; any finite weights do just as well.
+        return LogisticModel(classes, features, params, [0.0], [[0.0] * len(features)])
     intercepts = model.interceptVector.toArray().tolist()
     coefficients = model.coefficientMatrix.toArray().tolist()
     if len(intercepts) < model.numClasses:
         # A binomial model scores the second class against a first that scores 0.
         intercepts.insert(0, 0.0)
         coefficients.insert(0, [0.0] * model.numFeatures)
-    params = {"max_iter": model.getMaxIter()}
     return LogisticModel(classes, features, params, intercepts, coefficients)
 
 
-def from_forest(
+def _from_forest(
     spark: SparkSession,
     model: RandomForestClassificationModel,
-    classes: list[int],
+    folder: str,
+    classes: list,
     features: list[str],
 ) -> ForestModel:
-    """Convert a random forest. Only its saved form shows the class counts in the leaves."""
-    folder = work_folder(spark, "forest")
-    model.save(folder)
-    node = F.col("nodeData")
-    leaf_counts = F.when(node["leftChild"] == LEAF, F.slice(node["impurityStats"], 1, len(classes)))
-    threshold = F.get(node["split"]["leftCategoriesOrThreshold"], 0)
-    nodes = spark.read.parquet(f"{escape_glob(folder)}/data").select(
-        F.lit(ALL_CLASSES).alias("class_index"),
-        F.col("treeID").alias("tree_no"),
-        node["id"].alias("node_no"),
-        F.lit(1.0).alias("tree_weight"),
-        node["split"]["featureIndex"].alias("feature_index"),
-        F.coalesce(threshold, F.lit(0.0)).alias("threshold"),
-        node["leftChild"].alias("left_node"),
-        node["rightChild"].alias("right_node"),
-        F.coalesce(leaf_counts, F.array()).alias("leaf_values"),
-    )
-    (trees,) = trees_from_nodes(fetch_records(nodes))
+    leaf_counts = F.slice("nodeData.impurityStats", 1, len(classes))
+    nodes = _saved_nodes(spark, folder, ALL_CLASSES, F.lit(1.0), leaf_counts)
+    (trees,) = _trees(nodes)
     params = {"num_trees": len(trees), "max_depth": model.getMaxDepth()}
     return ForestModel(classes, features, params, trees)
 
 
-def from_boosted(
-    models: Sequence[GBTClassificationModel], classes: list[int], features: list[str]
+def _from_boosted(
+    spark: SparkSession, model: OneVsRestModel, folder: str, classes: list, features: list[str]
 ) -> BoostedModel:
-    """Convert binary boosted models, one per class in class order."""
+    by_class = []
+    for index, binary in enumerate(model.models):
+        weight, value = F.lit(binary.treeWeights)[F.col("treeID")], F.array("nodeData.prediction")
+        by_class.append(_saved_nodes(spark, f"{folder}/model_{index}", index, weight, value))
+    first = model.models[0]
     params = {
-        "max_depth": models[0].getMaxDepth(),
-        "max_iter": models[0].getMaxIter(),
-        "step_size": models[0].getStepSize(),
+        "max_depth": first.getMaxDepth(),
+        "max_iter": first.getMaxIter(),
+        "step_size": first.getStepSize(),
     }
-    return BoostedModel(classes, features, params, [_boosted_trees(model) for model in models])
-
-
-def _boosted_trees(model: GBTClassificationModel) -> list[Tree]:
-    """Read the trees from the model's description, which is exact and needs no Spark job."""
-    descriptions = model.toDebugString.split("\n  Tree ")[1:]
-    trees = [Tree(weight, [], [], [], [], []) for weight in model.treeWeights]
-    for tree, description in zip(trees, descriptions, strict=True):
-        if " in {" in description:
-            raise ModelError("trees that split on categories are not supported")
-        _add_subtree(tree, _DESCRIBED_NODE.finditer(description))
-    return trees
-
-
-def _add_subtree(tree: Tree, described: Iterator[re.Match[str]]) -> int:
-    """Append the next described node and all below it, and return its number."""
-    node = next(described)
-    number = len(tree.feature)
-    is_leaf = node["value"] is not None
-    tree.feature.append(LEAF if is_leaf else int(node["feature"]))
-    tree.threshold.append(0.0 if is_leaf else float(node["threshold"]))
-    tree.values.append([float(node["value"])] if is_leaf else [])
-    tree.left.append(LEAF)
-    tree.right.append(LEAF)
-    if not is_leaf:
-        tree.left[number] = _add_subtree(tree, described)
-        tree.right[number] = _add_subtree(tree, described)
-    return number
+    return BoostedModel(classes, features, params, _trees(reduce(DataFrame.union, by_class)))
 
 
-def load_bare_model(spark: SparkSession, folder: str) -> BareModel:
-    """Load a folder written by a Spark ML classifier's own ``save``, without knowing its kind."""
-    try:
-        metadata = spark.read.text(f"{escape_glob(folder)}/metadata").first()
-    except AnalysisException as error:
-        raise ModelError(f"{folder} holds no Spark ML model") from error
-    saved_class = json.loads(metadata.value)["class"] if metadata else "half-written model"
-    for model_class in _BARE_MODELS:
-        if saved_class.endswith(f".{model_class.__name__}"):
-            return model_class.load(folder)
-    raise ModelError(f"{folder} holds a {saved_class}, which cannot be imported")
+def _saved_nodes(
+    spark: SparkSession, folder: str, class_index: int, tree_weight: Column, leaf_values: Column
+) -> DataFrame:
+    """A saved ensemble's nodes as rows like tree_nodes', with is_categorical."""
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    return read_parquet(spark, _SAVED_NODES, f"{folder}/data").select(
+        F.lit(class_index).alias("class_index"),
+        F.col("treeID").alias("tree_no"),
+        node["id"].alias("node_no"),
+        tree_weight.alias("tree_weight"),
+        split["featureIndex"].alias("feature_index"),
+        F.coalesce(F.get(split["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
+        node["leftChild"].alias("left_node"),
+        node["rightChild"].alias("right_node"),
+        F.when(node["leftChild"] == LEAF, leaf_values).otherwise(F.array()).alias("leaf_values"),
+        (split["numCategories"] > 0).alias("is_categorical"),
+    )
 
 
-def from_bare_model(
-    spark: SparkSession, model: BareModel, classes: list[int], features: list[str]
-) -> Classifier:
-    """Convert a loaded model of any kind, checking that the classes and features can be its own."""
-    if isinstance(model, OneVsRestModel):
-        if not all(isinstance(binary, GBTClassificationModel) for binary in model.models):
-            raise ModelError("of one-vs-rest models, only boosted trees can be imported")
-        shape = (len(model.models), model.models[0].numFeatures)
-    else:
-        shape = (model.numClasses, model.numFeatures)
-    if shape != (len(classes), len(features)):
-        raise ModelError(
-            f"the model has {shape[0]} classes and {shape[1]} features, "
-            f"but its training data has {len(classes)} and {len(features)}"
-        )
-    if isinstance(model, OneVsRestModel):
-        return from_boosted(model.models, classes, features)
-    if isinstance(model, RandomForestClassificationModel):
-        return from_forest(spark, model, classes, features)
-    return from_logistic(model, classes, features)
+def _trees(nodes: DataFrame) -> list[list[Tree]]:
+    records = fetch_records(nodes)
+    if any(record["is_categorical"] for record in records):
+        raise ModelError("trees that split on categories are not supported")
+    return trees_from_nodes(records)

@@ -1,13 +1,15 @@
 """The three model families and their production settings. Spark ML does the fitting."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from threading import Semaphore
 from typing import Protocol
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
+    OneVsRestModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -17,8 +19,10 @@ from panelgrade.functions.samples import SEED
 from panelgrade.models import spark_ml
 from panelgrade.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
 from panelgrade.models.training_set import TrainingSet
-from panelgrade.schema import FEATURES
-from panelgrade.session import map_concurrently
+from panelgrade.session import map_concurrently, work_folder
+
+# Spark ML's default would stop a fit to weak features with probabilities a thousandth off.
+TOLERANCE = 1e-10
 
 
 class Trainer(Protocol):
@@ -38,14 +42,9 @@ class LogisticTrainer:
 
     def fit_with_losses(self, training: TrainingSet) -> tuple[LogisticModel, list[float]]:
         """The model, and the mean training log loss at the start and after each iteration."""
-        classes, features = training.index.classes, list(FEATURES)
-        if len(classes) == 1:
-            # Spark would answer with an infinite intercept; any finite weights do just as well.
-            params = {"max_iter": self.max_iter}
-            return LogisticModel(classes, features, params, [0.0], [[0.0] * len(features)]), [0.0]
-        estimator = LogisticRegression(family="multinomial", maxIter=self.max_iter)
-        fitted = estimator.fit(training.pinned().vectors)
-        return spark_ml.from_logistic(fitted, classes, features), fitted.summary.objectiveHistory
+        estimator = LogisticRegression(family="multinomial", maxIter=self.max_iter, tol=TOLERANCE)
+        fitted = estimator.fit(training.spread())
+        return _as_classifier(fitted, training), fitted.summary.objectiveHistory
 
 
 @dataclass(frozen=True)
@@ -57,19 +56,18 @@ class ForestTrainer:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        fitted = self._grow(training)
-        return spark_ml.from_forest(training.spark, fitted, training.index.classes, list(FEATURES))
+        return _as_classifier(self._grow(training), training)
 
     def feature_importances(self, training: TrainingSet) -> dict[str, float]:
         """Each feature's share of a tree's decrease in Gini impurity, averaged over the trees."""
         shares = self._grow(training).featureImportances.toArray().tolist()
-        return dict(zip(FEATURES, shares, strict=True))
+        return dict(zip(training.features, shares, strict=True))
 
     def _grow(self, training: TrainingSet) -> RandomForestClassificationModel:
         estimator = RandomForestClassifier(
             numTrees=self.num_trees, maxDepth=self.max_depth, seed=self.seed
         )
-        return estimator.fit(training.pinned(self.num_trees).vectors)
+        return estimator.fit(training.pinned(trees_per_pass=self.num_trees).vectors)
 
 
 @dataclass(frozen=True)
@@ -80,7 +78,8 @@ class BoostedTrainer:
     instead keeps a rare class in the model even when a fold has no row of it.
 
     Attributes:
-        parallelism: how many classes are fitted at once. Each caches its own binned rows.
+        parallelism: how many binary fits run at once. Each caches its own binned rows.
+        slots: keeps that limit over all threads that use this trainer or a ``replace`` of it.
     """
 
     max_depth: int = 5
@@ -88,17 +87,42 @@ class BoostedTrainer:
     step_size: float = 0.1
     seed: int = SEED
     parallelism: int = 8
+    slots: Semaphore | None = field(default=None, compare=False, repr=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "slots", self.slots or Semaphore(self.parallelism))
 
     def fit(self, training: TrainingSet) -> BoostedModel:
         classes = training.index.classes
-        fit_class = partial(self.fit_binary, training.pinned())
-        binary_models = map_concurrently(training.spark, fit_class, classes, self.parallelism)
-        return spark_ml.from_boosted(binary_models, classes, list(FEATURES))
+        fit_class = partial(self.fit_binary, training.pinned(min(len(classes), self.parallelism)))
+        model = OneVsRestModel(
+            map_concurrently(training.spark, fit_class, classes, self.parallelism)
+        )
+        model.set(model.classifier, self._estimator())
+        return _as_classifier(model, training)
 
-    def fit_binary(self, training: TrainingSet, quality: int) -> GBTClassificationModel:
+    def fit_binary(self, training: TrainingSet, quality: int | str) -> GBTClassificationModel:
         """Fit one grade against all others, with logistic loss."""
         target = (training.index.decode(F.col("label")) == quality).cast("double")
-        estimator = GBTClassifier(
+        rows = training.pinned().vectors.select(target.alias("label"), "features")
+        with self.slots:
+            return self._estimator().fit(rows)
+
+    def _estimator(self) -> GBTClassifier:
+        return GBTClassifier(
             maxDepth=self.max_depth, maxIter=self.max_iter, stepSize=self.step_size, seed=self.seed
         )
-        return estimator.fit(training.pinned().vectors.select(target.alias("label"), "features"))
+
+
+PRODUCTION_TRAINERS = {
+    "logistic": LogisticTrainer(),
+    "forest": ForestTrainer(),
+    "boosted": BoostedTrainer(),
+}
+
+
+def _as_classifier(model: spark_ml.BareModel, training: TrainingSet) -> Classifier:
+    folder = work_folder(training.spark, "fitted")
+    model.save(folder)
+    described = training.index.classes, training.features
+    return spark_ml.from_bare_model(training.spark, model, folder, *described)

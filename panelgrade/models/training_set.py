@@ -15,20 +15,16 @@ from panelgrade.operators.labels import ClassIndex
 from panelgrade.schema import FEATURES, SAMPLE_KEY
 from panelgrade.session import materialize
 
-# Starting a task costs about as much as sending this many rows down one tree.
-TASK_COST_IN_ROWS = 120_000
+# Starting a task costs about as much as a pass over this many rows.
+MIN_ROWS_PER_TASK = 10_000
 
 MAX_ROWS_PER_TASK = 1_000_000
 
 
-def fit_partitions(n_rows: int, trees_per_pass: int = 1) -> int:
-    """How many partitions a fit should run on.
-
-    Each of its many passes costs work / tasks plus a fixed amount per task, so the best number of
-    tasks grows with the root of the work, until partitions get too large.
-    """
-    balanced = math.ceil(math.sqrt(n_rows * trees_per_pass / TASK_COST_IN_ROWS))
-    return max(balanced, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+def fit_partitions(n_rows: int, n_cores: int, trees_per_pass: int = 1) -> int:
+    """One partition per core, but none with too little work or with too many rows."""
+    worth_starting = math.ceil(n_rows * trees_per_pass / MIN_ROWS_PER_TASK)
+    return max(min(n_cores, worth_starting), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
 @dataclass(frozen=True)
@@ -39,32 +35,46 @@ class TrainingSet:
         samples: the key, the features, quality and fold_no.
         vectors: the same rows as label, features, fold_no and row_hash.
         index: the class index of the whole set; every fold shares it.
-        n_partitions: the number of partitions that the vectors are ``pinned`` to, if they are.
+        features: the column behind each element of a vector.
     """
 
     samples: DataFrame
     vectors: DataFrame
     index: ClassIndex
-    n_partitions: int | None = None
+    features: list[str]
+    is_pinned: bool = False
 
     @classmethod
-    def from_samples(cls, samples: DataFrame, key: Sequence[str] = SAMPLE_KEY) -> Self:
-        """Index and assemble the graded, complete samples."""
-        usable = samples.where(is_usable()).select(
-            *key, *FEATURES, "quality", fold_number(key).alias("fold_no")
+    def from_samples(
+        cls,
+        samples: DataFrame,
+        key: Sequence[str] = SAMPLE_KEY,
+        features: Sequence[str] = FEATURES,
+        index_all_rows: bool = False,
+    ) -> Self:
+        """Index and assemble the graded, complete samples. Grades may be numbers or texts.
+
+        With ``index_all_rows``, the grades of incomplete samples count towards the class order too.
+        """
+        usable = samples.where(is_usable(features)).select(
+            *key, *features, "quality", fold_number(key).alias("fold_no")
         )
         index = ClassIndex.fit(usable)
         if not index.classes:
             raise InputError("there is no training row with a grade and all features")
+        if index_all_rows:
+            classes = ClassIndex.fit(samples).classes
+            n_usable = dict(zip(index.classes, index.counts, strict=True))
+            index = ClassIndex(classes, [n_usable.get(grade, 0) for grade in classes])
         # Tells Spark ML the number of classes, which saves it a pass. It wants at least two.
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(index.classes), 2)}}
-        vectors = assemble(index.encode(usable), "keep").select(
+        vectors = assemble(index.encode(usable), "keep", features).select(
             F.col("label_index").cast("double").alias("label", metadata=nominal),
             "features",
             "fold_no",
             F.xxhash64(*usable.columns).alias("row_hash"),
         )
-        return cls(usable, vectors, index)
+        return cls(usable, vectors, index, list(features))
 
     @property
     def spark(self) -> SparkSession:
@@ -75,19 +85,31 @@ class TrainingSet:
         """The number of rows that the index was fitted on."""
         return sum(self.index.counts)
 
-    def pinned(self, trees_per_pass: int = 1) -> Self:
+    def n_tasks(self, n_fits: int = 1, trees_per_pass: int = 1) -> int:
+        """How many tasks each of ``n_fits`` fits that share the cluster's cores should have."""
+        n_cores = math.ceil(self.spark.sparkContext.defaultParallelism / n_fits)
+        return fit_partitions(self.n_rows, n_cores, trees_per_pass)
+
+    def spread(self) -> DataFrame:
+        """The vectors for a fit that draws nothing. They move only if most cores would be idle."""
+        n_tasks = self.n_tasks()
+        if 2 * self.vectors.rdd.getNumPartitions() < n_tasks:
+            return self.vectors.repartition(n_tasks, "row_hash")
+        return self.vectors.coalesce(n_tasks)
+
+    def pinned(self, n_fits: int = 1, trees_per_pass: int = 1) -> Self:
         """The same set with its vectors placed and ordered by their hash, in the shared folder.
 
-        Spark ML sums and draws random numbers per partition, so a seed alone does not fix a model.
-        Once pinned, the same rows make the same, evenly filled partitions on any cluster, in any
+        Spark ML's trees draw random numbers per partition, so a seed alone does not fix a model.
+        Once pinned, the same rows make the same, evenly filled partitions on as many cores, in any
         input order and after any lost executor. Trainers pin a set themselves; do it beforehand to
         let several fits share the result.
         """
-        n_partitions = fit_partitions(self.n_rows, trees_per_pass)
-        if n_partitions == self.n_partitions:
+        if self.is_pinned:
             return self
-        placed = self.vectors.repartition(n_partitions, "row_hash").sortWithinPartitions("row_hash")
-        return replace(self, vectors=materialize(placed), n_partitions=n_partitions)
+        placed = self.vectors.repartition(self.n_tasks(n_fits, trees_per_pass), "row_hash")
+        ordered = materialize(placed.sortWithinPartitions("row_hash"))
+        return replace(self, vectors=ordered, is_pinned=True)
 
     def fold_sizes(self) -> list[int]:
         """The number of rows in each fold. Fails if one is empty."""

@@ -4,40 +4,55 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgrade.errors import StorageError
+from panelgrade.sources.documents import hadoop_path
 from panelgrade.sources.inputs import read_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Used where the submitter has set nothing else. The streams remember every key they have seen, so
-# their state belongs on disk, and only its changes should be uploaded after a batch.
-DEFAULT_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# Fits run thousands of short Spark jobs and small queries; these cut the cost of each.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 @contextmanager
 def job_session(name: str) -> Iterator[SparkSession]:
-    """Open a session for one job and stop it afterwards. A running session is only borrowed."""
+    """Open a session for one job, then remove the job's scratch folders and stop it.
+
+    A session that is already running is only borrowed.
+    """
     running = SparkSession.getActiveSession()
-    if running is not None:
-        yield running
-        return
-    with SparkSession.builder.appName(name).getOrCreate() as spark:
-        for setting, default in DEFAULT_SETTINGS.items():
-            spark.conf.set(setting, spark.conf.get(setting, default))
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    with nullcontext(running) if running else builder.getOrCreate() as spark, scratch_space(spark):
         yield spark
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, after a block, the folders that ``work_folder`` newly named in it, and no others."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            store, path = hadoop_path(spark, folder)
+            store.delete(path, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
@@ -60,8 +75,10 @@ def unique_name(prefix: str) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Return a new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    """Return a new, unused path inside the shared folder; see also ``scratch_space``."""
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
+    _scratch_folders.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -99,7 +116,10 @@ def map_concurrently[Item, Result](
     first failure is raised, and actions that have not started by then are dropped.
     """
     with ThreadPoolExecutor(parallelism) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             for future in as_completed(futures):
                 future.result()

@@ -15,6 +15,13 @@ from panelgrade.errors import StorageError
 STAGED_SUFFIX = ".next"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path in its full form."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store, store.makeQualified(given)
+
+
 class Document:
     """One JSON file at ``path``."""
 
@@ -22,9 +29,8 @@ class Document:
         self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._final = self._hadoop.Path(path)
+        self._store, self._final = hadoop_path(spark, path)
         self._staged = self._final.suffix(STAGED_SUFFIX)
-        self._store = self._final.getFileSystem(self._settings)
         if self._store.getUri().getScheme() == "file":
             # A checksum side file could not be renamed in the same step as its document.
             self._store = self._store.getRawFileSystem()

@@ -14,12 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from panelgrade.errors import StorageError
 from panelgrade.operators.revisions import current_samples
 from panelgrade.schema import SAMPLE_KEY
-from panelgrade.session import cached
+from panelgrade.session import cached, scratch_space
 from panelgrade.sources.outputs import OutputTable
 
 # A small batch is written by fewer tasks than hold the stream's state, so it leaves few files.
 MIN_ROWS_PER_WRITER = 25_000
 
+# Used where the session sets nothing else. The streams remember every key they have seen, so their
+# state belongs on disk, and only its changes should be uploaded after a batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables live together in ``folder``.
@@ -56,14 +65,23 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute', or else until nothing is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        settings = stream.sparkSession.conf
+        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in unset:
+                settings.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived so far, stop, and return the result."""
@@ -80,7 +98,7 @@ class StreamJob(ABC):
             # The tables would take the batch for a replay, and silently skip it.
             raise StorageError(f"the checkpoint in {self.folder} is older than its tables")
         # Counting also commits the state of every partition, even if all tables skip a replay.
-        with cached(self.read_batch(batch)) as rows:
+        with scratch_space(self.spark), cached(self.read_batch(batch)) as rows:
             if n_rows := rows.count():
                 self.write_batch(rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_WRITER)), batch_id)
 

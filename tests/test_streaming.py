@@ -10,7 +10,6 @@ from panelgrade.plans import streams_sql
 from panelgrade.plans.files_sql import TYPED_RECORDS
 from panelgrade.plans.shared_sql import COMPLETE
 from panelgrade.schema import FEATURES
-from panelgrade.session import DEFAULT_SETTINGS
 from panelgrade.sources.inputs import stream_table
 from panelgrade.sources.model_catalog import CATALOG_TABLES, ModelCatalog
 from panelgrade.streaming.feed_monitors import DailyF1, LiveClassIndex
@@ -50,10 +49,8 @@ class Site:
 
 @pytest.fixture(scope="module")
 def session(spark):
-    """A session with the state store that the command line uses."""
     session = spark.newSession()
-    for name, value in {**DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": "2"}.items():
-        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", "2")
     return session
 
 
@@ -137,6 +134,8 @@ def test_a_flood_of_copies_does_not_reach_the_state_store(session, site):
     query.awaitTermination()
     metrics = {step.operatorName: step.customMetrics for step in query.lastProgress.stateOperators}
     assert metrics["dedupe"]["numDroppedDuplicateRows"] < 10
+    assert all("rocksdbSstFileSize" in of_step for of_step in metrics.values())
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert rows_of(job.result().select("n_attempts")) == [(1,)]
 
 

@@ -1,20 +1,21 @@
-"""The grid search: shared passes against Spark ML, and restarts."""
+"""The grid search: its scores against plain Spark ML fits, its limits, and restarts."""
 
-from contextlib import closing
-from itertools import islice
+import random
+import threading
 
-import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from panelgrade.errors import InputError
 from panelgrade.jobs.tune import GridSearch, cross_validate
-from panelgrade.models import shared_boosting
-from panelgrade.models.shared_boosting import SharedBoosting, binned_rows
+from panelgrade.models.classifiers import BoostedModel
 from panelgrade.models.trainers import BoostedTrainer
 from panelgrade.models.training_set import TrainingSet
-from panelgrade.operators.searches import Grid
+from panelgrade.models.tree_walk import LEAF, Tree
+from panelgrade.operators.searches import POINT, Grid
+from panelgrade.plans.training import tune_boosted_job
 from panelgrade.schema import FEATURES
 from panelgrade.sources.outputs import OutputTable
 from tests.helpers import (
@@ -23,99 +24,88 @@ from tests.helpers import (
     learnable_samples,
     rows_of,
     sample_frame,
-    settings,
     stop_at_commit,
 )
 
 
 @pytest.fixture(scope="module")
 def training(spark):
-    """Six values per feature, so that any binning keeps them apart, and one grade with one row."""
-    samples = [*learnable_samples(1500, noise=0.5), (*[0.0] * len(FEATURES), 3)]
-    return TrainingSet.from_samples(sample_frame(spark, samples))
-
-
-def margins_after(boosting, rows, n_iterations):
-    with closing(boosting.stages(rows)) as stages:
-        stage = next(islice(stages, n_iterations, None))
-        margins = stage.orderBy("bins").toPandas().margins
-    return np.stack(margins).reshape(-1, *boosting.shape)
-
-
-def test_shared_margins_are_those_of_spark_ml(training, monkeypatch):
-    monkeypatch.setattr(shared_boosting, "STORE_INTERVAL", 2)
-    classes, step_sizes = training.index.classes, (0.05, 0.2)
-    shared = margins_after(SharedBoosting(3, step_sizes, len(classes)), binned_rows(training), 7)
-    for fold_no, step_no, label in [(0, 0, 0), (1, 1, 1), (2, 0, 2)]:
-        trainer = BoostedTrainer(3, 7, step_sizes[step_no])
-        model = trainer.fit_binary(training.without_fold(fold_no), classes[label])
-        scored = model.transform(training.vectors).orderBy(vector_to_array("features"))
-        expected = scored.select(vector_to_array("rawPrediction")[1]).toPandas().iloc[:, 0]
-        assert np.allclose(shared[:, fold_no, step_no, label], expected, rtol=0, atol=1e-9)
-
-
-def test_margins_do_not_depend_on_tasks_or_batches(spark, training, monkeypatch):
-    boosting, rows = SharedBoosting(2, (0.1,), 3), binned_rows(training)
-    in_one_task = margins_after(boosting, rows.coalesce(1), 2)
-    monkeypatch.setattr(shared_boosting, "MERGE_FAN_IN", 2)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
-        # Partitioning by label leaves some tasks without rows.
-        spread = margins_after(boosting, rows.repartition(7, "label"), 2)
-    assert np.allclose(spread, in_one_task, rtol=0, atol=1e-9)
-
-
-def test_margins_survive_the_loss_of_all_cached_blocks(spark, training, monkeypatch):
-    monkeypatch.setattr(shared_boosting, "STORE_INTERVAL", 2)
-    boosting, rows = SharedBoosting(1, (0.1,), 3), binned_rows(training)
-    undisturbed = margins_after(boosting, rows, 7)
-    block_manager = spark.sparkContext._jsc.sc().env().blockManager().master()
-    with closing(boosting.stages(rows)) as stages:
-        for stage in islice(stages, 8):
-            stage.count()
-            for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-                block_manager.removeRdd(rdd_id, True)
-        recomputed = np.stack(stage.orderBy("bins").toPandas().margins)
-    assert np.allclose(recomputed.ravel(), undisturbed.ravel(), rtol=0, atol=1e-9)
-
-
-def test_rows_that_cannot_be_split_get_the_mean(spark):
-    samples = [(*[1.0] * len(FEATURES), quality) for quality in [5, 5, 5, 6] * 10]
-    training = TrainingSet.from_samples(sample_frame(spark, samples))
-    margins = margins_after(SharedBoosting(3, (0.1,), 2), binned_rows(training), 1)
-    signs = F.when(F.col("quality") == 5, 1).otherwise(-1)
-    (mean,) = training.without_fold(0).samples.agg(F.avg(signs)).first()
-    assert np.allclose(margins[:, 0, 0], [mean, -mean])
-
-
-def test_trees_too_deep_to_share_get_the_same_scores(training, tmp_path, monkeypatch):
-    grid = Grid((2,), (1, 3), (0.2,))
-    assert SharedBoosting(7, Grid().step_sizes, 6).is_small_enough()
-    assert not SharedBoosting(12, Grid().step_sizes, 6).is_small_enough()
-    shared = rows_of(GridSearch(f"{tmp_path}/shared", grid).fold_scores(training))
-    monkeypatch.setattr(shared_boosting, "MAX_HISTOGRAM_CELLS", 0)
-    separate = rows_of(GridSearch(f"{tmp_path}/separate", grid).fold_scores(training))
-    assert len(shared) == 6
-    assert [row[:-1] for row in shared] == [row[:-1] for row in separate]
-    assert [row[-1] for row in shared] == pytest.approx([row[-1] for row in separate])
+    """Continuous features, so that binning matters, and one grade with one row."""
+    chance = random.Random(0)
+    samples = [
+        (*(value + chance.gauss(0, 0.5) for value in row[:-1]), row[-1])
+        for row in learnable_samples(1500, noise=0.5)
+    ]
+    return TrainingSet.from_samples(sample_frame(spark, [*samples, (*[0.0] * len(FEATURES), 3)]))
+
+
+def test_fold_scores_are_those_of_plain_spark_ml_fits(training, tmp_path):
+    scores = GridSearch(str(tmp_path), Grid((3,), (2, 4), (0.2,))).fold_scores(training)
+    found = {(row.max_iter, row.fold_no): row.f1 for row in scores.collect()}
+    vectors = training.pinned().vectors
+    for max_iter, fold_no in [(2, 0), (4, 1), (4, 2)]:
+        binary = GBTClassifier(maxDepth=3, maxIter=max_iter, stepSize=0.2, seed=42)
+        is_held_out = F.col("fold_no") == fold_no
+        model = OneVsRest(classifier=binary, parallelism=4).fit(vectors.where(~is_held_out))
+        predictions = model.transform(vectors.where(is_held_out))
+        expected = MulticlassClassificationEvaluator().evaluate(predictions)
+        assert found[max_iter, fold_no] == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_default_grid_gives_81_scores_from_27_fits(spark, learnable_dir, monkeypatch):
+    lengths = []
+
+    def fit_stumps(trainer, training):
+        lengths.append(trainer.max_iter)
+        trees = [Tree(1.0, [LEAF], [0.0], [LEAF], [LEAF], [[0.0]])] * trainer.max_iter
+        params = {name: getattr(trainer, name) for name in POINT}
+        return BoostedModel([5], training.features, params, [trees])
+
+    monkeypatch.setattr(BoostedTrainer, "fit", fit_stumps)
+    found = rows_of(tune_boosted_job(spark, learnable_dir).select(*POINT, "fold_no"))
+    assert sorted(found) == [
+        (depth, max_iter, step_size, fold_no)
+        for depth in (3, 5, 7)
+        for max_iter in (20, 50, 100)
+        for step_size in (0.05, 0.1, 0.2)
+        for fold_no in range(3)
+    ]
+    assert lengths == [100] * 27 + [20]
+
+
+def test_all_binary_fits_share_one_limit(training, monkeypatch):
+    fit, running, most = GBTClassifier._fit, set(), []
+
+    def counting(estimator, rows):
+        running.add(threading.get_ident())
+        most.append(len(running))
+        try:
+            return fit(estimator, rows)
+        finally:
+            running.remove(threading.get_ident())
+
+    monkeypatch.setattr(GBTClassifier, "_fit", counting)
+    cross_validate(training, BoostedTrainer(1, 1, parallelism=3))
+    assert (len(most), max(most)) == (12, 3)
 
 
 def test_a_restart_runs_only_the_missing_fits(spark, training, tmp_path, monkeypatch):
-    search = GridSearch(f"{tmp_path}/results", Grid((1, 2), (1, 2), (0.1,)), parallelism=1)
-    with stop_at_commit("results", after=3), pytest.raises(SimulatedStop):
+    search = GridSearch(f"{tmp_path}/results", Grid((1, 2), (1, 2), (0.1,)), parallelism=4)
+    with stop_at_commit("results", after=4), pytest.raises(SimulatedStop):
         search.fold_scores(training)
     before = rows_of(OutputTable.open(spark, search.results_folder).read())
-    assert len(before) == 9
+    assert len(before) == 8
 
-    stages, depths = SharedBoosting.stages, []
+    fit, fitted = BoostedTrainer.fit, []
 
-    def spy(boosting, rows):
-        depths.append(boosting.max_depth)
-        return stages(boosting, rows)
+    def spy(trainer, rows):
+        fitted.append(trainer)
+        return fit(trainer, rows)
 
-    monkeypatch.setattr(SharedBoosting, "stages", spy)
+    monkeypatch.setattr(BoostedTrainer, "fit", spy)
     reordered = TrainingSet.from_samples(training.samples.repartition(5))
     after = rows_of(search.fold_scores(reordered))
-    assert depths == [1]
+    assert len(fitted) == 2
     assert len(after) == 12
     assert set(before) < set(after)
 
