@@ -14,24 +14,28 @@ CURRENT_PREDICTION_SCHEMA = (
 
 
 def merge_predictions(feed: DataFrame, model: Classifier, folder: str) -> OutputTable:
-    """Merge the days of the feed that the table in ``folder`` has not seen, oldest first.
+    """Merge the days of the feed that are new or have changed, oldest first, into ``folder``.
 
     A new sample is inserted, and a higher revision replaces the stored row; copies and lower
-    revisions change nothing. Each day is one commit that also records the day as merged, so a
-    restart goes on after it. Only the feed's last day is left open and merged again next time,
-    since more rows may still arrive for it. However many days are due, the feed is read once.
+    revisions change nothing. Each day is one commit that also records the day's fingerprint, so a
+    restart goes on after it, and a day is merged again whenever a row is added to it. Finding the
+    due days reads three columns of the feed; their rows are then read and scored once.
     """
     spark = feed.sparkSession
     table = OutputTable(spark, folder, CURRENT_PREDICTION_SCHEMA, SAMPLE_KEY, newest_by="revision")
-    if table.position is not None:
-        # A bound on the bare column reaches the scan, which then skips the merged days.
-        first_open_day = F.date_from_unix_date(F.lit(table.position + 1))
-        feed = feed.where(F.col("received_at") >= first_open_day)
-    scored = feed.withColumns(
-        {"day": F.unix_date(F.to_date("received_at")), "predicted_quality": model.prediction()}
-    )
+    feed = feed.withColumn("day", F.unix_date(F.to_date("received_at")))
+    fingerprint = F.sum(F.hash(*SAMPLE_KEY, "revision").cast("decimal(18)")).cast("string")
+    merged = table.properties
+    days = feed.groupBy("day").agg(fingerprint).collect()
+    due = {day: found for day, found in days if merged.get(str(day)) != found}
+    if not due:
+        return table
+
+    # A bound on the bare column reaches the scan, which then skips the earlier days.
+    is_late_enough = F.col("received_at") >= F.date_from_unix_date(F.lit(min(due)))
+    arrivals = feed.where(is_late_enough & F.col("day").isin(list(due)))
+    scored = arrivals.withColumn("predicted_quality", model.prediction())
     parts = table.stage_by("day", latest_per_key(scored, ["day", *SAMPLE_KEY], "revision"))
-    last_day = max(parts, default=None)
     for day in sorted(parts):
-        table.commit(parts[day], position=None if day == last_day else day)
+        table.commit(parts[day], properties={str(day): due[day]})
     return table

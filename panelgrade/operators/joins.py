@@ -1,6 +1,10 @@
 """Joins of a large table, in which one key may be very common, with a table of unique keys."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +16,10 @@ from panelgrade.functions.samples import SEED
 MAX_PUSHED_KEYS = 100
 PUSHED_TYPES = (IntegralType, StringType, DateType)
 
+# Beyond that it is given ranges, which are found among at most this many equal cells of keys.
+MAX_PUSHED_RANGES = 32
+KEY_CELLS = 1024
+
 # Lookup rows are narrow (ids and short lists of numbers), so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -61,15 +69,27 @@ def hot_key_filter(rows: DataFrame, key: Sequence[str]) -> Column | None:
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that match a row of ``keys`` in all of its columns.
 
-    The range of the first key column is pushed to the scan, so that Parquet statistics skip old
-    data when the keys are recent.
+    A few ranges that cover the first key column are pushed to the scan, so that Parquet statistics
+    skip the data between them, as that between recent keys and one old correction.
     """
-    leading = keys.columns[0]
-    ends = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-    in_range = rows.where(F.col(leading).between(*_literals(keys, leading, ends)))
+    in_range = rows.where(_in_key_ranges(keys, keys.columns[0]))
     return join_lookup(in_range, keys.distinct(), keys.columns, "left_semi")
 
 
+def _in_key_ranges(keys: DataFrame, name: str) -> Column:
+    """The whole range of the keys; for whole numbers, without its widest gaps."""
+    key = F.col(name)
+    ends = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    if ends[0] is None or not isinstance(keys.schema[name].dataType, IntegralType):
+        return key.between(*_literals(keys, name, ends))
+    cell_bits = ((int(ends[1]) - int(ends[0])) // KEY_CELLS).bit_length()
+    cells = sorted(keys.groupBy(F.shiftright(key, cell_bits)).agg(F.min(key), F.max(key)).collect())
+    gaps = [(last, first) for (_, _, last), (_, first, _) in pairwise(cells) if first > last + 1]
+    widest = nlargest(MAX_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted(chain(map(int, ends), *widest))
+    return reduce(or_, (key.between(first, last) for first, last in batched(edges, 2)))
+
+
 def _literals(table: DataFrame, column: str, texts: Iterable[str | None]) -> list[Column]:
     """Values of a column from their text. As Python objects, dates like 0001-01-01 would fail."""
     return [F.lit(text).cast(table.schema[column].dataType) for text in texts]

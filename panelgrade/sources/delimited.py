@@ -23,6 +23,10 @@ from panelgrade.sources.inputs import escape_glob, read_table, small_frame, spre
 
 ROLES = ("train", "validate", "test")
 
+# In place of a separator: a semicolon for each file whose header has one, and else a comma.
+BY_HEADER = "auto"
+SEPARATOR_CHOICES = (*SEPARATORS, BY_HEADER)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -87,8 +91,8 @@ def read_delivery(spark: SparkSession, path: str, role: str, sep: str) -> Delive
 
 def read_files(spark: SparkSession, uris: Sequence[str], role: str, sep: str) -> Delivery:
     """Read the given files. A large file is split over many tasks like any other text file."""
-    if sep not in SEPARATORS or role not in ROLES:
-        raise InputError(f"need a separator of {SEPARATORS} and a role of {ROLES}")
+    if sep not in SEPARATOR_CHOICES or role not in ROLES:
+        raise InputError(f"need a separator of {SEPARATOR_CHOICES} and a role of {ROLES}")
     lines = _numbered_lines(spark, uris, role)
     headers = lines.where((F.col("block") == 0) & (F.col("line_no") == 1)).select(
         "file_id", F.col("line_text").alias("header_line")
@@ -99,8 +103,10 @@ def read_files(spark: SparkSession, uris: Sequence[str], role: str, sep: str) ->
         F.lit(role).alias("file_role"),
         F.lit(sep).alias("sep"),
     )
-    files = materialize(listed.join(headers, "file_id", "left"))
-    return Delivery(files, lines.where(F.col("line_no") > 1).drop("block"))
+    files = listed.join(headers, "file_id", "left")
+    if sep == BY_HEADER:
+        files = files.withColumn("sep", F.expr("if(contains(header_line, ';'), ';', ',')"))
+    return Delivery(materialize(files), lines.where(F.col("line_no") > 1).drop("block"))
 
 
 def _numbered_lines(spark: SparkSession, uris: Sequence[str], role: str) -> DataFrame:

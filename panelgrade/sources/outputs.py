@@ -5,6 +5,7 @@ job that stops half-way therefore changes nothing, and no write deletes data: su
 manifest no longer names are left to the storage's retention rules. One writer at a time is assumed.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
@@ -17,14 +18,16 @@ from panelgrade.errors import StorageError
 from panelgrade.operators.joins import rows_with_keys
 from panelgrade.operators.revisions import latest_per_key
 from panelgrade.session import unique_name
-from panelgrade.sources.documents import Document
+from panelgrade.sources.documents import Document, hadoop_path
 from panelgrade.sources.inputs import read_parquet
 
 MANIFEST_FILE = "_table.json"
 
-# A keyed table with this many parts is rewritten as one, in key order. That bounds the cost of
-# reading it, and lets lookups skip most of its files.
-MAX_PARTS = 64
+# This many parts of one order of size are merged into one. A row is thus rewritten only a few
+# times, and never together with a much larger part. Parts of the full size stay as they are.
+PARTS_PER_MERGE = 32
+SMALL_PART_BYTES = 1 << 20
+FULL_PART_BYTES = 1 << 30
 
 _COMMIT = "_commit"
 
@@ -35,6 +38,7 @@ class _Manifest:
     key: list[str]
     newest_by: str
     parts: list[str] = field(default_factory=list)
+    tiers: dict[str, int] = field(default_factory=dict)
     commits: int = 0
     position: int | None = None
     properties: dict[str, Any] = field(default_factory=dict)
@@ -90,13 +94,13 @@ class OutputTable:
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
         parts = self._manifest().parts
-        return self._current(self._scan(parts), parts)
+        return self._newest(self._scan(parts), parts).drop(_COMMIT)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match a row of ``keys``, which has some of the key columns."""
         parts = self._manifest().parts
         stored = self._scan(parts)
-        return self._current(rows_with_keys(stored, keys) if parts else stored, parts)
+        return self._newest(rows_with_keys(stored, keys) if parts else stored, parts).drop(_COMMIT)
 
     def replace(self, rows: DataFrame, properties: dict[str, Any] | None = None) -> None:
         """Make ``rows`` the whole content, and store ``properties`` in the same commit."""
@@ -131,40 +135,63 @@ class OutputTable:
         values = read_parquet(self.spark, schema, folder).select(column).distinct().collect()
         return {value: f"{batch}/{column}={value}" for (value,) in values}
 
-    def commit(self, part: str, position: int | None = None) -> None:
-        """Make a written part count."""
+    def commit(
+        self, part: str, position: int | None = None, properties: dict[str, Any] | None = None
+    ) -> None:
+        """Make a written part count, and add ``properties`` to the stored ones."""
         manifest = self._manifest()
         if manifest.has_passed(position):
             return
-        parts = [*manifest.parts, part]
-        if self.key and len(parts) >= MAX_PARTS:
-            current = self._current(self._scan(parts), parts)
-            parts = [self._write_part(current.orderBy(*self.key), manifest)]
-        manifest = replace(manifest, parts=parts, commits=manifest.commits + 1)
-        if position is not None:
-            manifest = replace(manifest, position=position)
+        manifest = replace(
+            self._with_part(manifest, part),
+            commits=manifest.commits + 1,
+            position=manifest.position if position is None else position,
+            properties=manifest.properties | (properties or {}),
+        )
         self._document.write(vars(manifest))
 
+    def _with_part(self, manifest: _Manifest, part: str) -> _Manifest:
+        store, path = hadoop_path(self.spark, f"{self.folder}/{part}")
+        n_bytes = sum(file.getLen() for file in store.listStatus(path))
+        parts = [*manifest.parts, part]
+        if n_bytes >= FULL_PART_BYTES:
+            return replace(manifest, parts=parts)
+        tier = math.ceil(math.log(max(n_bytes / SMALL_PART_BYTES, 1), PARTS_PER_MERGE))
+        tiers = manifest.tiers | {part: tier}
+        alike = [name for name in tiers if tiers[name] == tier]
+        if len(alike) < PARTS_PER_MERGE:
+            return replace(manifest, parts=parts, tiers=tiers)
+        others = replace(
+            manifest,
+            parts=[name for name in parts if name not in alike],
+            tiers={name: tiers[name] for name in tiers if name not in alike},
+        )
+        return self._with_part(others, self._write(self._newest(self._scan(alike), alike)))
+
     def _add(self, rows: DataFrame, position: int | None) -> None:
         manifest = self._manifest()
         if not manifest.has_passed(position):
             self.commit(self._write_part(rows, manifest), position)
 
     def _write_part(self, rows: DataFrame, manifest: _Manifest) -> str:
-        part = unique_name("part")
         commit = F.lit(manifest.commits).cast("bigint").alias(_COMMIT)
-        conformed = rows.to(self.schema.toNullable())
-        conformed.select("*", commit).write.parquet(f"{self.folder}/{part}")
+        return self._write(rows.to(self.schema.toNullable()).select("*", commit))
+
+    def _write(self, stored: DataFrame) -> str:
+        """Files are in key order, so that a lookup can skip most of their pages."""
+        part = unique_name("part")
+        ordered = stored.sortWithinPartitions(*self.key) if self.key else stored
+        ordered.write.parquet(f"{self.folder}/{part}")
         return part
 
     def _scan(self, parts: list[str]) -> DataFrame:
         stored = self.schema.toNullable().add(_COMMIT, LongType())
         return read_parquet(self.spark, stored, *(f"{self.folder}/{part}" for part in parts))
 
-    def _current(self, stored: DataFrame, parts: list[str]) -> DataFrame:
+    def _newest(self, stored: DataFrame, parts: list[str]) -> DataFrame:
         if self.key and len(parts) > 1:
-            stored = latest_per_key(stored, self.key, self._newest_by)
-        return stored.select(*self.schema.names)
+            return latest_per_key(stored, self.key, self._newest_by)
+        return stored
 
     def _empty_manifest(self) -> _Manifest:
         return _Manifest(self.schema.jsonValue(), self.key, self._newest_by)

@@ -43,9 +43,13 @@ class PerFileOutput:
         self._files.upsert(report.withColumn("load_id", load_id))
 
     def files(self) -> DataFrame:
-        """The report of every finished file."""
+        """The report of every file that has been read."""
         return self._files.read().drop("load_id")
 
+    def finished_files(self) -> DataFrame:
+        """The report of the files that were accepted. A refused one may yet be mended."""
+        return self.files().where(F.col("status") == "ok")
+
     def rows(self) -> DataFrame:
         """The rows of each file's last load."""
         return self._of_last_loads(self._rows)

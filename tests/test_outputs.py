@@ -7,7 +7,7 @@ from panelgrade.sources import outputs
 from panelgrade.sources.documents import STAGED_SUFFIX, Document
 from panelgrade.sources.inputs import small_frame
 from panelgrade.sources.outputs import OutputTable
-from tests.helpers import SimulatedStop, rows_of, stop_at_commit
+from tests.helpers import SimulatedStop, rows_of, settings, stop_at_commit
 
 SCHEMA = "id bigint, version int, value string"
 
@@ -76,7 +76,7 @@ def test_a_replayed_position_is_skipped(spark, folder, frame):
 
 
 def test_the_last_upsert_wins_also_across_compaction(spark, folder, frame, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PARTS", 3)
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 3)
     table = OutputTable(spark, folder, SCHEMA, ["id"])
     table.upsert(frame((1, 9, "a"), (2, 9, "kept")))
     for value in ("b", None, "d", None, "f"):
@@ -87,6 +87,37 @@ def test_the_last_upsert_wins_also_across_compaction(spark, folder, frame, monke
     assert rows_of(table.lookup(spark.range(0))) == []
 
 
+def test_small_commits_never_rewrite_a_large_part(spark, folder, frame, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 3)
+    table = OutputTable(spark, folder, SCHEMA, ["id"])
+    table.upsert(spark.range(400_000).selectExpr("id", "1 AS version", "string(id) AS value"))
+    history = set(table.read().inputFiles())
+    for version in range(2, 9):
+        table.upsert(frame((7, version, "corrected")))
+    assert history < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) < len(history) + 3
+    assert rows_of(table.lookup(spark.range(7, 9))) == [(7, 8, "corrected"), (8, 1, "8")]
+
+
+def test_appended_parts_are_merged_too(spark, folder, frame, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_MERGE", 3)
+    table = OutputTable(spark, folder, SCHEMA)
+    for _ in range(7):
+        table.append(frame((1, 1, "copy")))
+    assert rows_of(table.read()) == [(1, 1, "copy")] * 7
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) < 3
+
+
+def test_an_old_key_among_recent_ones_reads_only_its_own_range(spark, folder):
+    table = OutputTable(spark, folder, SCHEMA, ["id"])
+    table.upsert(spark.range(1_000_000).selectExpr("id", "1 AS version", "'x' AS value"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.lookup(spark.range(999_000, 1_001_000).union(spark.range(5, 6)))
+        assert len(found.collect()) == 1001
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 1001 <= scan.metrics().apply("numOutputRows").value() < 50_000
+
+
 def test_staged_parts_count_only_once_committed(spark, folder, frame):
     table = OutputTable(spark, folder, SCHEMA, ["id"], newest_by="version")
     rows = frame((1, 2, "high"), (1, 1, "low"), (2, 1, "other"))
