@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from panelgrade.models.trainers import PRODUCTION_TRAINERS
+
 type Handler = Callable[[SparkSession, Namespace], None]
 
 
@@ -24,6 +26,13 @@ class Commands:
         return parser
 
 
+def add_kind(parser: ArgumentParser) -> None:
+    """Add the option that picks a model family."""
+    parser.add_argument(
+        "--kind", default="logistic", choices=PRODUCTION_TRAINERS, help="default: %(default)s"
+    )
+
+
 def add_interval(parser: ArgumentParser) -> None:
     """Add the option that keeps a stream running."""
     parser.add_argument(

@@ -2,20 +2,28 @@
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from panelgrade.cli.commands import Commands, add_interval
-from panelgrade.functions.cells import SEPARATORS
+from panelgrade.cli.commands import Commands, add_interval, add_kind
 from panelgrade.jobs.import_model import TrainingEvidence, import_bare_model
 from panelgrade.jobs.load import load_files
+from panelgrade.jobs.own_columns import score_by_name, train_per_feature_set
 from panelgrade.jobs.predict import evaluate_files, predict_path
 from panelgrade.jobs.train import train_on_files
 from panelgrade.jobs.tune import GridSearch
-from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer, Trainer
+from panelgrade.models.trainers import (
+    PRODUCTION_TRAINERS,
+    BoostedTrainer,
+    ForestTrainer,
+    LogisticTrainer,
+    Trainer,
+)
 from panelgrade.operators.metrics import format_f1
+from panelgrade.operators.own_columns import NumberedCells
 from panelgrade.operators.searches import Grid
 from panelgrade.session import shared_folder, unique_name
-from panelgrade.sources.delimited import ROLES, read_delivery
+from panelgrade.sources.delimited import ROLES, SEPARATOR_CHOICES, read_delivery
+from panelgrade.sources.inputs import escape_glob
 from panelgrade.streaming.ingest import Ingest, landed_files, watch_folder
 
 _TRAINING_PATHS = {
@@ -48,6 +56,22 @@ def tune_boosted(spark: SparkSession, args: Namespace) -> None:
     _train(spark, args, GridSearch(results, grid, args.parallelism))
 
 
+def train_own_columns(spark: SparkSession, args: Namespace) -> None:
+    """Train and save a model for each set of numeric columns that the training files have."""
+    parsed = NumberedCells.parse(read_delivery(spark, args.train, "train", args.sep))
+    reports = _report_folder(spark, args)
+    for own in train_per_feature_set(parsed, PRODUCTION_TRAINERS[args.kind], args.output, reports):
+        print(f"{own.folder}: fitted on {own.training_rows} lines of {', '.join(own.features)}")
+        _score_by_name(parsed, own.folder, f"{reports}/{own.model_file_id}")
+    print(f"The columns used and left out are listed in {reports}/columns")
+
+
+def score_own_columns(spark: SparkSession, args: Namespace) -> None:
+    """Write the grades that a model of train-own-columns gives the files that have its columns."""
+    parsed = NumberedCells.parse(read_delivery(spark, args.input, "test", args.sep))
+    _score_by_name(parsed, args.model, _report_folder(spark, args)).write.parquet(args.output)
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Report the weighted F1 of a saved model of any kind on test files."""
     delivery = read_delivery(spark, args.test, "test", args.sep)
@@ -87,6 +111,15 @@ def _train(spark: SparkSession, args: Namespace, trainer: Trainer) -> None:
     print(format_f1("Validation", result.f1))
 
 
+def _score_by_name(parsed: NumberedCells, model_folder: str, reports: str) -> DataFrame:
+    predictions = score_by_name(parsed, model_folder, reports)
+    files = predictions.sparkSession.read.parquet(f"{escape_glob(reports)}/files")
+    for file in files.orderBy("file_path").toLocalIterator():
+        is_ok = file.status == "ok"
+        print(format_f1(file.file_path, file.f1) if is_ok else f"{file.file_path}: {file.status}")
+    return predictions
+
+
 def _report_folder(spark: SparkSession, args: Namespace) -> str:
     return f"{args.reports or shared_folder(spark)}/{unique_name('screening')}"
 
@@ -118,11 +151,21 @@ def register(commands: Commands) -> None:
     evaluating.add_argument("test", help="the test files")
     evaluating.add_argument("model", help="the model folder")
 
+    own = commands.add(
+        train_own_columns, train="the training files", output="the parent of the model folders"
+    )
+    add_kind(own)
+    by_name = commands.add(
+        score_own_columns, input="the files", model="the model folder", output="a new folder"
+    )
+
     screening = [logistic, forest, boosted, tuned, evaluating]
     for parser in screening:
         parser.add_argument(
             "--strict", action="store_true", help="stop at any refused file or unusable line"
         )
+    screening += [own, by_name]
+    for parser in screening:
         parser.add_argument(
             "--reports",
             metavar="PATH",
@@ -146,7 +189,11 @@ def register(commands: Commands) -> None:
     )
     for parser in (*screening, loading, watching, predicting, importing):
         parser.add_argument(
-            "--sep", default=";", choices=SEPARATORS, metavar="SEP", help="';' (default) or ','"
+            "--sep",
+            default=";",
+            choices=SEPARATOR_CHOICES,
+            metavar="SEP",
+            help="';' (default), ',' or 'auto' to go by each file's header",
         )
 
 

@@ -6,15 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelgrade.cli.commands import Commands, add_interval
+from panelgrade.cli.commands import Commands, add_interval, add_kind
 from panelgrade.errors import InputError
+from panelgrade.jobs import any_table
 from panelgrade.jobs.compare import compare_models
 from panelgrade.jobs.merge_predictions import merge_predictions
 from panelgrade.jobs.prepare import PreparedSets, prepare_sets
 from panelgrade.jobs.retrain import retrain
 from panelgrade.jobs.run_metrics import record_run_metrics
 from panelgrade.jobs.tune import refit_logged_winner
-from panelgrade.models.trainers import LogisticTrainer
+from panelgrade.models.trainers import PRODUCTION_TRAINERS, LogisticTrainer
 from panelgrade.operators.metrics import format_f1
 from panelgrade.operators.sample_sets import SampleSets
 from panelgrade.plans import (
@@ -70,6 +71,21 @@ def read(spark: SparkSession, args: Namespace) -> None:
     _hand_over(rows, args)
 
 
+def train_table(spark: SparkSession, args: Namespace) -> None:
+    """Train, validate and save a model on named columns of any two Parquet tables."""
+    tables = spark.read.parquet(args.train), spark.read.parquet(args.validate)
+    result = any_table.train_on_tables(
+        *tables, args.features, args.class_column, PRODUCTION_TRAINERS[args.kind], args.output
+    )
+    print(format_f1("Validation", result.f1))
+
+
+def score_table(spark: SparkSession, args: Namespace) -> None:
+    """Predict the class of each complete row of a Parquet table that has the model's features."""
+    table = spark.read.parquet(args.input)
+    _hand_over(any_table.score_table(table, load_model(spark, args.model)), args)
+
+
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Index and assemble the training and validation sets, and store them."""
     sets = SampleSets.read(spark, args.data)
@@ -103,8 +119,10 @@ def retrain_logistic(spark: SparkSession, args: Namespace) -> None:
 
 def export_models(spark: SparkSession, args: Namespace) -> None:
     """Save every model of the catalog as a model folder."""
-    for folder in save_models(spark, ModelCatalog(spark, args.data).models(), args.output).values():
-        print(folder)
+    catalog = ModelCatalog(spark, args.data)
+    for group in catalog.groups(catalog.entries()):
+        for folder in save_models(spark, catalog.load(group), args.output).values():
+            print(folder)
 
 
 def publish_model(spark: SparkSession, args: Namespace) -> None:
@@ -114,7 +132,7 @@ def publish_model(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_feed(spark: SparkSession, args: Namespace) -> None:
-    """Merge the feed's new days into the table of current predictions."""
+    """Merge the feed's new and changed days into the table of current predictions."""
     feed = read_table(spark, args.data, "incoming_samples")
     merge_predictions(feed, load_model(spark, args.model), args.output)
 
@@ -176,7 +194,14 @@ def register(commands: Commands) -> None:
     reading = commands.add(read)
     reading.add_argument("folder", help="a table, or the output folder of predict or load")
     reading.add_argument("--part", choices=_PER_FILE_PARTS, help="needed for predict and load")
-    for parser in (querying, reading):
+    fitting = commands.add(
+        train_table, train="the training table", validate="the held-out table", output="the model"
+    )
+    fitting.add_argument("--features", required=True, nargs="+", metavar="COLUMN")
+    fitting.add_argument("--class-column", required=True, metavar="COLUMN")
+    add_kind(fitting)
+    predicting = commands.add(score_table, input="the table", model="the model folder")
+    for parser in (querying, reading, predicting):
         parser.add_argument("--output", metavar="PATH", help="a new folder for the result")
 
     preparing = commands.add(prepare, data=_DATA, output="the folder of the prepared sets")

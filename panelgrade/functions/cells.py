@@ -59,6 +59,12 @@ def cell_text(cell: Column) -> Column:
     return F.when(is_quoted, F.substring(text, 2, F.length(text) - 2)).otherwise(text)
 
 
+def cell_number(cell: Column) -> Column:
+    """A cell as a double, if it is written like a number. It may still be too large to be one."""
+    text = cell_text(cell)
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
+
+
 def fits_int(number: Column) -> Column:
     """True if the number lies in the signed 32-bit range."""
     return number.between(-(2**31), 2**31 - 1)

@@ -13,6 +13,16 @@ NUM_FOLDS = 3
 _DRAW_RESOLUTION = 1_000_000_000
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_names(features: Sequence[str]) -> list[str]:
+    """Stand-ins for feature names that may differ only in case, or clash with other columns."""
+    return [f"x{at}" for at in range(len(features))]
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")
@@ -20,7 +30,7 @@ def is_finite(value: Column) -> Column:
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
     """True if every feature is a finite number; never null."""
-    all_finite = " AND ".join(f"abs(`{name}`) < double('Infinity')" for name in features)
+    all_finite = " AND ".join(f"abs({quoted(name)}) < double('Infinity')" for name in features)
     return F.expr(f"coalesce({all_finite}, false)")
 
 

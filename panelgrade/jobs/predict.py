@@ -88,10 +88,11 @@ def evaluate_files(
 def write_predictions(delivery: Delivery, model: Classifier, folder: str) -> PerFileOutput:
     """Store a prediction for every complete line of the 'test' files that ``folder`` lacks.
 
+    A file that was refused before is read again.
     probability is that of the predicted grade, and null for a model that only has margins.
     """
     output = PerFileOutput(delivery.files.sparkSession, folder, PREDICTION_SCHEMA)
-    unfinished = delivery.without(output.files())
+    unfinished = delivery.without(output.finished_files())
     parse_into(output, unfinished, partial(_predictions, model), records.rejected_lines)
     return output
 
@@ -99,12 +100,11 @@ def write_predictions(delivery: Delivery, model: Classifier, folder: str) -> Per
 def _predictions(model: Classifier, parsed: DataFrame) -> DataFrame:
     lines = records.usable_lines(parsed, "test")
     scores = F.col("scores")
-    probability = F.array_max(model.confidences(scores)) if model.has_probabilities else F.lit(None)
     return lines.withColumn("scores", model.scores()).select(
         *LINE_KEY,
         "quality",
         class_at(model.classes, best_index(scores)).alias("predicted_quality"),
-        probability.alias("probability"),
+        model.top_probability(scores).alias("probability"),
     )
 
 
@@ -120,7 +120,7 @@ def predict_path(
     model = load_model(spark, model_folder)
     output = PerFileOutput(spark, folder, PREDICTION_SCHEMA)
     listed = small_frame(spark, [(uri,) for uri in list_files(spark, path)], "file_path string")
-    unfinished = listed.join(output.files(), "file_path", "left_anti").collect()
+    unfinished = listed.join(output.finished_files(), "file_path", "left_anti").collect()
     for uris in batched(sorted(uri for (uri,) in unfinished), files_per_commit):
         write_predictions(read_files(spark, uris, "test", sep), model, folder)
     return output

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelgrade.errors import ModelError
-from panelgrade.functions.samples import is_complete
+from panelgrade.functions.samples import is_complete, quoted
 from panelgrade.functions.scores import best_index, class_at, softmax
 from panelgrade.models import tree_walk
 from panelgrade.models.tree_walk import Tree, TreeWalker
@@ -68,6 +68,12 @@ class Classifier(ABC):
         """``scores`` as they are shown to users: probabilities, or margins for boosted trees."""
         return scores
 
+    def top_probability(self, scores: Column) -> Column:
+        """The probability of the predicted class; null for a model that only has margins."""
+        if not self.has_probabilities:
+            return F.lit(None).cast("double")
+        return F.array_max(self.confidences(scores))
+
     def predicted_index(self, where: Column | None = None) -> Column:
         """The predicted class index; null for samples that are incomplete or not in ``where``."""
         is_wanted = is_complete(self.features)
@@ -116,7 +122,7 @@ class LogisticModel(Classifier):
 
     def _class_score(self, intercept: float, weights: list[float]) -> Column:
         products = zip(weights, self.features, strict=True)
-        terms = [f"{weight!r}D * `{name}`" for weight, name in products]
+        terms = [f"{weight!r}D * {quoted(name)}" for weight, name in products]
         return F.expr(" + ".join([*terms, f"{intercept!r}D"]))
 
     def _best_index(self, is_wanted: Column) -> Column:
@@ -159,7 +165,7 @@ class TreeEnsemble(Classifier):
             offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, result.ravel())
 
-        features = [F.col(f"`{name}`").cast("double") for name in self.features]
+        features = [F.col(quoted(name)).cast("double") for name in self.features]
         return F.arrow_udf(run, result_type)(is_wanted, *features)
 
     def _require_small(self, trees: Sequence[Tree]) -> None:

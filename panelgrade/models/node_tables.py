@@ -22,7 +22,7 @@ def fetch_records(model_rows: DataFrame) -> list[Record]:
     """Collect rows that describe models, refusing more than could be sent on to the executors."""
     fetched = model_rows.limit(MAX_NODES + 1).toArrow()
     if fetched.num_rows > MAX_NODES:
-        raise ModelError(f"these models take more than {MAX_NODES} rows; load fewer at a time")
+        raise ModelError(f"more than {MAX_NODES} rows of weights cannot be served at once")
     return fetched.to_pylist()
 
 

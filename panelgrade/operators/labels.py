@@ -35,7 +35,11 @@ def class_order(column: str) -> list[Column]:
 
 def index_table(rows: DataFrame, column: str) -> DataFrame:
     """Each class with its n_rows and label_index, for classes of any type and number."""
-    counts = class_counts(rows, column)
+    return number_classes(class_counts(rows, column), column)
+
+
+def number_classes(counts: DataFrame, column: str) -> DataFrame:
+    """Add the label_index to a table with one row per class and its n_rows."""
     numbered = with_total_before(counts, "label_index", F.lit(1), [], class_order(column))
     return numbered.withColumn("label_index", F.col("label_index").cast("int"))
 
@@ -50,11 +54,7 @@ class ClassIndex:
     @classmethod
     def fit(cls, samples: DataFrame) -> Self:
         """Index the non-null values of the quality column."""
-        return cls.from_counts(class_counts(samples, "quality"))
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame) -> Self:
-        """Index a table with one row per quality and its n_rows."""
+        counts = class_counts(samples, "quality")
         found = counts.orderBy(*class_order("quality")).take(MAX_CLASSES + 1)
         if len(found) > MAX_CLASSES:
             raise InputError(f"quality has more than {MAX_CLASSES} distinct values")

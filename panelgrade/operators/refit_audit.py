@@ -38,17 +38,13 @@ def audit_refit(lines: DataFrame, models: Mapping[int, Classifier]) -> DataFrame
 
 
 def _confusion_cells(lines: DataFrame, models: Mapping[int, Classifier]) -> DataFrame:
-    def outputs(model_id: int) -> dict[str, Column]:
-        model = models[model_id]
-        predicted = model.predicted_index()
-        return {
-            "model_index": index_of(model.classes, F.col("quality")),
-            "predicted_index": predicted,
-            "predicted_quality": class_at(model.classes, predicted),
-        }
+    def outputs(model_id: int) -> list[Column]:
+        classes, predicted = models[model_id].classes, models[model_id].predicted_index()
+        return [index_of(classes, F.col("quality")), predicted, class_at(classes, predicted)]
 
     graded = lines.where(F.col("quality").isNotNull())
-    scored = side_by_side(graded, ["file_id", "quality"], "model_id", models, outputs)
+    fields = "model_index int, predicted_index int, predicted_quality int"
+    scored = side_by_side(graded, ["file_id", "quality"], "model_id", models, fields, outputs)
     return scored.groupBy(*scored.columns).agg(F.count("*").alias("n_lines"))
 
 

@@ -4,17 +4,15 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from panelgrade.errors import ModelError
 from panelgrade.functions.samples import is_complete, is_usable
 from panelgrade.functions.scores import best_index
 from panelgrade.models.classifiers import BoostedModel, Classifier
 from panelgrade.operators.metrics import evaluate
 
-CHANGES_FIELDS = (
-    "old_quality int, new_quality int, n_samples bigint, n_graded bigint, n_old_right bigint, "
-    "n_new_right bigint"
-)
+# More models in one scan would make its generated code too large to compile.
+MODELS_PER_SCAN = 16
 
 
 def side_by_side[Name](
@@ -22,20 +20,22 @@ def side_by_side[Name](
     keep: Sequence[str],
     name_column: str,
     names: Collection[Name],
-    outputs: Callable[[Name], dict[str, Column]],
+    fields: str,
+    outputs: Callable[[Name], list[Column]],
 ) -> DataFrame:
-    """One row per sample and name: the kept columns, the name and the name's ``outputs``."""
-    if not names:
-        raise ModelError("there is no model to score with")
+    """One row per sample and name: the kept columns, the name and its ``outputs`` as ``fields``.
+
+    Names are numbers if their column is model_id, and else texts. There may be none.
+    """
+    name_type = "bigint" if name_column == "model_id" else "string"
+    row_type = StructType.fromDDL(f"{name_column} {name_type}, {fields}")
     variants = {
-        f"_variant_{at}": F.struct(
-            F.lit(name).cast("bigint" if isinstance(name, int) else "string").alias(name_column),
-            *(column.alias(output) for output, column in outputs(name).items()),
-        )
+        f"_variant_{at}": F.struct(F.lit(name), *outputs(name)).cast(row_type)
         for at, name in enumerate(names)
     }
     # A projection computes an expression that several outputs share once; a generator would not.
-    return samples.withColumns(variants).select(*keep, F.inline(F.array(*variants)))
+    per_name = F.inline(F.array(*variants).cast(ArrayType(row_type)))
+    return samples.withColumns(variants).select(*keep, per_name)
 
 
 def predict_with_each[Name](
@@ -50,7 +50,8 @@ def predict_with_each[Name](
         keep,
         name_column,
         models,
-        lambda name: {"predicted_quality": models[name].prediction()},
+        "predicted_quality int",
+        lambda name: [models[name].prediction()],
     )
 
 
@@ -69,20 +70,18 @@ def score_by_class(
     ``value_column``, and is_predicted.
     """
 
-    def outputs(model_id: int) -> dict[str, Column]:
+    def outputs(model_id: int) -> list[Column]:
         model = models[model_id]
-        return {
-            "classes": F.lit(model.classes),
-            "confidences": model.confidences(F.col(f"scores_{model_id}")),
-            "best": F.col(f"best_{model_id}"),
-        }
+        confidences = model.confidences(F.col(f"scores_{model_id}"))
+        return [F.lit(model.classes), confidences, F.col(f"best_{model_id}")]
 
     columns = {}
     for model_id, model in models.items():
         scores = model.scores()
         columns |= {f"scores_{model_id}": scores, f"best_{model_id}": best_index(scores)}
     with_scores = samples.where(is_complete()).withColumns(columns)
-    scored = side_by_side(with_scores, ["sample_id"], "model_id", models, outputs)
+    fields = "classes array<int>, confidences array<double>, best int"
+    scored = side_by_side(with_scores, ["sample_id"], "model_id", models, fields, outputs)
     return scored.select("*", F.posexplode("confidences").alias("index", value_column)).select(
         "model_id",
         "sample_id",
@@ -95,11 +94,11 @@ def score_by_class(
 def evaluate_by_iteration(samples: DataFrame, models: Mapping[int, BoostedModel]) -> DataFrame:
     """``evaluate`` per model_id and n_iterations, as if boosting had stopped there."""
 
-    def outputs(model_id: int) -> dict[str, Column]:
-        model = models[model_id]
-        return {"classes": F.lit(model.classes), "indices": model.staged_indices()}
+    def outputs(model_id: int) -> list[Column]:
+        return [F.lit(models[model_id].classes), models[model_id].staged_indices()]
 
-    staged = side_by_side(samples.where(is_usable()), ["quality"], "model_id", models, outputs)
+    usable, fields = samples.where(is_usable()), "classes array<int>, indices array<int>"
+    staged = side_by_side(usable, ["quality"], "model_id", models, fields, outputs)
     predictions = staged.select("*", F.posexplode("indices").alias("stage", "index")).select(
         "model_id",
         (F.col("stage") + 1).alias("n_iterations"),
@@ -114,14 +113,14 @@ def prediction_changes[Name](
 ) -> DataFrame:
     """Cross the predictions of an old and a new model on the complete samples, for each pair.
 
-    Returns the pair's name and ``CHANGES_FIELDS``.
+    Returns the pair's name, old_quality, new_quality and the counts of their samples.
     """
 
-    def outputs(name: Name) -> dict[str, Column]:
-        old, new = pairs[name]
-        return {"old_quality": old.prediction(), "new_quality": new.prediction()}
+    def outputs(name: Name) -> list[Column]:
+        return [model.prediction() for model in pairs[name]]
 
-    predicted = side_by_side(samples.where(is_complete()), ["quality"], name_column, pairs, outputs)
+    complete, fields = samples.where(is_complete()), "old_quality int, new_quality int"
+    predicted = side_by_side(complete, ["quality"], name_column, pairs, fields, outputs)
     return predicted.groupBy(name_column, "old_quality", "new_quality").agg(
         F.count("*").alias("n_samples"),
         F.count("quality").alias("n_graded"),

@@ -13,6 +13,7 @@ from panelgrade.operators.sample_sets import SampleSets, read_samples, stack_set
 from panelgrade.schema import SAMPLE_KEY
 from panelgrade.session import work_folder
 from panelgrade.sources.inputs import read_table
+from panelgrade.sources.outputs import OutputTable
 
 
 def strict_input_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -31,9 +32,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the class index of the training set; the commonest grade gets 0."""
-    index = ClassIndex.fit(read_samples(spark, data_dir, "train"))
-    index.save(spark, f"{work_folder(spark, 'index')}/classes.json")
-    return index.as_frame(spark)
+    index = labels.index_table(read_samples(spark, data_dir, "train"), "quality")
+    table = OutputTable(spark, work_folder(spark, "index"), index.schema)
+    table.replace(index)
+    return table.read()
 
 
 def label_index_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Scoring with, and comparing, the models in the catalog."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelgrade.functions.samples import is_sampled, is_usable
 from panelgrade.jobs.merge_predictions import merge_predictions
 from panelgrade.jobs.predict import PREDICTION_SCHEMA, evaluate_files, write_predictions
-from panelgrade.models.classifiers import MODEL_KINDS
+from panelgrade.models.classifiers import MODEL_KINDS, Classifier
 from panelgrade.operators import metrics, records, scoring
 from panelgrade.operators.metrics import F1_DECIMALS, evaluate
 from panelgrade.operators.refit_audit import audit_refit
@@ -39,22 +41,19 @@ def score_saved_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_f1_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each boosted model's validation F1 after every iteration, to choose how many are needed."""
-    models = ModelCatalog(spark, data_dir).models("boosted")
-    scores = scoring.evaluate_by_iteration(read_samples(spark, data_dir, "validation"), models)
+    score = partial(scoring.evaluate_by_iteration, read_samples(spark, data_dir, "validation"))
+    scores = ModelCatalog(spark, data_dir).map_groups(score, "boosted")
     n_rounds = F.col("n_iterations").alias("n_rounds")
     return scores.select("model_id", n_rounds, "n_rows", "n_correct", "f1")
 
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models ranked by their weighted F1 on the usable validation samples."""
-    models = ModelCatalog(spark, data_dir).models()
-    usable = read_samples(spark, data_dir, "validation").where(is_usable())
-    scores = evaluate(scoring.predict_with_each(usable, models, ["quality"]), ["model_id"])
-    kinds = [(model_id, model.kind) for model_id, model in models.items()]
+    scores = evaluate(_validation_cells(spark, data_dir), ["model_id"], weight="count")
     # The window has one row per model.
     rank = F.rank().over(Window.orderBy(F.round("f1", F1_DECIMALS).desc()))
     return (
-        small_frame(spark, kinds, "model_id bigint, model_kind string")
+        read_table(spark, data_dir, "saved_models")
         .join(scores, "model_id")
         .select("model_id", "model_kind", "n_rows", "accuracy", "f1", rank.alias("f1_rank"))
     )
@@ -62,24 +61,24 @@ def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation precision, recall and F1 per grade, to see which grades it misses."""
-    totals = metrics.class_totals(_validation_predictions(spark, data_dir), ["model_id"])
+    totals = metrics.class_totals(_validation_cells(spark, data_dir), ["model_id"], weight="count")
     per_class = metrics.with_class_metrics(totals).drop("n_rows", "n_scored")
     return per_class.withColumnRenamed("class", "quality")
 
 
 def saved_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's validation confusion matrix, to see what it mistakes each grade for."""
-    return metrics.confusion_counts(_validation_predictions(spark, data_dir), ["model_id"])
+    cells = _validation_cells(spark, data_dir)
+    return metrics.confusion_counts(cells, ["model_id"], weight="count")
 
 
 def sampled_f1_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's F1 on the same repeatable tenth of the validation set, as a quick check."""
-    models = ModelCatalog(spark, data_dir).models()
     usable = read_samples(spark, data_dir, "validation").where(is_usable())
-    sample = usable.where(is_sampled(SAMPLE_KEY, QUICK_CHECK_FRACTION))
-    scores = evaluate(scoring.predict_with_each(sample, models, ["quality"]), ["model_id"])
+    cells = _validation_cells(spark, data_dir, is_sampled(SAMPLE_KEY, QUICK_CHECK_FRACTION))
+    scores = evaluate(cells, ["model_id"], weight="count")
     return (
-        small_frame(spark, [(model_id,) for model_id in models], "model_id bigint")
+        read_table(spark, data_dir, "saved_models")
         .join(scores, "model_id", "left")
         .select(
             "model_id",
@@ -92,8 +91,12 @@ def sampled_f1_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each model over another one, load it back, and count the predictions that changed."""
-    originals = ModelCatalog(spark, data_dir).models()
-    models = list(originals.values())
+    samples = read_samples(spark, data_dir, "validation")
+    return ModelCatalog(spark, data_dir).map_groups(partial(_save_and_reload, samples))
+
+
+def _save_and_reload(samples: DataFrame, originals: dict[int, Classifier]) -> DataFrame:
+    spark, models = samples.sparkSession, list(originals.values())
     predecessors = dict(zip(originals, models[-1:] + models[:-1], strict=True))
     folders = save_models(spark, predecessors, work_folder(spark, "models"))
     pairs = {}
@@ -101,7 +104,6 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         save_model(spark, originals[model_id], folder)
         pairs[model_id] = (originals[model_id], load_model(spark, folder))
 
-    samples = read_samples(spark, data_dir, "validation")
     changed = F.when(F.col("old_quality") != F.col("new_quality"), F.col("n_samples"))
     counts = (
         scoring.prediction_changes(samples, pairs, "model_id")
@@ -127,10 +129,9 @@ def model_swap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = catalog.entries()
     last_two = [[entry for entry in entries if entry.kind == kind][-2:] for kind in MODEL_KINDS]
     swaps = [pair for pair in last_two if len(pair) == 2]
-    models = catalog.load([entry for pair in swaps for entry in pair])
+    groups = catalog.groups([entry for pair in swaps for entry in pair])
+    models = reduce(dict.__or__, map(catalog.load, groups))
     pairs = {new.kind: (models[old.model_id], models[new.model_id]) for old, new in swaps}
-    if not pairs:
-        return small_frame(spark, [], f"model_kind string, {scoring.CHANGES_FIELDS}")
     samples = current_samples(read_table(spark, data_dir, "incoming_samples"))
     return scoring.prediction_changes(samples, pairs, "model_kind")
 
@@ -155,10 +156,13 @@ def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_f1_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted F1 of every model, loaded from its folder, on every readable test file."""
-    models = ModelCatalog(spark, data_dir).models()
-    folders = save_models(spark, models, work_folder(spark, "models"))
     test_files = landed_delivery(spark, data_dir).only("test")
-    return evaluate_files(test_files, folders, work_folder(spark, "screening")).by_file
+
+    def evaluate_saved(models: dict[int, Classifier]) -> DataFrame:
+        folders = save_models(spark, models, work_folder(spark, "models"))
+        return evaluate_files(test_files, folders, work_folder(spark, "screening")).by_file
+
+    return ModelCatalog(spark, data_dir).map_groups(evaluate_saved)
 
 
 def predict_to_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +178,24 @@ def predict_to_folder_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_refit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logistic model and test file: the true F1, and that under the file's own index."""
     parsed = records.parse_lines(landed_delivery(spark, data_dir).only("test"))
-    models = ModelCatalog(spark, data_dir).models("logistic")
-    return audit_refit(records.usable_lines(parsed, "test"), models)
+    audit = partial(audit_refit, records.usable_lines(parsed, "test"))
+    return ModelCatalog(spark, data_dir).map_groups(audit, "logistic")
 
 
-def _validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = read_samples(spark, data_dir, "validation").where(is_usable())
-    return scoring.predict_with_each(usable, ModelCatalog(spark, data_dir).models(), ["quality"])
+def _validation_cells(
+    spark: SparkSession, data_dir: str, is_wanted: Column | bool = True
+) -> DataFrame:
+    """The count of usable validation samples per model_id, quality and predicted_quality."""
+    usable = read_samples(spark, data_dir, "validation").where(is_usable() & is_wanted)
+
+    def count(models: dict[int, Classifier]) -> DataFrame:
+        predictions = scoring.predict_with_each(usable, models, ["quality"])
+        return predictions.groupBy(*predictions.columns).count()
+
+    return ModelCatalog(spark, data_dir).map_groups(count)
 
 
 def _score_validation(spark: SparkSession, data_dir: str, kind: str, column: str) -> DataFrame:
-    models = ModelCatalog(spark, data_dir).models(kind)
-    return scoring.score_by_class(read_samples(spark, data_dir, "validation"), models, column)
+    samples = read_samples(spark, data_dir, "validation")
+    score = partial(scoring.score_by_class, samples, value_column=column)
+    return ModelCatalog(spark, data_dir).map_groups(score, kind)

@@ -1,9 +1,10 @@
 """The models published in the tables saved_models, linear_weights and tree_nodes."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from operator import itemgetter
 from typing import Any
 
@@ -11,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelgrade.errors import ModelError, StorageError
-from panelgrade.models.classifiers import BoostedModel, Classifier, ForestModel, LogisticModel
+from panelgrade.models.classifiers import (
+    MAX_NODES,
+    BoostedModel,
+    Classifier,
+    ForestModel,
+    LogisticModel,
+)
 from panelgrade.models.node_tables import (
     ALL_CLASSES,
     Record,
@@ -19,7 +26,9 @@ from panelgrade.models.node_tables import (
     nodes_from_trees,
     trees_from_nodes,
 )
+from panelgrade.operators.scoring import MODELS_PER_SCAN
 from panelgrade.schema import TABLE_SCHEMAS
+from panelgrade.session import stage_table
 from panelgrade.sources.inputs import read_table, small_frame
 
 CATALOG_TABLES = ("saved_models", "linear_weights", "tree_nodes")
@@ -68,6 +77,32 @@ class ModelCatalog:
         """The models of one kind, or of all, by model_id from oldest to newest."""
         return self.load(self.entries(kind))
 
+    def groups(self, entries: Sequence[CatalogEntry]) -> list[list[CatalogEntry]]:
+        """Cut entries, in order, into one or more groups that are small enough to load together."""
+        sizes = {}
+        if len(entries) > 1 and any(entry.kind != LogisticModel.kind for entry in entries):
+            sizes = dict(self._table("tree_nodes").groupBy("model_id").count().collect())
+        groups, n_nodes = [[]], 0
+        for entry in entries:
+            size = sizes.get(entry.model_id, 0)
+            if groups[-1] and (n_nodes + size > MAX_NODES or len(groups[-1]) == MODELS_PER_SCAN):
+                groups.append([])
+                n_nodes = 0
+            groups[-1].append(entry)
+            n_nodes += size
+        return groups
+
+    def map_groups(
+        self, work: Callable[[dict[int, Classifier]], DataFrame], kind: str | None = None
+    ) -> DataFrame:
+        """The union of ``work`` on each group of the models of one kind, or of all.
+
+        A group's result is stored before the next group is loaded, so a catalog may be of any size.
+        """
+        *earlier, last = self.groups(self.entries(kind))
+        results = [stage_table(work(self.load(group))) for group in earlier]
+        return reduce(DataFrame.unionByName, results, work(self.load(last)))
+
     def load(self, entries: Sequence[CatalogEntry]) -> dict[int, Classifier]:
         """Fetch the weights of just these models, with one scan per table that is needed."""
         linear = [entry.model_id for entry in entries if entry.kind == LogisticModel.kind]

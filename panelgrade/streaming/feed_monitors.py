@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelgrade.functions.samples import is_complete
 from panelgrade.functions.scores import index_of
 from panelgrade.models.classifiers import Classifier
-from panelgrade.operators.labels import ClassIndex
+from panelgrade.operators.labels import number_classes
 from panelgrade.operators.metrics import evaluate
 from panelgrade.schema import SAMPLE_KEY
 from panelgrade.sources.model_catalog import ModelCatalog
@@ -20,6 +20,9 @@ from panelgrade.streaming.job import StreamJob, add_counts, revised_counts
 
 log = logging.getLogger(__name__)
 
+# A warning names this many grades at most; the table has them all.
+MAX_GRADES_NAMED = 10
+
 _CELL = ("measured_day", "quality", "predicted_quality")
 _CELL_FIELDS = "measured_day date, quality int, predicted_quality int"
 
@@ -84,15 +87,15 @@ class LiveClassIndex(StreamJob):
         with revised_counts(self._samples, batch, ["quality"], batch_id) as changes:
             add_counts(self._counts, changes, batch_id)
         counts = self._counts.read().where(F.col("n_samples") > 0)
-        index = ClassIndex.from_counts(counts.withColumnRenamed("n_samples", "n_rows"))
         known = self._catalog.newest_entry().classes
-        if unknown := sorted(set(index.classes) - set(known)):
-            log.warning("the newest model does not know the grades %s", unknown)
         self.classes.replace(
-            index.as_frame(self.spark)
+            number_classes(counts.withColumnRenamed("n_samples", "n_rows"), "quality")
             .withColumnRenamed("n_rows", "n_samples")
             .withColumn("model_index", index_of(known, F.col("quality")))
         )
+        unknown = self.classes.read().where("model_index IS NULL").orderBy("label_index")
+        if commonest := [row.quality for row in unknown.take(MAX_GRADES_NAMED)]:
+            log.warning("the newest model does not know grades such as %s", commonest)
 
     def result(self) -> DataFrame:
         return self.classes.read()

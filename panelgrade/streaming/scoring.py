@@ -1,5 +1,7 @@
 """Score the sample feed as it arrives."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from panelgrade.functions.samples import is_complete
 from panelgrade.models.classifiers import Classifier
 from panelgrade.operators.scoring import routed_prediction
 from panelgrade.schema import TABLE_SCHEMAS
+from panelgrade.session import stage_table
 from panelgrade.sources.model_catalog import CatalogEntry, ModelCatalog
 from panelgrade.streaming.job import StreamJob, drop_copies
 
@@ -34,15 +37,21 @@ class ScoreWithNewest(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries, model_id = self._choose_models(batch)
-        models = self._load(entries)
-        scored = (
-            batch.where(is_complete())
-            .withColumn("model_id", model_id.cast("bigint"))
-            .withColumn("predicted_quality", routed_prediction(models, F.col("model_id")))
-        )
-        self.predictions.append(scored, batch_id)
+        complete = batch.where(is_complete()).withColumn("model_id", model_id.cast("bigint"))
+        *earlier, last = self._catalog.groups(entries)
+        scored = []
+        for group in earlier:
+            is_theirs = F.col("model_id").isin([entry.model_id for entry in group]).eqNullSafe(True)
+            scored.append(stage_table(self._score(complete.where(is_theirs), group)))
+            complete = complete.where(~is_theirs)
+        scored.append(self._score(complete, last))
+        self.predictions.append(reduce(DataFrame.unionByName, scored), batch_id)
         self.quarantine.append(batch.where(~is_complete()), batch_id)
 
+    def _score(self, rows: DataFrame, entries: list[CatalogEntry]) -> DataFrame:
+        prediction = routed_prediction(self._load(entries), F.col("model_id"))
+        return rows.withColumn("predicted_quality", prediction)
+
     def result(self) -> DataFrame:
         return self.predictions.read()
 

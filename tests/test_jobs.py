@@ -1,6 +1,6 @@
 """What the batch jobs leave behind, also when they are stopped or run twice."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from panelgrade.jobs.screening import read_quarantine
 from panelgrade.jobs.train import train_on_files, train_on_sets
 from panelgrade.models.trainers import LogisticTrainer
 from panelgrade.operators.sample_sets import SampleSets
-from panelgrade.plans import saved_models, training
-from panelgrade.plans.saved_models_sql import CURRENT_PREDICTIONS
+from panelgrade.plans import saved_models, saved_models_sql, training
 from panelgrade.sources.delimited import read_delivery
 from panelgrade.sources.inputs import read_table
 from panelgrade.sources.model_catalog import ModelCatalog
@@ -122,12 +121,13 @@ def test_merging_goes_on_after_a_stop_and_can_be_repeated(spark, odd_dir, tmp_pa
     merge_predictions(feed.where(F.col("received_at") < in_the_middle_of_a_day), model, folder)
     for _ in range(2):
         table = merge_predictions(feed, model, folder)
-        assert_matches_sql(table.read(), CURRENT_PREDICTIONS, odd_dir)
+        assert_matches_sql(table.read(), saved_models_sql.CURRENT_PREDICTIONS, odd_dir)
 
 
 def test_merged_days_are_skipped_by_the_scan(spark, odd_dir, tmp_path, monkeypatch):
     feed, plans = read_table(spark, odd_dir, "incoming_samples"), []
-    table = merge_predictions(feed, constant_model(5), str(tmp_path))
+    earlier = feed.where("received_at < '2025-03-05'")
+    table = merge_predictions(earlier, constant_model(5), str(tmp_path))
 
     def spy(table, column, rows):
         plans.append(physical_plan(rows))
@@ -138,6 +138,44 @@ def test_merged_days_are_skipped_by_the_scan(spark, odd_dir, tmp_path, monkeypat
     assert "GreaterThanOrEqual(received_at,2025-03-05T00:00)" in plans[0]
 
 
+def test_no_day_is_ever_closed_to_late_rows(spark, tmp_path):
+    arrivals = [(2025, 3, 1, 8), (2035, 1, 1), (2025, 3, 1, 17), (9999, 12, 31), (2025, 2, 1)]
+    for sample_id, arrival in enumerate(arrivals):
+        row = (sample_id, 1, None, None, datetime(*arrival), *learnable_samples(1)[0])
+        write_table(tmp_path, "incoming_samples", [row], part=sample_id)
+        feed = read_table(spark, str(tmp_path), "incoming_samples")
+        table = merge_predictions(feed, constant_model(sample_id), f"{tmp_path}/current")
+    merged = rows_of(table.read().select("sample_id", "predicted_quality"))
+    assert [sample_id for sample_id, _ in merged] == [0, 1, 2, 3, 4]
+    assert merged[1:] == [(n, n) for n in range(1, 5)]
+
+
+def test_a_refused_file_is_tried_again(spark, served, tmp_path):
+    def predict(sep):
+        output = predict_path(spark, f"{tmp_path}/in", sep, served, f"{tmp_path}/out")
+        return output.rows().count(), output.quarantine().count()
+
+    write_delimited(tmp_path / "in/semicolon.csv", learnable_samples(1))
+    write_delimited(tmp_path / "in/comma.csv", learnable_samples(2), ",")
+    write_delimited(tmp_path / "in/short.csv", learnable_samples(4), headers=HEADERS[1:])
+    assert predict(";") == (1, 6)
+    assert predict(",") == (3, 4)
+    write_delimited(tmp_path / "in/short.csv", learnable_samples(4))
+    assert predict(";") == (7, 0)
+
+
+def test_each_file_may_have_its_own_separator(spark, served, tmp_path):
+    write_delimited(tmp_path / "in/semicolon.csv", learnable_samples(1))
+    write_delimited(tmp_path / "in/comma.csv", learnable_samples(2), ",")
+    (tmp_path / "in/empty.csv").touch()
+    output = predict_path(spark, f"{tmp_path}/in", "auto", served, f"{tmp_path}/out")
+    assert rows_of(output.files().select("n_usable", "status")) == [
+        (0, "empty"),
+        (1, "ok"),
+        (2, "ok"),
+    ]
+
+
 def test_evaluating_a_run_again_replaces_its_row(spark, odd_dir, tmp_path):
     log, runs = (read_table(spark, odd_dir, name) for name in ("scored_rows", "scoring_runs"))
     record_run_metrics(log.where("run_id <> -2 OR row_no < 0"), runs, f"{tmp_path}/twice")
@@ -157,4 +195,16 @@ def test_queries_that_need_a_certain_model_return_nothing_without_it(spark, tmp_
         kept = [row for row in rows if name != "saved_models" or "boosted" in row]
         write_table(tmp_path, name, kept)
     assert saved_models.predict_to_folder_job(spark, str(tmp_path)).count() == 0
-    assert saved_models.model_swap_changes(spark, str(tmp_path)).count() == 0
+    for query, statement in [
+        (saved_models.model_swap_changes, saved_models_sql.SWAP_CHANGES),
+        (saved_models.score_saved_logistic, saved_models_sql.LOGISTIC_PROBABILITIES),
+        (saved_models.score_saved_forest, saved_models_sql.FOREST_PROBABILITIES),
+        (saved_models.label_refit_audit, saved_models_sql.REFIT_AUDIT),
+    ]:
+        result = query(spark, str(tmp_path))
+        assert result.count() == 0
+        assert_matches_sql(result, statement, str(tmp_path), may_be_empty=True)
+
+    write_table(tmp_path, "saved_models", [])
+    for query in (saved_models.boosted_f1_by_round, saved_models.saved_model_leaderboard):
+        assert query(spark, str(tmp_path)).select("model_id", "f1").count() == 0
