@@ -1,9 +1,10 @@
 """A quality classifier: logistic regression on hashed word n-grams, fitted by FTRL-Proximal.
 
-A text is a sparse vector of its word n-grams, once as written and once as word shapes. Shapes carry
-what was learned over to unseen words: shouting, strings of symbols, stutter and loops look alike in
-any vocabulary. Tasks run follow-the-regularised-leader updates over their parts of the examples,
-and Spark averages their weights. A score is one sparse dot product.
+A text is a sparse vector of its word n-grams: as written, as word shapes, and as patterns of
+repeats. The last two carry what was learned over to unseen words, since shouting, strings of
+symbols, stutter and loops look alike in any vocabulary. Tasks run follow-the-regularised-leader
+updates over their parts of the examples, and Spark averages their weights. A score is one sparse
+dot product.
 """
 
 import math
@@ -62,7 +63,7 @@ class HashedNgrams:
         words = Texts.from_arrow(texts).words()
         written = words.hashes()
         cells = []
-        for tokens in (written, _shapes(words, written)):
+        for tokens in (written, _shapes(words), _echoes(written)):
             for n_words in range(1, self.max_words + 1):
                 ngrams = shingles(tokens, n_words)
                 feature = (ngrams.values >> 64 - self.bits).view(np.int64)
@@ -75,17 +76,23 @@ class HashedNgrams:
         return SparseRows(Lists(indices, offsets), Lists(values, offsets))
 
 
-def _shapes(words: Words, written: Lists) -> Lists:
-    """Hash each word's first and last kind of byte, rough length, and whether it is an echo."""
+def _shapes(words: Words) -> Lists:
+    """Hash each word's first and last kind of byte, and its rough length."""
     data = np.frombuffer(words.raw, np.uint8)
     shapes = _BYTE_SHAPES[data[words.starts]] << 8
     shapes |= _BYTE_SHAPES[data[words.starts + words.lengths - 1]] << 16
-    shapes |= np.minimum(words.lengths >> 2, 7).view(np.uint64) << 2
+    shapes |= np.minimum(words.lengths >> 2, 7).view(np.uint64)
+    return Lists(mix(shapes), words.offsets)
+
+
+def _echoes(written: Lists) -> Lists:
+    """Hash whether each word repeats the one before it, and whether it is in a loop."""
+    echoes = np.full(len(written.values), 1 << 24, np.uint64)
     in_its_text = written.values + mix(written.owners().view(np.uint64))
-    shapes[1:] |= in_its_text[1:] == in_its_text[:-1]
+    echoes[1:] |= in_its_text[1:] == in_its_text[:-1]
     run_no = pa.array(window_hashes(in_its_text, LOOP_WORDS)).dictionary_encode().indices.to_numpy()
-    shapes[LOOP_WORDS:][run_no[1:] <= np.maximum.accumulate(run_no)[:-1]] |= 2
-    return Lists(mix(shapes), written.offsets)
+    echoes[LOOP_WORDS:][run_no[1:] <= np.maximum.accumulate(run_no)[:-1]] |= 2
+    return Lists(mix(echoes), written.offsets)
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray | float:
@@ -109,7 +116,7 @@ class QualityModel:
 class Ftrl:
     """FTRL-Proximal with a learning rate per feature (McMahan et al., KDD 2013, algorithm 1)."""
 
-    alpha: float = 0.3
+    alpha: float = 1.0
     beta: float = 1.0
     l1: float = 0.1
     l2: float = 1.0
