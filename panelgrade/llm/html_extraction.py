@@ -51,7 +51,11 @@ CONTENT_WORDS = frozenset("article body content entry main post story text".spli
 
 # A paragraph's points are divided by these for its parent, its grandparent and so on.
 DIVISORS = (1, 2, 6, 9, 12)
+
+# A sibling goes on with the article if it has this share of the best points, and this many.
 SIBLING_SHARE = 0.2
+MIN_SIBLING_POINTS = 5
+
 MAX_LINK_DENSITY = 0.5
 MAX_BYLINE_CHARS = 60
 
@@ -64,6 +68,8 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as c4ad1 are generated, and spell words only by chance.
+_GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+(?:\d++[^\W_]|\d{3})[^\W_]*+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -71,10 +77,21 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """A node of the tree. The counts cover what is below it, apart from furniture."""
+    """A node of the tree.
+
+    Attributes:
+        hints: the words in its class, id and role.
+        is_furniture: whether it surrounds articles, as menus, adverts and comments do.
+        is_mute: whether its text is hidden, or belongs to a control.
+        block, article: the nearest element of that kind, from this one upwards.
+        has_title, is_titled: whether a main heading is anywhere below it, or is its child.
+        all_prose: the characters below it that are not in links.
+        n_chars, n_link_chars: the characters below it that are not furniture.
+    """
 
     tag: str
     parent: "Element | None"
+    css_class: str = ""
     hints: frozenset[str] = frozenset()
     is_furniture: bool = False
     is_mute: bool = False
@@ -82,6 +99,7 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
     has_title: bool = False
+    is_titled: bool = False
     first_block: "Block | None" = None
     all_prose: int = 0
     n_chars: int = 0
@@ -99,14 +117,15 @@ class Element:
 
     @property
     def score(self) -> float:
-        trust = (3 if self.is_content else 1) * (1.5 if self.has_title else 1)
+        trust = (3 if self.is_content else 1) * (3 if self.is_titled else 1 + self.has_title / 2)
         return self.points * (1 - self.link_density) * trust
 
     def child(self, tag: str, source: str) -> "Element":
         """A new element below this one, from its start tag's name and attributes."""
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         named = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        child = Element(tag, self, frozenset(map(str.lower, _WORD.findall(named))))
+        hints = map(str.lower, _WORD.findall(_GENERATED_NAME.sub("", named)))
+        child = Element(tag, self, given.get("class", ""), frozenset(hints))
         signs = child.hints & FURNITURE_WORDS | {tag} & FURNITURE
         if self.article or tag in HEADINGS or (child.is_content and "main" not in child.hints):
             signs -= {"header"}
@@ -216,6 +235,7 @@ def _mark_furniture(page: Page) -> None:
     for element in reversed(page.elements[1:]):
         element.parent.all_prose += element.all_prose
         element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
+        element.parent.is_titled |= element.tag == "h1"
     for thread in _threads(page):
         thread.is_furniture = True
     for element in page.elements[1:]:
@@ -244,13 +264,20 @@ def _pass_points(page: Page) -> None:
         element.parent.n_link_chars += element.n_link_chars
 
 
-def _continues(sibling: Element, best: Element, least_points: float) -> bool:
-    """Whether a sibling of the best container belongs to the same article."""
+def _with_siblings(page: Page, best: Element) -> list[Element]:
+    """The best container and the siblings that belong with it. None stands before its title."""
+    family = [element for element in page.elements if element.parent is best.parent]
+    start = max((n for n in range(family.index(best) + 1) if family[n].has_title), default=0)
+    return [element for element in family[start:] if element is best or _continues(element, best)]
+
+
+def _continues(sibling: Element, best: Element) -> bool:
+    least_points = max(SIBLING_SHARE * best.points, MIN_SIBLING_POINTS)
     if sibling.link_density > MAX_LINK_DENSITY / 2:
         return False
     if best.tag in ("article", "main"):
         return sibling.tag == "h1" or (sibling.is_content and sibling.points >= least_points)
-    is_alike = bool(best.hints) and (sibling.tag, sibling.hints) == (best.tag, best.hints)
+    is_alike = sibling.css_class == best.css_class != ""
     return is_alike or sibling.tag in PROSE or sibling.points >= least_points
 
 
@@ -265,12 +292,10 @@ def main_text(html: str) -> str:
     best = best.article or best
     while not best.article and best.parent and best.parent.n_chars == best.n_chars:
         best = best.parent
-    least_points = max(SIBLING_SHARE * best.points, 2)
-    best.is_kept = True
+    for element in _with_siblings(page, best):
+        element.is_kept = True
     for element in page.elements[1:]:
-        if element.parent is best.parent:
-            element.is_kept = element is best or _continues(element, best, least_points)
-        else:
+        if element.parent is not best.parent:
             is_group = element.tag in BLOCKS and element.tag not in PARAGRAPHS | {"td", "th", "tr"}
             is_menu = is_group and element.link_density > MAX_LINK_DENSITY
             element.is_kept = element.parent.is_kept and not is_menu

@@ -31,6 +31,10 @@ LAYOUTS = {
         f"<div class=a1>{MENU}</div><div class=b2><div>{ARTICLE}</div></div>"
         "<div class=c3><p>Buy now</p></div><div>All rights reserved, 2020</div>"
     ),
+    "generated names": (
+        f"<div class=c1f><p>{TALK}</p></div><div class=c4ad1>{ARTICLE}</div>"
+        "<div class=c2f><p>We count visits, clicks and more, as all do.</p></div>"
+    ),
     "nameless comments": f"<div class=x>{ARTICLE}</div><div class=y>{COMMENTS}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td colspan=2>Imprint</table>",
     "wrapped in a form": f"<form><div class='has-sidebar'><div>{ARTICLE}</div></div></form>",
@@ -70,7 +74,7 @@ def test_the_article_is_all_that_is_kept(layout):
         (f"<nav>{MENU}</nav><footer>{TALK}</footer>", ""),
         (f"<article><p>Hi.</p></article><div class=ad>{TALK}</div>", "Hi."),
         ("<div><article>one</article></div><div><article>two</article></div>", "one"),
-        ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
     ],
     ids=lambda value: value[:20],
 )
