@@ -13,8 +13,8 @@ from panelgrade.llm.near_dedup import drop_near_duplicates
 from panelgrade.llm.quality import QualityTrainer, drop_low_quality
 from panelgrade.llm.queries import N_SHARDS, RECIPE
 from panelgrade.llm.sharding import same_text, with_shards
-from panelgrade.session import stage_table
-from panelgrade.sources.inputs import read_table
+from panelgrade.session import scratch_space, work_folder
+from panelgrade.sources.inputs import read_parquet, read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +60,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = work_folder(spark, name)
+        with scratch_space(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        docs = read_parquet(spark, result.schema, folder)
     return docs
