@@ -1,7 +1,8 @@
 """Deciding about documents on narrow rows, and applying the decisions to the documents.
 
 An operator reads the texts once, keeps a few numbers and a key per row, and shuffles only those.
-Ids may be null or repeated, so the key also holds a hash of the whole row.
+Ids may be null or repeated, so the key also holds a hash of the whole row. The documents are then
+read again, and must be the same rows.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelgrade.functions.samples import quoted
 from panelgrade.operators.joins import MAX_BROADCAST_ROWS, hot_key_filter
 from panelgrade.session import materialize, stage_table
 
@@ -19,7 +21,7 @@ def row_key(docs: DataFrame, id_column: str) -> Column:
     """A key that only equal rows share. It is never null, and sorts by id with null ids last."""
     parts = []
     for name, kind in docs.dtypes:
-        value = F.col("`" + name.replace("`", "``") + "`")
+        value = F.col(quoted(name))
         is_hashable = "map<" not in kind and "variant" not in kind
         parts += [value.isNull(), value if is_hashable else value.cast("string")]
     doc_id = F.col(id_column)

@@ -99,8 +99,8 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def same_text(text_column: str = "text") -> Column:
-    """A group for rows with equal texts. A null text is in none."""
-    return F.unhex(F.sha2(F.col(text_column).cast("string"), 256))
+    """A group for rows with equal texts. A null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256))
 
 
 def _ranked(rows: DataFrame, name: str, group: list[str], order: list[Column | str]) -> DataFrame:

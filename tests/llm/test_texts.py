@@ -49,4 +49,4 @@ def test_blocks_keep_every_row_in_order():
 def test_broken_bytes_are_replaced(spark):
     # Deliberately corrupted text, made up for this test.
     broken = spark.sql("SELECT cast(X'61FF62' AS string) AS text")
-    assert broken.select(valid_text("text")).first()[0] == "a�b"
+    assert broken.select(valid_text("text")).first()[0] == "a\ufffdb"

@@ -16,7 +16,7 @@ from panelgrade.llm.token_counts import Merger, State, compile_tokenizer, with_t
 from tests.llm import corpus
 
 FRAGMENTS = [
-    *"'''stremvldSa1!é中😀²́\0   \n\t\xa0\x1c\x85",
+    *"'''stremvldSa1!é中😀²\u0301\0   \n\t\xa0\x1c\x85",
     *("<|endoftext|>", "<|", "==", "aaaa", " the", "'ll"),
 ]
 
