@@ -5,6 +5,8 @@ works on all of ``docs``. Stages keep whatever columns ``docs`` has and turn an
 empty one. Their operators' docstrings say more about nulls, long texts, ties and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelgrade.llm.decontamination import drop_contaminated
@@ -12,8 +14,8 @@ from panelgrade.llm.mixing import mix_sources
 from panelgrade.llm.near_dedup import drop_near_duplicates
 from panelgrade.llm.quality import QualityTrainer, drop_low_quality
 from panelgrade.llm.queries import N_SHARDS, RECIPE
-from panelgrade.llm.sharding import same_text, with_shards
-from panelgrade.session import scratch_space, work_folder
+from panelgrade.llm.sharding import same_text, with_shards, write_shards
+from panelgrade.session import job_session, scratch_space, work_folder
 from panelgrade.sources.inputs import read_parquet, read_table
 
 
@@ -67,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(folder)
         docs = read_parquet(spark, result.schema, folder)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    with job_session("corpus pipeline") as spark:
+        write_shards(run(spark, args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
