@@ -15,8 +15,8 @@ from panelgrade.operators.labels import ClassIndex
 from panelgrade.schema import FEATURES, SAMPLE_KEY
 from panelgrade.session import materialize
 
-# Starting a task costs about as much as a pass over this many rows.
-MIN_ROWS_PER_TASK = 10_000
+# A pass over fewer rows takes less time than starting its task.
+MIN_ROWS_PER_TASK = 30_000
 
 MAX_ROWS_PER_TASK = 1_000_000
 
