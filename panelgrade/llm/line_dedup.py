@@ -89,7 +89,7 @@ def repeated_chunks(
     texts = docs.select(row_key(docs, id_column), valid_text(text_column).alias("text"))
     chunks = stage_table(texts.select(ROW_KEY, F.inline(per_text("text", CHUNKS, chunking.chunks))))
     repeated = stage_table(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = _by_row(stage_table(join_lookup(chunks, repeated, ["hash"], "left_semi")))
+    suspects = stage_table(join_lookup(chunks, repeated, ["hash"], "left_semi"))
 
     # Chunks are cut out before the rows multiply, so that no long text is copied per chunk.
     with_bytes = F.transform(
@@ -98,14 +98,16 @@ def repeated_chunks(
             "bytes", F.substring("text", span["start"] + 1, span["end"] - span["start"])
         ),
     )
-    occurrences = stage_table(
+    place = [ROW_KEY, "start", "end"]
+    firsts = (
         texts.withColumn("text", F.col("text").cast("binary"))
-        .join(suspects, ROW_KEY)
+        .join(_by_row(suspects), ROW_KEY)
         .select(ROW_KEY, F.inline(with_bytes))
-    ).withColumn("place", F.struct(ROW_KEY, "start"))
-    firsts = stage_table(occurrences.groupBy("hash", "bytes").agg(F.min("place").alias("first")))
-    later = occurrences.join(firsts, ["hash", "bytes"]).where("place > first")
-    return stage_table(later.select(ROW_KEY, "start", "end"))
+        .groupBy("hash", "bytes")
+        .agg(F.min(F.struct(*place)).alias("first"))
+        .select("first.*")
+    )
+    return stage_table(suspects.select(*place).distinct().join(firsts, place, "left_anti"))
 
 
 def remove_repeated_chunks(
