@@ -49,14 +49,11 @@ def boosted_f1_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All models ranked by their weighted F1 on the usable validation samples."""
-    scores = evaluate(_validation_cells(spark, data_dir), ["model_id"], weight="count")
+    cells = _validation_cells(spark, data_dir)
+    scores = evaluate(cells, ["model_id", "model_kind"], weight="count")
     # The window has one row per model.
-    rank = F.rank().over(Window.orderBy(F.round("f1", F1_DECIMALS).desc()))
-    return (
-        read_table(spark, data_dir, "saved_models")
-        .join(scores, "model_id")
-        .select("model_id", "model_kind", "n_rows", "accuracy", "f1", rank.alias("f1_rank"))
-    )
+    rank = F.rank().over(Window.orderBy(F.round("f1", F1_DECIMALS).desc())).alias("f1_rank")
+    return scores.select("model_id", "model_kind", "n_rows", "accuracy", "f1", rank)
 
 
 def saved_model_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,12 +182,14 @@ def label_refit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _validation_cells(
     spark: SparkSession, data_dir: str, is_wanted: Column | bool = True
 ) -> DataFrame:
-    """The count of usable validation samples per model_id, quality and predicted_quality."""
+    """The count of usable validation samples per model, quality and predicted_quality."""
     usable = read_samples(spark, data_dir, "validation").where(is_usable() & is_wanted)
 
     def count(models: dict[int, Classifier]) -> DataFrame:
         predictions = scoring.predict_with_each(usable, models, ["quality"])
-        return predictions.groupBy(*predictions.columns).count()
+        kinds = [F.when(F.col("model_id") == name, model.kind) for name, model in models.items()]
+        cells = predictions.groupBy(*predictions.columns).count()
+        return cells.withColumn("model_kind", F.concat_ws("", *kinds))
 
     return ModelCatalog(spark, data_dir).map_groups(count)
 
