@@ -1,4 +1,4 @@
-"""Connected components of a graph that no single task, and not the driver, could hold."""
+"""Connected components of a graph that no single machine could hold."""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -26,11 +26,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     path, and a hub's links are spread over all tasks.
     """
     links = stage_table(links.select("low", "high"))
-    contract = partial(_contract, max_links=2 * links_per_task)
+    join_up = partial(_as_stars, max_links=2 * links_per_task)
     while True:
         n_tasks = max(math.ceil(links.count() / links_per_task), 1)
         dealt = links.repartition(n_tasks, F.pmod(F.xxhash64("high"), F.lit(n_tasks)))
-        stars = stage_table(dealt.mapInArrow(contract, "low long, high long"))
+        stars = stage_table(dealt.mapInArrow(join_up, "low long, high long"))
         if n_tasks == 1 or _are_stars(stars):
             return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
         least = stars.groupBy("high").agg(F.min("low")).toDF("low", "least")
@@ -46,7 +46,7 @@ def _are_stars(links: DataFrame) -> bool:
     return nodes.where("is_tangled").isEmpty()
 
 
-def _contract(batches: Iterable[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
+def _as_stars(batches: Iterable[pa.RecordBatch], max_links: int) -> Iterator[pa.RecordBatch]:
     """Replace each block of links by stars around the least nodes of its components."""
     for block in blocks_of(batches, max_links):
         ends = np.stack([block["low"].to_numpy(), block["high"].to_numpy()])

@@ -184,7 +184,10 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (low, high) pairs whose full sets are similar."""
+    """The (low, high) pairs whose full sets are similar.
+
+    Sets are too wide to broadcast. Adaptive execution splits the pairs of a much-compared node.
+    """
 
     @F.arrow_udf("long")
     def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:

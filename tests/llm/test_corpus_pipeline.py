@@ -1,9 +1,10 @@
 import random
+from pathlib import Path
 
 import pandas as pd
 
 import corpus_pipeline
-from panelgrade.session import stage_table
+from panelgrade.session import shared_folder, stage_table
 from panelgrade.sources.inputs import read_table
 from tests.llm import corpus
 from tests.llm.test_sharding import assert_even_and_gapless
@@ -60,3 +61,11 @@ def test_empty_tables_pass_through_all_stages(spark, tiny_dir, tmp_path):
         read_table(spark, tiny_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns[-2:] == ["shard", "slot"] and result.collect() == []
+
+
+def test_the_job_writes_its_shards_and_leaves_no_scratch_tables(spark, tiny_dir, tmp_path):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    corpus_pipeline.main([tiny_dir, f"{tmp_path}/shards"])
+    assert_even_and_gapless(spark.read.parquet(f"{tmp_path}/shards").collect(), 40)
+    assert set(shared.iterdir()) == before
