@@ -60,7 +60,10 @@ def evaluate_files(
     not know is a miss.
     """
     spark = delivery.files.sparkSession
-    models = {model_id: load_model(spark, folder) for model_id, folder in model_folders.items()}
+    models = {
+        model_id: load_model(spark, folder).for_declared_samples()
+        for model_id, folder in model_folders.items()
+    }
     parsed = stage_table(records.parse_lines(delivery))
     report_rejections(delivery.files, parsed, report_folder, strict)
     samples = records.usable_lines(parsed, "test")
@@ -117,7 +120,7 @@ def predict_path(
     files_per_commit: int = FILES_PER_COMMIT,
 ) -> PerFileOutput:
     """Run ``write_predictions`` on the files at ``path``, without even opening finished ones."""
-    model = load_model(spark, model_folder)
+    model = load_model(spark, model_folder).for_declared_samples()
     output = PerFileOutput(spark, folder, PREDICTION_SCHEMA)
     listed = small_frame(spark, [(uri,) for uri in list_files(spark, path)], "file_path string")
     unfinished = listed.join(output.finished_files(), "file_path", "left_anti").collect()

@@ -22,6 +22,7 @@ from panelgrade.functions.samples import is_complete, quoted
 from panelgrade.functions.scores import best_index, class_at, softmax
 from panelgrade.models import tree_walk
 from panelgrade.models.tree_walk import Tree, TreeWalker
+from panelgrade.schema import FEATURES
 
 # Tasks receive the tree walk with their closure, so executors need not have this package.
 cloudpickle.register_pickle_by_value(tree_walk)
@@ -87,6 +88,14 @@ class Classifier(ABC):
         """The predicted grade; null for samples that are incomplete or not in ``where``."""
         return class_at(self.classes, self.predicted_index(where))
 
+    def for_declared_samples(self) -> Self:
+        """This model, if it predicts grades from the declared features and no others."""
+        self._require(
+            set(self.features) <= set(FEATURES) and isinstance(self.classes[0], int),
+            "it was trained on other columns; score with score-table or score-own-columns",
+        )
+        return self
+
     def _require(self, condition: bool, defect: str) -> None:
         if not condition:
             raise ModelError(f"cannot use this {self.kind} model: {defect}")

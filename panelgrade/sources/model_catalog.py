@@ -121,13 +121,13 @@ class ModelCatalog:
         The entry is written after the weights, so readers see the model whole or not at all.
         Weights that a stop left without an entry keep their id to themselves.
         """
+        table, parts = _parts(model.for_declared_samples())
         for name in CATALOG_TABLES:
             self._write(name, [], "ignore")
             if any(uri.endswith(f"/{name}.parquet") for uri in self._table(name).inputFiles()):
                 raise StorageError(f"{name} in {self._data_dir} must be a folder to be added to")
         used = (self._table(name).agg(F.max("model_id")).first()[0] for name in CATALOG_TABLES)
         model_id = max(highest or 0 for highest in used) + 1
-        table, parts = _parts(model)
         self._write(table, [(model_id, *part) for part in parts], "append")
         saved_at = datetime.now(UTC).replace(tzinfo=None)
         described = (model.classes, model.features, model.params)

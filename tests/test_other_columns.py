@@ -180,6 +180,8 @@ def test_the_commands_train_and_score_from_folders_alone(spark, table, tmp_path,
     options = "--features a.b --class-column label --kind forest"
     assert "1.0000" in run(f"train-table --train ~/t --validate ~/t --output ~/m {options}")
     assert "predicted_class" in run("score-table --input ~/t --model ~/m")
+    assert main(["publish-model", "--data", f"{tmp_path}/catalog", "--model", f"{tmp_path}/m"]) == 1
+    assert "trained on other columns" in capsys.readouterr().err
 
     (tmp_path / "train.csv").write_text("sugar;note;quality\n1;a;5\n9;b;6\nn/a;c;5\n")
     (tmp_path / "new.csv").write_text("lab,sugar\nx,8\n")
