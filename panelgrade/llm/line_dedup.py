@@ -4,8 +4,14 @@ A hash rolls over the hashes of a text's lines, and a chunk ends wherever it is
 lines on either side. That depends on nearby lines alone, so a passage is cut alike wherever it
 stands, and since two such places are never adjacent, chunks have at least two lines. Only chunks
 whose hash repeats have their bytes shuffled and compared. The first occurrence of a chunk stays.
+
+The chunks at a passage's two ends take in the lines around it, which differ from text to text. So
+the shortest passages from and to each line count as chunks too. Those within any longer passage
+cover it, and so a repeated passage of whole lines goes whole, wherever the boundaries fall. Lines
+are never cut: a passage that is only part of a line stays.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
@@ -34,29 +40,46 @@ class Chunking:
 
     Attributes:
         window: how many lines the rolling hash covers.
-        paragraph_words: a line with more words is a passage that was never wrapped into lines. It
-            is a chunk by itself, besides being part of one.
+        passage_words, passage_lines: a run of lines is a passage if it has more words than the
+            first, or as many lines as the second. No line is in more than twice that many of the
+            shortest passages, which bounds the bytes that are compared.
         hash_bits: the width of a chunk's hash. It changes the work but never the result.
     """
 
     window: int = 2
-    paragraph_words: int = 50
+    passage_words: int = 50
+    passage_lines: int = 8
     hash_bits: int = 63
 
     def spans(self, text: bytes) -> Iterator[tuple[int, int]]:
         """The byte ranges of a text's chunks, each without its last line feed."""
         all_lines = text.split(b"\n")
-        starts = accumulate((len(line) + 1 for line in all_lines), initial=0)
-        lines = [(start, line) for start, line in zip(starts, all_lines) if line.strip()]
+        all_starts = accumulate((len(line) + 1 for line in all_lines), initial=0)
+        starts = [start for start, line in zip(all_starts, all_lines) if line.strip()]
+        lines = list(filter(bytes.strip, all_lines))
+        for first, end in sorted({*self.between_boundaries(lines), *self.shortest_passages(lines)}):
+            yield starts[first], starts[end - 1] + len(lines[end - 1])
+
+    def between_boundaries(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The ranges of lines that the rolling hash cuts a text into; none for a single line."""
         if len(lines) > 1:
-            rolling = self._rolling_hashes([xxh3_64_intdigest(line) for _, line in lines])
+            rolling = self._rolling_hashes(list(map(xxh3_64_intdigest, lines)))
             inner = range(1, len(lines) - 2)
             ends = [n + 1 for n in inner if rolling[n - 1] > rolling[n] <= rolling[n + 1]]
-            for first, end in pairwise([0, *ends, len(lines)]):
-                yield lines[first][0], lines[end - 1][0] + len(lines[end - 1][1])
-        for start, line in lines:
-            if len(line.split(maxsplit=self.paragraph_words)) > self.paragraph_words:
-                yield start, start + len(line)
+            yield from pairwise([0, *ends, len(lines)])
+
+    def shortest_passages(self, lines: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The ranges of the shortest passage that starts, and that ends, with each line."""
+        sizes = (len(line.split(maxsplit=self.passage_words)) for line in lines)
+        words_before = list(accumulate(sizes, initial=0))
+        for n, n_words in enumerate(words_before):
+            first = bisect_left(words_before, n_words - self.passage_words) - 1
+            end = bisect_right(words_before, n_words + self.passage_words)
+            first, end = max(first, n - self.passage_lines), min(end, n + self.passage_lines)
+            if first >= 0:
+                yield first, n
+            if end <= len(lines):
+                yield n, end
 
     def _rolling_hashes(self, line_hashes: list[int]) -> list[int]:
         oldest_factor = pow(BASE, self.window, MODULUS)

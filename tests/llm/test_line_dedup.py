@@ -13,7 +13,8 @@ def lines(seed, n_lines):
 
 
 def chunks_of(text):
-    return [text.encode()[start:end] for start, end in Chunking().spans(text.encode())]
+    own = text.encode().split(b"\n")
+    return [b"\n".join(own[first:end]) for first, end in Chunking().between_boundaries(own)]
 
 
 def brute_force(texts):
@@ -62,6 +63,28 @@ def test_later_copies_go_even_if_hashes_collide(spark, monkeypatch, hash_bits, m
         assert sum(row.text.count(passage) for row in found) == 1
 
 
+def test_a_repeated_passage_goes_whole_and_the_lines_around_it_stay(spark):
+    chance = random.Random(1)
+    layouts = [[51], [1, 50], [50, 1], [26, 25], [2, 90, 3], [17] * 3, [13] * 4, [2] * 8]
+    layouts += [[chance.randint(1, 40) for _ in range(n_lines)] for n_lines in range(8, 40)]
+    texts, expected = [], []
+    for n, layout in enumerate(layouts):
+        passage = [corpus.prose(f"{n}/{at}", size) for at, size in enumerate(layout)]
+        for copy_no in range(6):
+            before, after = (lines(2 * len(texts) + side, chance.randrange(6)) for side in (0, 1))
+            texts.append("\n".join(before + passage + after))
+            expected.append("\n".join(before + after) if copy_no else texts[-1])
+    found = remove_repeated_chunks(corpus.numbered(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == expected
+
+
+def test_no_line_is_in_many_chunks_however_short_the_lines_are():
+    sizes = random.Random(2).choices([1, 1, 1, 2, 9, 70], k=2000)
+    text = "\n".join(corpus.prose(n, size) for n, size in enumerate(sizes)).encode()
+    depths = Counter(place for span in Chunking().spans(text) for place in range(*span))
+    assert max(depths.values()) <= 2 * Chunking().passage_lines + 1
+
+
 def test_odd_rows_keep_their_columns(spark):
     many_lines = "\n".join(lines(1, 9000))
     rows = [*corpus.ODD_ROWS, (None, many_lines), (20, many_lines), (20, many_lines)]
