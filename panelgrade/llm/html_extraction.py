@@ -70,6 +70,8 @@ _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as c4ad1 are generated, and spell words only by chance.
 _GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W\d_]*+(?:\d++[^\W_]|\d{3})[^\W_]*+")
+# Names such as has-sidebar and tag-social tell a page's layout or topic, not what an element is.
+_TRAIT_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -82,9 +84,12 @@ class Element:
     Attributes:
         hints: the words in its class, id and role.
         is_furniture: whether it surrounds articles, as menus, adverts and comments do.
+        is_header: whether nothing but being a header makes it furniture.
+        is_code: whether it is in a listing, where a class such as comment is only a colour.
         is_mute: whether its text is hidden, or belongs to a control.
         block, article: the nearest element of that kind, from this one upwards.
         has_title, is_titled: whether a main heading is anywhere below it, or is its child.
+        has_article: whether an article is below it, with no furniture in between.
         all_prose: the characters below it that are not in links.
         n_chars, n_link_chars: the characters below it that are not furniture.
     """
@@ -94,12 +99,15 @@ class Element:
     css_class: str = ""
     hints: frozenset[str] = frozenset()
     is_furniture: bool = False
+    is_header: bool = False
+    is_code: bool = False
     is_mute: bool = False
     is_link: bool = False
     block: "Element | None" = None
     article: "Element | None" = None
     has_title: bool = False
     is_titled: bool = False
+    has_article: bool = False
     first_block: "Block | None" = None
     all_prose: int = 0
     n_chars: int = 0
@@ -124,12 +132,15 @@ class Element:
         """A new element below this one, from its start tag's name and attributes."""
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         named = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        hints = map(str.lower, _WORD.findall(_GENERATED_NAME.sub("", named)))
-        child = Element(tag, self, given.get("class", ""), frozenset(hints))
+        named = "" if self.is_code else _GENERATED_NAME.sub("", _TRAIT_NAME.sub("", named))
+        hints = frozenset(map(str.lower, _WORD.findall(named)))
+        child = Element(tag, self, given.get("class", ""), hints)
         signs = child.hints & FURNITURE_WORDS | {tag} & FURNITURE
         if self.article or tag in HEADINGS or (child.is_content and "main" not in child.hints):
             signs -= {"header"}
         child.is_furniture = bool(signs) and tag not in ("html", "body", "main")
+        child.is_header = signs == {"header"}
+        child.is_code = tag in ("code", "pre") or (self.is_code and tag not in BLOCKS)
         is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
         is_hidden = is_hidden or bool(_INVISIBLE.search(given.get("style", "")))
         is_inline_furniture = child.is_furniture and tag not in BLOCKS
@@ -216,16 +227,18 @@ def _threads(page: Page) -> Iterator[Element]:
         if element.tag in ("article", "div", "li") and (opening := element.first_block):
             is_caption = opening.element.tag not in HEADINGS and opening.text[-1] not in ".!?"
             if is_caption and len(opening.text) < min(MAX_BYLINE_CHARS, element.all_prose / 2):
-                posts[element.parent].append(element.all_prose)
-    for parent, sizes in posts.items():
+                posts[element.parent].append(element)
+    for parent, own in posts.items():
+        sizes = [post.all_prose for post in own]
         is_apart = page.elements[0].has_title and not parent.has_title
-        is_article = parent.article or parent.is_content
+        are_replies = parent.article and all(post.tag == "article" for post in own)
+        is_article = (parent.article or parent.is_content) and not are_replies
         if is_apart and not is_article and len(sizes) > 1 and sum(sizes) > 0.8 * parent.all_prose:
             yield parent
 
 
 def _mark_furniture(page: Page) -> None:
-    """Hand the mark down, except from a wrapper that holds the title and most of the prose."""
+    """Hand the mark down, except from what wraps the article and from its own title's header."""
     for block in page.blocks:
         element = block.element
         element.all_prose += len(block.text) - block.n_link_chars
@@ -236,11 +249,17 @@ def _mark_furniture(page: Page) -> None:
         element.parent.all_prose += element.all_prose
         element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
         element.parent.is_titled |= element.tag == "h1"
+        if not element.is_furniture:
+            element.parent.has_article |= element.has_article or element.tag == "article"
     for thread in _threads(page):
         thread.is_furniture = True
+    n_titles = sum(element.tag == "h1" for element in page.elements)
     for element in page.elements[1:]:
         is_wrapper = element.has_title and 2 * element.all_prose > page.elements[0].all_prose
-        if is_wrapper and element.tag not in FURNITURE - {"form"}:
+        is_wrapper = is_wrapper or (element.tag == "form" and element.has_article)
+        heads_content = element.is_header and element.is_titled and element.parent.is_content
+        is_title = heads_content and n_titles == 1
+        if is_title or (is_wrapper and element.tag not in FURNITURE - {"form"}):
             element.is_furniture = False
         element.is_furniture |= element.parent.is_furniture
 
@@ -278,7 +297,8 @@ def _continues(sibling: Element, best: Element) -> bool:
     if best.tag in ("article", "main"):
         return sibling.tag == "h1" or (sibling.is_content and sibling.points >= least_points)
     is_alike = sibling.css_class == best.css_class != ""
-    return is_alike or sibling.tag in PROSE or sibling.points >= least_points
+    is_title = sibling.is_titled and sibling.is_content and not best.has_title
+    return is_alike or is_title or sibling.tag in PROSE or sibling.points >= least_points
 
 
 def main_text(html: str) -> str:

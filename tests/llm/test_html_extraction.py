@@ -53,6 +53,20 @@ LAYOUTS = {
     "split by an advert": "<div><div class=k>"
     + ARTICLE.replace("<h2>", "</div><div class=sponsored>Buy, buy</div><div class=k><h2>")
     + "</div></div>",
+    "header inside main": "<main>"
+    + ARTICLE.replace("<h1>Title</h1>", "<header><h1>Title</h1></header>")
+    + "</main>",
+    "site header inside main": f"<main><header><h1>Site</h1></header>{ARTICLE}</main>",
+    "named header and body": "<div class=post><div class=post-header>"
+    + ARTICLE.replace("</h1>", "</h1></div><div class=post-body>")
+    + "</div></div>",
+    "replies as inner articles": f"<article>{ARTICLE}<section><h3>Six answers</h3>"
+    + COMMENTS.replace("div>", "article>")
+    + "</section></article>",
+    "names of layout and topic": (
+        f"<div class='page with-sidebar'><article class='category-social tag-search'>{ARTICLE}"
+        f"</article></div><div id=comments>{COMMENTS}</div>"
+    ),
     "divisions as paragraphs": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div>",
 }
 
@@ -70,6 +84,9 @@ def test_the_article_is_all_that_is_kept(layout):
         ("<P>  one\n\t<B>tw<i>o</B>  <a href='>'>3</a> four five</P>", "one two 3 four five"),
         ("<article><p><b>one<br><p>two<ul><li>a<li>b</ul>end</article>", "one\ntwo\na\nb\nend"),
         ("<p>1 < 2 > 0</span></div></p><p title='cut", "1 < 2 > 0"),
+        (f"<form>{MENU}<div><article><p>Untitled.</p></article></div></form>", "Untitled."),
+        (f"<form><div class=comments><article><p>{TALK}</p></article></div></form>", ""),
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{MENU}</nav><footer>{TALK}</footer>", ""),
         (f"<article><p>Hi.</p></article><div class=ad>{TALK}</div>", "Hi."),
