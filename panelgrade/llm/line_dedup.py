@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from panelgrade.llm.rows import ROW_KEY, row_key
 from panelgrade.llm.texts import per_text, valid_text
-from panelgrade.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from panelgrade.operators.joins import join_lookup
 from panelgrade.session import stage_table
 
 # A Mersenne prime and a base for the polynomial rolling hash.
@@ -109,8 +109,8 @@ def repeated_chunks(
 
     Occurrences are ordered by id, with null ids last, and then by their place in the text.
     """
-    texts = docs.select(row_key(docs, id_column), valid_text(text_column).alias("text"))
-    chunks = stage_table(texts.select(ROW_KEY, F.inline(per_text("text", CHUNKS, chunking.chunks))))
+    key = row_key(docs, id_column)
+    chunks = stage_table(docs.select(key, F.inline(per_text(text_column, CHUNKS, chunking.chunks))))
     repeated = stage_table(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     suspects = stage_table(join_lookup(chunks, repeated, ["hash"], "left_semi"))
 
@@ -123,14 +123,14 @@ def repeated_chunks(
     )
     place = [ROW_KEY, "start", "end"]
     firsts = (
-        texts.withColumn("text", F.col("text").cast("binary"))
-        .join(_by_row(suspects), ROW_KEY)
+        _with_spans(docs, id_column, suspects, "inner")
+        .withColumn("text", valid_text(F.col("row")[text_column]).cast("binary"))
         .select(ROW_KEY, F.inline(with_bytes))
         .groupBy("hash", "bytes")
         .agg(F.min(F.struct(*place)).alias("first"))
         .select("first.*")
     )
-    return stage_table(suspects.select(*place).distinct().join(firsts, place, "left_anti"))
+    return suspects.select(*place).distinct().join(firsts, place, "left_anti")
 
 
 def remove_repeated_chunks(
@@ -147,8 +147,7 @@ def remove_repeated_chunks(
     ordered by a hash. An empty table stays empty. Columns named like the added ones are replaced,
     and all others kept.
     """
-    removals = _by_row(repeated_chunks(docs, chunking, id_column, text_column))
-    rows = docs.select(row_key(docs, id_column), F.struct("*").alias("row"))
+    removals = repeated_chunks(docs, chunking, id_column, text_column)
     text = F.col("row")[text_column]
 
     @F.arrow_udf("text string, n_lines long, n_bytes long")
@@ -166,17 +165,22 @@ def remove_repeated_chunks(
     columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
     columns |= {text_column: F.coalesce("shortened.text", text)} | added
     return (
-        rows.join(removals, ROW_KEY, "left")
+        _with_spans(docs, id_column, removals, "left")
         .withColumn("shortened", shortened)
         .select(*(column.alias(name) for name, column in columns.items()))
     )
 
 
-def _by_row(chunks: DataFrame) -> DataFrame:
-    """Gather staged chunks as each row's ``spans``, which are broadcast if there are few in all."""
+def _with_spans(docs: DataFrame, id_column: str, chunks: DataFrame, how: str) -> DataFrame:
+    """Join each ``row`` and its key with the ``spans`` of its chunks.
+
+    The key reads every column, so all such joins in a plan ask for the same shuffle of the
+    documents, which Spark runs once. A cast left to the join would shuffle them again.
+    """
+    key = row_key(docs, id_column).cast(chunks.schema[ROW_KEY].dataType).alias(ROW_KEY)
+    rows = docs.repartition(key).select(key, F.struct("*").alias("row"))
     span = F.struct(*(name for name in chunks.columns if name != ROW_KEY))
-    by_row = chunks.groupBy(ROW_KEY).agg(F.collect_set(span).alias("spans"))
-    return F.broadcast(by_row) if chunks.count() <= MAX_BROADCAST_ROWS else stage_table(by_row)
+    return rows.join(chunks.groupBy(ROW_KEY).agg(F.collect_set(span).alias("spans")), ROW_KEY, how)
 
 
 def _without(text: bytes | None, spans: list[dict] | None) -> tuple[str, int, int] | None:

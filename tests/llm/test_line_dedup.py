@@ -1,10 +1,13 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
-from panelgrade.llm import line_dedup
 from panelgrade.llm.line_dedup import Chunking, remove_repeated_chunks
+from panelgrade.operators import joins
+from panelgrade.session import stage_table
+from tests.helpers import settings
 from tests.llm import corpus
 
 
@@ -47,7 +50,8 @@ def test_a_shift_changes_only_the_chunks_near_it():
 
 @pytest.mark.parametrize(("hash_bits", "max_broadcast_rows"), [(63, 1000), (2, 0)])
 def test_later_copies_go_even_if_hashes_collide(spark, monkeypatch, hash_bits, max_broadcast_rows):
-    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", max_broadcast_rows)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     chance = random.Random(0)
     shared = [lines(1, 25), lines(2, 12), [corpus.prose(3, 51)], ["", " "], ["Home"]]
     parts = [
@@ -85,6 +89,22 @@ def test_no_line_is_in_many_chunks_however_short_the_lines_are():
     assert max(depths.values()) <= 2 * Chunking().passage_lines + 1
 
 
+def test_both_joins_share_one_shuffle_of_the_texts(spark, capsys):
+    docs = stage_table(corpus.numbered(spark, ["\n".join(lines(n % 3, 9)) for n in range(9)]))
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, as_if_large):
+        found = remove_repeated_chunks(docs)
+        assert sum(row.n_lines_removed for row in found.collect()) == 54
+        found.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    shuffles = Counter(
+        (reused, *sorted(set(re.findall(r"(\w+)#", keys))))
+        for reused, keys in re.findall(r"(Reused)?Exchange .*?hashpartitioning(.*)", plan)
+    )
+    assert shuffles["", *sorted(docs.columns)] == shuffles["Reused", *sorted(docs.columns)] == 1
+    assert shuffles["", "row_key"] == 2, "only the two tables of spans are shuffled to the joins"
+
+
 def test_odd_rows_keep_their_columns(spark):
     many_lines = "\n".join(lines(1, 9000))
     rows = [*corpus.ODD_ROWS, (None, many_lines), (20, many_lines), (20, many_lines)]
