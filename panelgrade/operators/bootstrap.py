@@ -15,6 +15,9 @@ from panelgrade.functions.samples import SEED
 RESAMPLES = 500
 CONFIDENCE = 0.95
 
+# The draws of this many runs are scored together, which takes a few megabytes.
+RUNS_PER_STEP = 32
+
 
 def f1_intervals(
     outcomes: DataFrame,
@@ -43,22 +46,37 @@ def f1_intervals(
 def _interval(confidence: float, resamples: int, seed: int) -> Column:
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def of_run(run_id: int, cells: list[list[int]]) -> dict[str, float]:
-        actual, predicted, counts = np.array(cells).T
-        n_rows = counts.sum()
-        generator = np.random.default_rng([seed, run_id % 2**64])
-        draws = np.vstack([counts, generator.multinomial(n_rows, counts / n_rows, resamples)]).T
-        f1 = np.zeros(resamples + 1)
-        for label in np.unique(actual):
-            n_actual = draws[actual == label].sum(axis=0)
-            n_predicted = draws[predicted == label].sum(axis=0)
-            n_hits = draws[(actual == label) & (predicted == label)].sum(axis=0)
-            f1 += n_actual * (2 * n_hits / np.maximum(n_actual + n_predicted, 1))
-        low, high = np.quantile(f1[1:] / n_rows, tails)
-        return {"f1": f1[0] / n_rows, "f1_low": low, "f1_high": high}
+    def draws_of(run_id: int, counts: np.ndarray) -> np.ndarray:
+        """A column per cell: its own count, and below it that in each resample."""
+        generator, n_rows = np.random.default_rng([seed, run_id % 2**64]), counts.sum()
+        return np.vstack([counts, generator.multinomial(n_rows, counts / n_rows, resamples)])
+
+    def totals(values: np.ndarray, group_no: np.ndarray, n_groups: int) -> np.ndarray:
+        """Add up the columns of each group."""
+        places = np.arange(len(values))[:, None] * n_groups + group_no
+        sums = np.bincount(places.ravel(), values.ravel(), len(values) * n_groups)
+        return sums.reshape(-1, n_groups)
+
+    def of_runs(run_ids: pa.Array, cells: pa.Array) -> pa.Array:
+        n_cells = cells.value_lengths().to_numpy()
+        actual, predicted, counts = cells.flatten().flatten().to_numpy().reshape(-1, 3).T
+        by_run = np.split(counts, np.cumsum(n_cells)[:-1])
+        draws = np.hstack(list(map(draws_of, run_ids.to_pylist(), by_run)))
+
+        run_no = np.repeat(np.arange(len(cells)), n_cells)
+        named = [np.tile(run_no, 2), np.append(actual, predicted)]
+        (owner, _), class_no = np.unique(named, axis=1, return_inverse=True)
+        as_actual, as_predicted = class_no.reshape(2, -1)
+        n_actual = totals(draws, as_actual, len(owner))
+        n_either = n_actual + totals(draws, as_predicted, len(owner))
+        n_hits = totals(draws[:, actual == predicted], as_actual[actual == predicted], len(owner))
+        weighted = n_actual * (2 * n_hits / np.maximum(n_either, 1))
+        f1 = totals(weighted, owner, len(cells)) / np.bincount(run_no, counts)
+        low, high = np.quantile(f1[1:], tails, axis=0)
+        return pa.StructArray.from_arrays([f1[0], low, high], ["f1", "f1_low", "f1_high"])
 
     def of_batch(run_ids: pa.Array, cells: pa.Array) -> pa.Array:
-        fields = pa.struct([(name, pa.float64()) for name in ("f1", "f1_low", "f1_high")])
-        return pa.array(map(of_run, run_ids.to_pylist(), cells.to_pylist()), fields)
+        steps = (slice(n, n + RUNS_PER_STEP) for n in range(0, len(cells), RUNS_PER_STEP))
+        return pa.concat_arrays([of_runs(run_ids[step], cells[step]) for step in steps])
 
     return F.arrow_udf(of_batch, "f1 double, f1_low double, f1_high double")("run_id", "cells")
