@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelgrade.errors import InputError, StorageError
 from panelgrade.functions.scores import class_at, index_of
+from panelgrade.operators.joins import join_lookup
 from panelgrade.operators.ordering import with_total_before
 from panelgrade.session import materialize
 from panelgrade.sources.documents import Document
@@ -54,10 +55,17 @@ class ClassIndex:
     @classmethod
     def fit(cls, samples: DataFrame) -> Self:
         """Index the non-null values of the quality column."""
+        if (index := cls.fit_if_few(samples)) is None:
+            raise InputError(f"quality has more than {MAX_CLASSES} distinct values")
+        return index
+
+    @classmethod
+    def fit_if_few(cls, samples: DataFrame) -> Self | None:
+        """Like ``fit``, but None if there are more grades than a model may have."""
         counts = class_counts(samples, "quality")
         found = counts.orderBy(*class_order("quality")).take(MAX_CLASSES + 1)
         if len(found) > MAX_CLASSES:
-            raise InputError(f"quality has more than {MAX_CLASSES} distinct values")
+            return None
         return cls([row.quality for row in found], [row.n_rows for row in found])
 
     @classmethod
@@ -107,6 +115,20 @@ class ClassIndex:
         return per_class.withColumn("target", is_class.cast("int"))
 
 
+def index_and_restore(samples: DataFrame, train: DataFrame) -> DataFrame:
+    """Add each sample's label_index among the grades of ``train``, and its restored_quality.
+
+    A null or unseen grade gets one extra index after the last, which is restored as null. There may
+    be any number of grades: a few are written into the plan, and many are joined as a table.
+    """
+    if index := ClassIndex.fit_if_few(train):
+        restored = index.decode(F.col("label_index"))
+        return index.encode(samples, "keep").withColumn("restored_quality", restored)
+    columns = "quality", "label_index", F.col("quality").alias("restored_quality")
+    table = materialize(index_table(train, "quality").select(*columns))
+    return join_lookup(samples, table, ["quality"], "left").fillna(table.count(), ["label_index"])
+
+
 def compare_class_shares(train: DataFrame, validation: DataFrame) -> DataFrame:
     """Per grade: its rows in both sets, and its share of each set's graded rows."""
     counts = materialize(

@@ -48,17 +48,14 @@ def label_index_text_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation set under the training index and back; other grades share an extra index."""
     sets = SampleSets.read(spark, data_dir)
-    index = ClassIndex.fit(sets.train)
-    restored = index.decode(F.col("label_index")).alias("restored_quality")
-    encoded = index.encode(sets.validation, "keep")
-    return encoded.select("sample_id", "quality", "label_index", restored)
+    encoded = labels.index_and_restore(sets.validation, sets.train)
+    return encoded.select("sample_id", "quality", "label_index", "restored_quality")
 
 
 def label_index_skip_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation samples whose grade training knows, with its index."""
-    sets = SampleSets.read(spark, data_dir)
-    encoded = ClassIndex.fit(sets.train).encode(sets.validation, "skip")
-    return encoded.select("sample_id", "quality", "label_index")
+    known = label_index_apply(spark, data_dir).where(F.col("restored_quality").isNotNull())
+    return known.drop("restored_quality")
 
 
 def feature_vectors_keep_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
