@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelgrade.functions.samples import plain_names
@@ -14,11 +15,14 @@ from panelgrade.operators.joins import join_lookup
 from panelgrade.operators.metrics import evaluate
 from panelgrade.operators.own_columns import NumberedCells
 from panelgrade.schema import LINE_KEY
-from panelgrade.session import materialize
+from panelgrade.session import map_concurrently, materialize
 from panelgrade.sources.model_store import load_model, save_model
 
 log = logging.getLogger(__name__)
 
+# Most sets of features have few files, and one fit to them would leave the cluster idle.
+SETS_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class OwnModel:
@@ -46,17 +50,22 @@ def train_per_feature_set(
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list("column_name")).alias("features"))
     )
-    feature_sets = by_file.groupBy("features").agg(F.min("file_id").alias("first")).orderBy("first")
-    for features, model_file_id in feature_sets.toLocalIterator():
+
+    def train(feature_set: Row) -> OwnModel | None:
+        features, model_file_id = feature_set
         members = by_file.where(F.col("features") == F.lit(features)).select("file_id")
         lines = join_lookup(parsed.samples(features), members, ["file_id"], "left_semi")
         if lines.where("reason IS NULL AND quality IS NOT NULL").isEmpty():
             log.warning("no complete, graded line has the features %s", features)
-            continue
+            return None
         training = TrainingSet.from_samples(lines, LINE_KEY, plain_names(features))
         folder = f"{root}/{model_file_id}"
         save_model(training.spark, replace(trainer.fit(training), features=features), folder)
-        yield OwnModel(model_file_id, folder, features, training.n_rows)
+        return OwnModel(model_file_id, folder, features, training.n_rows)
+
+    feature_sets = by_file.groupBy("features").agg(F.min("file_id").alias("first")).orderBy("first")
+    for some in batched(feature_sets.toLocalIterator(), SETS_AT_ONCE):
+        yield from filter(None, map_concurrently(by_file.sparkSession, train, some, SETS_AT_ONCE))
 
 
 def score_by_name(parsed: NumberedCells, model_folder: str, report_folder: str) -> DataFrame:
