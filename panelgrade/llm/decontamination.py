@@ -56,16 +56,21 @@ class Matching:
         min_similarity: the least share of an item's distinct shingles that the window must hold.
             A shingle weighs as much as it has bytes, so runs of short words prove less.
         radius: how many of their 64 bits the fingerprints of a candidate may differ in.
-        size_digits: window sizes are item lengths rounded down to this many binary digits, so that
-            there are few of them. Every window of that size within the item is indexed.
+        size_digits: window sizes are rounded down to this many binary digits, so there are few.
+        windows_per_item: how many windows of an item are indexed, evenly from its first to its
+            last. Whole copies hold them all, and one that lost its head or its tail holds one.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    size_digits: int = 4
+    size_digits: int = 3
+    windows_per_item: int = 4
 
     def window_size(self, n_words: int) -> int:
+        """An item's length, less the words that a copy may lack at its ends, and rounded down."""
+        n_shingles = max(n_words - self.shingle_words + 1, 0)
+        n_words -= n_shingles - math.ceil(self.min_similarity * n_shingles)
         n_dropped = max(n_words.bit_length() - self.size_digits, 0)
         return n_words >> n_dropped << n_dropped
 
@@ -99,11 +104,14 @@ class ItemIndex:
         for size in np.unique(sizes[n_shingles > 0]).tolist():
             items = np.flatnonzero((sizes == size) & (n_shingles > 0))
             own_words = hashes.values[ranges(hashes.offsets[items], self.n_words[items])]
-            n_windows = self.n_words[items] - size + 1
-            starts = ranges(offsets_of(self.n_words[items])[:-1], n_windows)
+            n_spare = self.n_words[items] - size
+            n_windows = np.minimum(n_spare + 1, matching.windows_per_item)
+            owner = np.repeat(np.arange(len(items)), n_windows)
+            skipped = ranges(0, n_windows) * n_spare[owner] // np.maximum(n_windows[owner] - 1, 1)
+            starts = offsets_of(self.n_words[items])[owner] + skipped
             (prints,) = window_fingerprints(own_words, [size])
             index = HammingIndex(prints[starts], matching.radius)
-            self.windows[size] = index, np.repeat(items, n_windows), ranges(0, n_windows)
+            self.windows[size] = index, items[owner], skipped
 
     @staticmethod
     def _of_item(shingle_hashes: np.ndarray, item: np.ndarray) -> np.ndarray:

@@ -86,6 +86,17 @@ def test_reported_similarities_are_exact_and_lightly_edited_copies_are_found():
     assert n_found >= 0.9 * n_similar > 30
 
 
+@pytest.mark.parametrize("item_no", range(1, 6))
+def test_a_cut_item_is_found_exactly_when_enough_of_it_is_left(item_no):
+    own = ITEMS[item_no].split()
+    cuts = range(len(own) // 3)
+    texts = [buried(" ".join(own[head : len(own) - tail])) for head in cuts for tail in cuts]
+    index = ItemIndex(pa.array(range(len(ITEMS))), pa.array(ITEMS), Matching())
+    expected = [best_similarity(text, ITEMS[item_no]) >= 0.8 for text in texts]
+    assert list(map(bool, index.leaks(pa.array(texts)).to_pylist())) == expected
+    assert 1 < sum(expected) < len(texts)
+
+
 @pytest.mark.parametrize("max_indexed_bytes", [1 << 20, 2500])
 def test_every_item_is_found_wherever_it_stands(spark, max_indexed_bytes):
     disguises = {
