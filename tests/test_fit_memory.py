@@ -8,16 +8,23 @@ from pyspark.ml.wrapper import JavaEstimator
 from panelgrade.jobs.tune import cross_validate
 from panelgrade.models import fit_memory
 from panelgrade.models.fit_memory import room_to_cache, tree_row_bytes
-from panelgrade.models.trainers import BoostedTrainer
+from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
 from panelgrade.models.training_set import TrainingSet
+from panelgrade.plans import training as training_jobs
 from panelgrade.schema import FEATURES
 from panelgrade.session import map_concurrently
-from tests.helpers import SimulatedStop, learnable_samples, sample_frame
+from tests.helpers import SimulatedStop, learnable_samples, physical_plan, rows_of, sample_frame
 
 N_ROWS = 300
 
 BINARY_FIT_BYTES = N_ROWS * tree_row_bytes(len(FEATURES))
 
+SMALL_TRAINERS = {
+    "logistic": LogisticTrainer(max_iter=3),
+    "forest": ForestTrainer(num_trees=3),
+    "boosted": BoostedTrainer(2, 1),
+}
+
 
 @pytest.fixture(scope="module")
 def samples(spark):
@@ -73,3 +80,15 @@ def test_folds_start_only_the_fits_that_have_room(training, set_capacity, fits_r
     set_capacity(2.5 * BINARY_FIT_BYTES)
     cross_validate(training, BoostedTrainer(1, 1))
     assert (len(fits_running), max(fits_running)) == (9, 2)
+
+
+def test_an_export_fits_in_turn_and_scores_in_the_jvm(
+    spark, learnable_dir, set_capacity, fits_running, monkeypatch
+):
+    monkeypatch.setattr(training_jobs, "PRODUCTION_TRAINERS", SMALL_TRAINERS)
+    set_capacity(1)
+    exported = training_jobs.export_native_models_job(spark, learnable_dir)
+    assert max(fits_running) == 1
+    assert "BatchEvalPython" not in physical_plan(exported)
+    pairs = set(rows_of(exported.select("predicted_quality", "native_index")))
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) > 1
