@@ -5,11 +5,13 @@ import threading
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
+from panelgrade.jobs.compare import compare_models
 from panelgrade.jobs.tune import cross_validate
 from panelgrade.models import fit_memory
 from panelgrade.models.fit_memory import room_to_cache, tree_row_bytes
 from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
 from panelgrade.models.training_set import TrainingSet
+from panelgrade.operators.sample_sets import SampleSets
 from panelgrade.plans import training as training_jobs
 from panelgrade.schema import FEATURES
 from panelgrade.session import map_concurrently
@@ -92,3 +94,11 @@ def test_an_export_fits_in_turn_and_scores_in_the_jvm(
     assert "BatchEvalPython" not in physical_plan(exported)
     pairs = set(rows_of(exported.select("predicted_quality", "native_index")))
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) > 1
+
+
+def test_compared_families_take_turns(samples, tmp_path, set_capacity, fits_running):
+    set_capacity(BINARY_FIT_BYTES)
+    cells = compare_models(SampleSets(samples, samples), str(tmp_path), SMALL_TRAINERS)
+    assert fits_running == [1] * 5
+    totals = dict(rows_of(cells.groupBy("model_kind").sum("n_rows")))
+    assert totals == dict.fromkeys(SMALL_TRAINERS, N_ROWS)
