@@ -7,7 +7,7 @@ from pyspark.ml.wrapper import JavaEstimator
 
 from panelgrade.jobs.compare import compare_models
 from panelgrade.jobs.tune import cross_validate
-from panelgrade.models import fit_memory
+from panelgrade.models import fit_memory, training_set
 from panelgrade.models.fit_memory import room_to_cache, tree_row_bytes
 from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
 from panelgrade.models.training_set import TrainingSet
@@ -102,3 +102,18 @@ def test_compared_families_take_turns(samples, tmp_path, set_capacity, fits_runn
     assert fits_running == [1] * 5
     totals = dict(rows_of(cells.groupBy("model_kind").sum("n_rows")))
     assert totals == dict.fromkeys(SMALL_TRAINERS, N_ROWS)
+
+
+def test_classes_fitted_in_turn_give_the_same_trees(training, set_capacity, fits_running):
+    side_by_side = BoostedTrainer(2, 2).fit(training)
+    set_capacity(1)
+    assert BoostedTrainer(2, 2).fit(training) == side_by_side
+    assert fits_running[3:] == [1] * 3
+
+
+def test_a_fit_that_runs_alone_gets_all_cores(spark, training, set_capacity, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(training_set, "MIN_ROWS_PER_TASK", 1)
+    assert training.pinned(n_fits=3).vectors.rdd.getNumPartitions() == 2
+    set_capacity(BINARY_FIT_BYTES)
+    assert training.pinned(n_fits=3).vectors.rdd.getNumPartitions() == 6
