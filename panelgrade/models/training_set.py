@@ -33,7 +33,7 @@ def fit_partitions(n_rows: int, n_cores: int, trees_per_pass: int = 1) -> int:
 
 def tree_partitions(n_rows: int, n_features: int, n_cores: int, trees_per_pass: int = 1) -> int:
     """Like ``fit_partitions``, but several per core where a task would cache too much."""
-    n_bytes = n_rows * tree_row_bytes(n_features)
+    n_bytes = n_rows * tree_row_bytes(n_features, trees_per_pass)
     needed = math.ceil(n_bytes / MAX_CACHED_BYTES_PER_TASK)
     if needed > n_cores:
         # Every pass waits for its last task, so all cores get equally many.

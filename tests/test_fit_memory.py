@@ -10,7 +10,7 @@ from panelgrade.jobs.tune import cross_validate
 from panelgrade.models import fit_memory, training_set
 from panelgrade.models.fit_memory import room_to_cache, tree_row_bytes
 from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
-from panelgrade.models.training_set import TrainingSet
+from panelgrade.models.training_set import MAX_CACHED_BYTES_PER_TASK, TrainingSet, tree_partitions
 from panelgrade.operators.sample_sets import SampleSets
 from panelgrade.plans import training as training_jobs
 from panelgrade.schema import FEATURES
@@ -117,3 +117,19 @@ def test_a_fit_that_runs_alone_gets_all_cores(spark, training, set_capacity, mon
     assert training.pinned(n_fits=3).vectors.rdd.getNumPartitions() == 2
     set_capacity(BINARY_FIT_BYTES)
     assert training.pinned(n_fits=3).vectors.rdd.getNumPartitions() == 6
+
+
+@pytest.mark.parametrize("n_rows", [10**6, 10**7, 10**10])
+@pytest.mark.parametrize("n_features, n_trees", [(11, 1), (11, 100), (500, 1000)])
+def test_a_task_of_a_tree_fit_caches_a_bounded_size(n_rows, n_features, n_trees):
+    n_tasks = tree_partitions(n_rows, n_features, n_cores=12, trees_per_pass=n_trees)
+    assert n_rows * tree_row_bytes(n_features, n_trees) / n_tasks <= MAX_CACHED_BYTES_PER_TASK
+    assert n_tasks % 12 == 0
+
+
+def test_more_trees_make_more_partitions(spark, training, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(training_set, "MAX_CACHED_BYTES_PER_TASK", BINARY_FIT_BYTES / 2)
+    layouts = [training.pinned(trees_per_pass=n_trees).vectors for n_trees in (1, 100)]
+    assert [rows.rdd.getNumPartitions() for rows in layouts] == [2, 5]
+    assert [rows.count() for rows in layouts] == [N_ROWS] * 2
