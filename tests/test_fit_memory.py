@@ -6,15 +6,17 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
 from panelgrade.jobs.compare import compare_models
-from panelgrade.jobs.tune import cross_validate
+from panelgrade.jobs.tune import cross_validate, refit_logged_winner
 from panelgrade.models import fit_memory, training_set
 from panelgrade.models.fit_memory import room_to_cache, tree_row_bytes
 from panelgrade.models.trainers import BoostedTrainer, ForestTrainer, LogisticTrainer
 from panelgrade.models.training_set import MAX_CACHED_BYTES_PER_TASK, TrainingSet, tree_partitions
 from panelgrade.operators.sample_sets import SampleSets
+from panelgrade.operators.searches import Grid
 from panelgrade.plans import training as training_jobs
-from panelgrade.schema import FEATURES
+from panelgrade.schema import FEATURES, TABLE_SCHEMAS
 from panelgrade.session import map_concurrently
+from panelgrade.sources.inputs import small_frame
 from tests.helpers import SimulatedStop, learnable_samples, physical_plan, rows_of, sample_frame
 
 N_ROWS = 300
@@ -133,3 +135,12 @@ def test_more_trees_make_more_partitions(spark, training, monkeypatch):
     layouts = [training.pinned(trees_per_pass=n_trees).vectors for n_trees in (1, 100)]
     assert [rows.rdd.getNumPartitions() for rows in layouts] == [2, 5]
     assert [rows.count() for rows in layouts] == [N_ROWS] * 2
+
+
+def test_a_refit_waits_for_room(spark, samples, tmp_path, set_capacity, fits_running):
+    set_capacity(BINARY_FIT_BYTES)
+    trial = (1, 1, 1, 0.1, 0, 1, 0.7, None, None)
+    trials = small_frame(spark, [trial], TABLE_SCHEMAS["search_trials"])
+    sets = SampleSets(samples, samples)
+    refit_logged_winner(trials, sets, f"{tmp_path}/model", Grid((1,), (1,), (0.1,)))
+    assert fits_running == [1] * 3
