@@ -58,6 +58,20 @@ def fits_running(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def fitted_partitions(monkeypatch):
+    """The partitions of each Spark ML fit, when a task may cache a third of a binary fit."""
+    monkeypatch.setattr(training_set, "MAX_CACHED_BYTES_PER_TASK", BINARY_FIT_BYTES / 3)
+    fit, counts = JavaEstimator._fit, []
+
+    def counting(estimator, rows):
+        counts.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", counting)
+    return counts
+
+
 @pytest.fixture
 def set_capacity(monkeypatch):
     return lambda n_bytes: monkeypatch.setattr(fit_memory, "cache_capacity", lambda _: n_bytes)
@@ -151,3 +165,9 @@ def test_a_training_job_waits_for_room(samples, tmp_path, set_capacity, fits_run
     set_capacity(BINARY_FIT_BYTES)
     train_on_sets(SampleSets(samples, samples), BoostedTrainer(1, 1), f"{tmp_path}/model")
     assert fits_running == [1] * 3
+
+
+def test_importances_come_from_bounded_partitions(training, fitted_partitions):
+    importances = ForestTrainer(num_trees=20).feature_importances(training)
+    assert min(fitted_partitions) >= 4
+    assert max(importances, key=importances.get) == FEATURES[-1]
