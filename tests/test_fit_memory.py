@@ -171,3 +171,8 @@ def test_importances_come_from_bounded_partitions(training, fitted_partitions):
     importances = ForestTrainer(num_trees=20).feature_importances(training)
     assert min(fitted_partitions) >= 4
     assert max(importances, key=importances.get) == FEATURES[-1]
+
+
+def test_a_binary_fit_reads_bounded_partitions(training, fitted_partitions):
+    BoostedTrainer(1, 1).fit_binary(training, 5)
+    assert min(fitted_partitions) >= 3
