@@ -176,3 +176,8 @@ def test_importances_come_from_bounded_partitions(training, fitted_partitions):
 def test_a_binary_fit_reads_bounded_partitions(training, fitted_partitions):
     BoostedTrainer(1, 1).fit_binary(training, 5)
     assert min(fitted_partitions) >= 3
+
+
+def test_a_forest_job_reads_bounded_partitions(samples, tmp_path, fitted_partitions):
+    train_on_sets(SampleSets(samples, samples), ForestTrainer(num_trees=3), f"{tmp_path}/model")
+    assert min(fitted_partitions) >= 4
