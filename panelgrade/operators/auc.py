@@ -1,14 +1,19 @@
 """The exact area under the ROC curve, for runs of any size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelgrade.functions.samples import is_finite
 from panelgrade.operators.joins import hot_key_filter
-from panelgrade.operators.ordering import SLICE, sum_before, with_slices
+from panelgrade.operators.ordering import SLICE, sum_before
 
 _CURVE = ("run_id", "class_index")
 
+# Spark sizes tasks by their compressed rows, which grow manyfold once each score is a row.
+SCORES_PER_TASK = 500_000
+
 
 def class_auc(scored_rows: DataFrame) -> DataFrame:
     """Per logged run and class_index: n_positive, n_negative and auc.
@@ -23,22 +28,43 @@ def class_auc(scored_rows: DataFrame) -> DataFrame:
     is_hot = hot_key_filter(labelled, ["run_id"])
     if is_hot is None:
         return _area(_in_one_slice(labelled))
-    sliced = with_slices(_count_per_score(labelled.where(is_hot)), _CURVE, ["score"])
+    sliced = _in_many_slices(labelled.where(is_hot))
     return _area(sliced).unionByName(_area(_in_one_slice(labelled.where(~is_hot))))
 
 
+def _n_tasks(labelled: DataFrame) -> int:
+    n_scores = labelled.agg(F.sum(F.array_size("class_scores"))).first()[0] or 0
+    n_cores = labelled.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_scores / SCORES_PER_TASK), n_cores)
+
+
 def _in_one_slice(labelled: DataFrame) -> DataFrame:
-    return _count_per_score(labelled.repartition("run_id")).withColumn(SLICE, F.lit(0))
+    by_run = labelled.repartition(_n_tasks(labelled), "run_id")
+    return _count_per_score(by_run).withColumn(SLICE, F.lit(0))
+
 
+def _in_many_slices(labelled: DataFrame) -> DataFrame:
+    """Scores are first counted in parts of a run, so that no task gets a common one whole."""
+    n_tasks = _n_tasks(labelled)
+    parts = labelled.withColumn("part", F.pmod(F.hash("row_no"), F.lit(n_tasks)))
+    return (
+        _count_per_score(parts.repartitionById(n_tasks, "part"), "part")
+        .repartitionByRange(n_tasks, *_CURVE, "score")
+        .groupBy(*_CURVE, "score")
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")))
+        .withColumn(SLICE, F.spark_partition_id())
+        .repartitionById(n_tasks, SLICE)
+    )
 
-def _count_per_score(labelled: DataFrame) -> DataFrame:
+
+def _count_per_score(labelled: DataFrame, *within: str) -> DataFrame:
     is_positive = F.col("label_index") == F.col("class_index")
     positives, negatives = F.count_if(is_positive), F.count_if(~is_positive)
     return (
         labelled.distinct()
         .select("*", F.posexplode("class_scores").alias("class_index", "score"))
         .where(is_finite(F.col("score")))
-        .groupBy(*_CURVE, "score")
+        .groupBy(*within, *_CURVE, "score")
         .agg(positives.alias("positives"), negatives.alias("negatives"))
     )
 
