@@ -14,6 +14,7 @@ from panelgrade.models.classifiers import BoostedModel
 from panelgrade.models.trainers import BoostedTrainer
 from panelgrade.models.training_set import TrainingSet
 from panelgrade.models.tree_walk import LEAF, Tree
+from panelgrade.operators import scoring
 from panelgrade.operators.searches import POINT, Grid
 from panelgrade.plans.training import tune_boosted_job
 from panelgrade.schema import FEATURES
@@ -73,6 +74,26 @@ def test_the_default_grid_gives_81_scores_from_27_fits(spark, learnable_dir, mon
     assert lengths == [100] * 27 + [20]
 
 
+def test_held_out_rows_are_scored_only_at_the_lengths_of_the_grid(training, tmp_path, monkeypatch):
+    evaluate, n_predictions = scoring.evaluate, []
+
+    def counting(predictions, by):
+        n_predictions.append(predictions.count())
+        return evaluate(predictions, by)
+
+    monkeypatch.setattr(scoring, "evaluate", counting)
+    GridSearch(str(tmp_path), Grid((1,), (1, 3), (0.1,))).fold_scores(training)
+    assert sum(n_predictions) == 2 * training.n_rows
+
+
+def test_chosen_iterations_score_as_they_do_among_all(training):
+    models = {0: BoostedTrainer(2, 4, 0.5).fit(training)}
+    every = scoring.evaluate_by_iteration(training.samples, models)
+    chosen = scoring.evaluate_by_iteration(training.samples, models, stops=[4, 1])
+    assert set(rows_of(chosen)) == set(rows_of(every.where("n_iterations IN (1, 4)")))
+    assert chosen.select("f1").distinct().count() == 2
+
+
 def test_all_binary_fits_share_one_limit(training, monkeypatch):
     fit, running, most = GBTClassifier._fit, set(), []
 
